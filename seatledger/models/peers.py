@@ -46,8 +46,8 @@ def peer_groups(roster: DataFrame, school_dim: DataFrame, year: str, groups: int
     """The school profiles with a `peer_group`, by k-means on standardized size, grades and turnover."""
     point = array_to_vector(F.array(F.log("students"), "mean_grade", "new_share"))
     profiles = materialize(school_profiles(roster, school_dim, year))
-    if profiles.isEmpty():
-        return profiles.withColumn("peer_group", F.lit(None).cast("bigint"))
+    if profiles.drop("school_name").distinct().count() < 2:
+        return profiles.withColumn("peer_group", F.lit(0).cast("bigint"))
     points = profiles.withColumn("point", point)
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)

@@ -72,5 +72,5 @@ def _with_topic(documents: DataFrame, topics: int, seed: int) -> DataFrame:
         model.transform(vectors)
         .withColumn("weights", weights)
         .withColumn("topic", topic)
-        .withColumn("top_terms", F.lit(names)[F.col("topic")])
+        .withColumn("top_terms", F.get(F.lit(names), F.col("topic").cast("int")))
     )

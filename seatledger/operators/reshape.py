@@ -32,7 +32,7 @@ def split_by_prefix(
     prefixed = [name for name in wide.columns if name.startswith(prefix)]
     shortened = [name.removeprefix(prefix) for name in prefixed]
     require_columns(wide, "the table to split", link)
-    _reject_clashes(others)
+    _reject_clashes(wide.columns)
     _reject_clashes([*link, *shortened])
     first = wide.select([quoted(name) for name in (*link, *prefixed)]).toDF(*link, *shortened)
     return first, wide.select([quoted(name) for name in others])

@@ -140,7 +140,8 @@ def _crowded_buckets(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
 def _compare(texts: DataFrame, max_edits: int) -> DataFrame:
     left = texts.where("is_left").select("bucket", "block", F.col("text").alias("left_text"))
     right = texts.where("NOT is_left").select("bucket", "block", F.col("text").alias("right_text"))
-    distance = F.levenshtein("left_text", "right_text", max_edits).cast("bigint")
+    edits = F.levenshtein("left_text", "right_text", max_edits).cast("bigint")
+    distance = F.when(F.col("left_text") == F.col("right_text"), 0).otherwise(edits)
     return (
         left.join(right, ["bucket", "block"])
         .select("block", "left_text", "right_text", distance.alias("distance"))

@@ -1 +1 @@
-SELECT *, trunc(grade)::BIGINT AS grade_level FROM budget WHERE grade IS NOT NULL
+SELECT *, trunc(grade)::BIGINT AS grade_level FROM budget WHERE isfinite(grade)

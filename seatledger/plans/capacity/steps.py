@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.measures import required_whole_number
 from seatledger.operators.lookups import lookup
-from seatledger.operators.selection import known
 from seatledger.plans.capacity import report
 from seatledger.plans.capacity.queries import capacity_report
 from seatledger.plans.capacity.report import CELL, of_year
@@ -45,9 +44,9 @@ def seat_targets(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) ->
 
 
 def budget_whole_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored grade beside the whole grade it counts for. Fails on a grade that has none."""
+    """Each grade-level row with the whole grade it counts for. Fails on one too large to have any."""
     level = required_whole_number(F.col("grade"), "budget.grade")
-    return known(Inputs(spark, data_dir).budget, "grade").withColumn("grade_level", level)
+    return Inputs(spark, data_dir).budget.where(report.is_grade_row()).withColumn("grade_level", level)
 
 
 def matched_targets(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:

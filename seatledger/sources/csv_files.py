@@ -8,9 +8,11 @@ from pyspark.sql.types import StructField, StructType
 from seatledger.schemas import STRING
 from seatledger.sources.tables import Batch, Folders, StoredTable
 
-# Spark's defaults escape with a backslash and trim values on writing; other tools expect neither.
+# Spark's defaults escape with a backslash, give NUL a meaning inside quotes, and trim values on
+# writing. Other tools expect none of this.
 STANDARD_CSV = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

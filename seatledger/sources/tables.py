@@ -134,7 +134,11 @@ class StoredTable:
         if self.schema is not None:
             rows = conform(rows, self.schema, f"the data for {self.path}")
         if kept:
-            rows = conform(rows, StructType.fromJson(version.schema), f"the data for {self.path}")
+            stored = StructType.fromJson(version.schema)
+            unknown = [name for name in rows.columns if name not in stored.names]
+            if unknown:
+                raise InputError(f"{self.path} has no column for {', '.join(unknown)}")
+            rows = conform(rows, stored, f"the data for {self.path}")
         self._commit(version, rows.schema, kept | self._save(rows, uuid.uuid4().hex), batch)
 
     def _commit(
