@@ -50,7 +50,6 @@ def to_whole_number(cell: Column) -> Column:
 
 def is_header_row(cells: Sequence[Column]) -> Column:
     """Whether one of the cells is the grade heading and one contains the seats heading."""
-    texts = [clean_cell(cell) for cell in cells]
-    has_grade = reduce(operator.or_, (text == GRADE_HEADING for text in texts))
-    has_seats = reduce(operator.or_, (text.contains(SEATS_HEADING) for text in texts))
-    return has_grade & has_seats
+    has_seats = reduce(operator.or_, (cell.contains(SEATS_HEADING) for cell in cells))
+    has_grade = reduce(operator.or_, (clean_cell(cell) == GRADE_HEADING for cell in cells))
+    return F.coalesce(has_seats, F.lit(False)) & has_grade

@@ -8,7 +8,6 @@ from seatledger.run_log import log_rows, log_totals, report_problems
 from seatledger.schemas import BUDGET, STRING, conform, schema_of
 from seatledger.scratch import cached
 from seatledger.sources.outputs import Outputs
-from seatledger.sources.sheet_exports import export_grids
 from seatledger.sources.tables import YearTable
 
 
@@ -46,9 +45,9 @@ def load_exports(
     files: DataFrame, school_dim: DataFrame, year: str, untagged_year: str, outputs: Outputs
 ) -> Row:
     """Like `load_workbook`, from the newest usable CSV export of each tab."""
-    with cached(export_grids(files)) as grids:
-        report_problems(exports.unusable_exports(files, grids, school_dim), "exports are unusable")
-        rows = exports.budget_from_exports(grids, school_dim, year)
+    with cached(exports.parse_exports(files, school_dim)) as parsed:
+        report_problems(exports.unusable_exports(parsed), "exports are unusable")
+        rows = exports.budget_from_exports(parsed, year)
         return store_year(rows, year, untagged_year, outputs.budget)
 
 

@@ -1,11 +1,11 @@
-"""Connected components by repeated contraction.
+"""Connected components by randomized contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.operators.lookups import lookup
@@ -15,16 +15,16 @@ from seatledger.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the undirected edges (`a`, `b`) with a `component`.
 
-    The label is one of the component's nodes. In each pass every node joins one neighbour, and
-    edges inside the new groups vanish. The graph thus shrinks by a constant factor in expectation,
-    finished components cost nothing further, and even a long chain takes O(log n) passes.
+    The label is one of the component's nodes. In each pass every node joins the neighbour with the
+    lowest hash, or stays put if its own is lower, and edges inside the new groups vanish. The graph
+    shrinks by a constant factor in expectation, so even a long chain takes O(log n) passes, and a
+    finished component costs nothing further.
     """
     edges = materialize(edges.select("a", "b"))
     merges = []
-    for step in count():
-        merge = materialize(_choose_neighbours(edges, step))
-        merges.append(merge)
-        edges = materialize(_contract(edges, merge))
+    for seed in count():
+        merges.append(_choose_neighbours(edges, seed))
+        edges = materialize(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
 
@@ -33,20 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = lookup(merge, labels.toDF("component", "final"), ["component"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return labels
+    return materialize(labels)
 
 
-def _choose_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    # Choosing the smallest id folds a star at once; choosing by hash is what shortens chains.
-    def rank(node: Column) -> Column:
-        return F.xxhash64(F.lit(step), node) if step % 2 else node
-
-    a, b = F.col("a"), F.col("b")
+def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    lot = {name: F.xxhash64(F.lit(seed), name) for name in ("a", "b", "offer")}
     offers = edges.select(
-        F.explode(F.array(a, b)).alias("node"),
-        F.when(rank(a) <= rank(b), a).otherwise(b).alias("offer"),
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(lot["a"] <= lot["b"], F.col("a")).otherwise(F.col("b")).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", rank(F.col("offer"))).alias("component"))
+    return offers.groupBy("node").agg(F.min_by("offer", lot["offer"]).alias("component"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -1,52 +1,77 @@
-"""Budgets from CSV exports, of which a tab may have several."""
+"""Budgets from CSV exports, of which a tab may have several.
+
+An export arrives as one value, so it is parsed where it lies. Only its few budget rows are ever
+shuffled, and only if it is the newest that its task has seen of the tab.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.functions.measures import or_zero
+from seatledger.functions.cells import is_header_row
 from seatledger.operators.lookups import lookup
 from seatledger.operators.selection import last_per_key
 from seatledger.plans.budget import workbook
+from seatledger.schemas import SHEET_CELLS, SHEET_FILES, require_columns
+from seatledger.sources.sheet_exports import csv_records
+
+EXPORT = ("file_id", "tab", "exported_at")
 
 # Of two exports, the newer has the later time, and then the greater id.
 RECENCY = ("exported_at", "file_id")
 
 
-def newest_exports(rows: DataFrame) -> DataFrame:
-    """The `exported_at` and `file_id` of the newest export of each program among `rows`."""
-    return last_per_key(rows.select("program_id", *RECENCY), ["program_id"], RECENCY)
+def parse_exports(files: DataFrame, school_dim: DataFrame) -> DataFrame:
+    """Each export with its school, the array of its budget `rows`, and its `status`.
+
+    The status is the first of 'unlisted', 'empty', 'no_header' and 'no_rows' that applies, or 'ok'.
+    """
+    require_columns(files, "the exports", SHEET_FILES.names)
+    is_header = F.transform(
+        "records", lambda record: is_header_row([record[name] for name in SHEET_CELLS.names])
+    )
+    header = F.array_position(is_header, True)
+    body = F.slice("records", F.col("header").cast("int") + 1, F.size("records"))
+    parsed = F.transform(body, lambda record: workbook.parse_row(record["c0"], record["c1"]))
+    usable = F.filter(parsed, lambda row: row["kind"].isin(*workbook.USABLE_KINDS))
+    # Exploding an array of one stops Spark from repeating the parse inside every later filter.
+    sheets = (
+        files.select(*EXPORT, F.explode(F.array(csv_records(F.col("csv_text")))).alias("records"))
+        .withColumn("header", F.explode(F.array(header)))
+        .withColumn("rows", F.explode(F.array(usable)))
+        .select(*EXPORT, (F.size("records") == 0).alias("is_empty"), "header", "rows")
+    )
+    status = (
+        F.when(F.col("program_id").isNull(), "unlisted")
+        .when(F.col("is_empty"), "empty")
+        .when(F.col("header") == 0, "no_header")
+        .when(F.size("rows") == 0, "no_rows")
+        .otherwise("ok")
+    )
+    listed = lookup(sheets, workbook.listed_tabs(school_dim), ["tab"])
+    return listed.select(*EXPORT, "program_id", "school", "rows", status.alias("status"))
+
+
+def export_check(parsed: DataFrame) -> DataFrame:
+    """Each parsed export's status, and the number of budget rows that it would load."""
+    count = F.when(F.col("status") == "ok", F.size("rows")).otherwise(0).cast("bigint")
+    return parsed.select(*EXPORT, "status", count.alias("budget_rows"))
 
 
-def rows_of_exports(rows: DataFrame, exports: DataFrame) -> DataFrame:
-    """The parsed rows that come from one of `exports`."""
-    return lookup(rows, exports.select("file_id"), ["file_id"], "left_semi")
+def unusable_exports(parsed: DataFrame) -> DataFrame:
+    """The parsed exports that give no budget row, with their status."""
+    return parsed.where(F.col("status") != "ok").select(*EXPORT, "status")
 
 
-def budget_from_exports(grids: DataFrame, school_dim: DataFrame, year: str) -> DataFrame:
-    """The budget rows of each listed tab's newest usable export.
+def newest_exports(parsed: DataFrame) -> DataFrame:
+    """Each program's newest usable export. An empty download does not hide the one before it."""
+    return last_per_key(parsed.where(F.col("status") == "ok"), ["program_id"], RECENCY)
 
-    An export that gives no rows, such as an empty download, does not hide the one before it.
-    """
-    rows = workbook.usable_rows(grids, school_dim, "file_id")
-    return workbook.as_budget(rows_of_exports(rows, newest_exports(rows)), year)
-
-
-def export_check(exports: DataFrame, grids: DataFrame, school_dim: DataFrame) -> DataFrame:
-    """Each export's status: 'unlisted', 'empty', 'no_header', 'no_rows' or 'ok'."""
-    files = exports.select("file_id", "tab", "exported_at")
-    contents = workbook.sheet_contents(grids, school_dim, "file_id")
-    return (
-        lookup(files, workbook.listed_tabs(school_dim), ["tab"])
-        .join(contents, "file_id", "left")
-        .select(
-            *files.columns,
-            workbook.sheet_status(without_content="empty").alias("status"),
-            or_zero("budget_rows").alias("budget_rows"),
-        )
-    )
+
+def budget_rows(parsed: DataFrame, year: str) -> DataFrame:
+    """The rows of usable exports under the budget table's schema."""
+    return workbook.as_budget(parsed.select("program_id", "school", F.inline("rows")), year)
 
 
-def unusable_exports(exports: DataFrame, grids: DataFrame, school_dim: DataFrame) -> DataFrame:
-    """The exports that give no budget row, with their status."""
-    statuses = export_check(exports, grids, school_dim)
-    return statuses.where(F.col("status") != "ok").drop("budget_rows")
+def budget_from_exports(parsed: DataFrame, year: str) -> DataFrame:
+    """The budget for `year` according to each program's newest usable export."""
+    return budget_rows(newest_exports(parsed), year)

@@ -8,7 +8,6 @@ from seatledger.run_log import report_problems
 from seatledger.school_calendar import ACTIVE_YEAR
 from seatledger.scratch import new_scratch_path
 from seatledger.sources.inputs import Inputs
-from seatledger.sources.sheet_exports import export_grids
 from seatledger.sources.tables import StoredTable
 
 
@@ -58,7 +57,7 @@ def sheet_tab_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV export of a tab can be loaded, and if not, why."""
     data = Inputs(spark, data_dir)
-    return exports.export_check(data.sheet_files, export_grids(data.sheet_files), data.school_dim)
+    return exports.export_check(exports.parse_exports(data.sheet_files, data.school_dim))
 
 
 def sheet_rejected_rows(spark: SparkSession, data_dir: str, table: str = "") -> DataFrame:

@@ -33,7 +33,8 @@ def first_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tab_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade and seat cells of the rows under each header."""
-    body = workbook.rows_below_header(Inputs(spark, data_dir).sheet_rows)
+    grid = Inputs(spark, data_dir).sheet_rows
+    body = workbook.rows_below_header(grid, workbook.header_rows(grid))
     return body.select(*POSITION, F.col("c0").alias("grade_cell"), F.col("c1").alias("seats_cell"))
 
 
@@ -51,7 +52,8 @@ def parsed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row under a header is a grade, a school total, blank or faulty."""
-    rows = workbook.classify_rows(workbook.rows_below_header(Inputs(spark, data_dir).sheet_rows))
+    grid = Inputs(spark, data_dir).sheet_rows
+    rows = workbook.classify_rows(workbook.rows_below_header(grid, workbook.header_rows(grid)))
     return rows.select(*POSITION, "kind", "grade", "budgeted_enrollment")
 
 

@@ -1,8 +1,8 @@
-"""From the grids of a workbook to budget rows.
+"""From the grid of a workbook to budget rows.
 
-A grid has one row per sheet row: the column that identifies its sheet, `row_idx`, and the cells c0
-to c4. The header may stand in any of the five cells, but grades are always read from the first and
-seats from the second. All sheets are parsed in one plan, and none has to fit in one task.
+The grid has one row per sheet row: `tab`, `row_idx`, and the cells c0 to c4. The header may stand
+in any of the five cells, but grades are always read from the first and seats from the second. All
+tabs are parsed in one plan, and none has to fit in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ from seatledger.operators.lookups import lookup
 from seatledger.plans.schools import schools_by
 from seatledger.schemas import BUDGET, SHEET_CELLS, conform, require_columns
 
+USABLE_KINDS = ("grade", "total")
+REJECTED_KINDS = ("bad_seats", "bad_grade")
+
 
 def listed_tabs(school_dim: DataFrame) -> DataFrame:
     """The `program_id` and `school` of each tab that the school list names."""
@@ -26,39 +29,44 @@ def is_header() -> Column:
     return is_header_row([F.col(name) for name in SHEET_CELLS.names])
 
 
-def header_rows(grid: DataFrame, sheet: str = "tab") -> DataFrame:
-    """The position `header_idx` of the first header, for each sheet that has one."""
-    require_columns(grid, "the workbook", [sheet, "row_idx", *SHEET_CELLS.names])
-    return grid.where(is_header()).groupBy(sheet).agg(F.min("row_idx").alias("header_idx"))
+def header_rows(grid: DataFrame) -> DataFrame:
+    """The position `header_idx` of the first header, for each tab that has one."""
+    require_columns(grid, "the workbook", ["tab", "row_idx", *SHEET_CELLS.names])
+    return grid.where(is_header()).groupBy("tab").agg(F.min("row_idx").alias("header_idx"))
 
 
-def rows_below_header(grid: DataFrame, sheet: str = "tab") -> DataFrame:
-    """Each sheet's rows from under its first header to its end."""
-    headed = lookup(grid, header_rows(grid, sheet), [sheet], "inner")
-    return headed.where(F.col("row_idx") > F.col("header_idx")).drop("header_idx")
+def rows_below_header(grid: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows from under each of `headers` to the end of its tab, with the header's columns."""
+    headed = lookup(grid, headers, ["tab"], "inner")
+    return headed.where(F.col("row_idx") > F.col("header_idx"))
 
 
-def classify_rows(body: DataFrame) -> DataFrame:
-    """Add the parsed `grade` and `budgeted_enrollment`, and the row's `kind`.
+def parse_row(label: Column, seats: Column) -> Column:
+    """A struct of the `grade` and `budgeted_enrollment` in two cells, and the row's `kind`.
 
-    The kinds 'grade' and 'total' are budget rows; a school total is a number with no label. The
-    kinds 'blank', 'bad_seats' and 'bad_grade' are not.
+    The kind is one of `USABLE_KINDS`, one of `REJECTED_KINDS`, or 'blank'. A school total is a
+    number with no label; a row labelled 'Total' is rejected like any other unknown grade.
     """
-    label, seats = F.col("c0"), F.col("c1")
-    parsed = {"grade": sheet_grade(label), "budgeted_enrollment": to_whole_number(seats)}
+    grade, number = sheet_grade(label), to_whole_number(seats)
     kind = (
         F.when(is_blank(label) & is_blank(seats), "blank")
-        .when(F.col("budgeted_enrollment").isNull(), "bad_seats")
+        .when(number.isNull(), "bad_seats")
         .when(is_blank(label), "total")
-        .when(F.col("grade").isNull(), "bad_grade")
+        .when(grade.isNull(), "bad_grade")
         .otherwise("grade")
     )
-    return body.withColumns(parsed).withColumn("kind", kind)
+    return F.struct(kind.alias("kind"), grade.alias("grade"), number.alias("budgeted_enrollment"))
 
 
-def usable_rows(grid: DataFrame, school_dim: DataFrame, sheet: str = "tab") -> DataFrame:
+def classify_rows(body: DataFrame) -> DataFrame:
+    """Add the fields of `parse_row` to grid rows."""
+    parsed = parse_row(F.col("c0"), F.col("c1"))
+    return body.withColumn("parsed", parsed).select(*body.columns, "parsed.*")
+
+
+def usable_rows(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
     """The grade and total rows of listed tabs, parsed and with their school."""
-    return _listed_body(grid, school_dim, sheet).where(F.col("kind").isin("grade", "total"))
+    return _listed_body(grid, school_dim).where(F.col("kind").isin(*USABLE_KINDS))
 
 
 def as_budget(rows: DataFrame, year: str) -> DataFrame:
@@ -78,41 +86,32 @@ def extract_budget(grid: DataFrame, school_dim: DataFrame, year: str) -> DataFra
 
 def rejected_rows(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
     """The non-blank rows under a listed tab's header that give no budget row, and the reason."""
-    rows = _listed_body(grid, school_dim, "tab").where(F.col("kind").isin("bad_seats", "bad_grade"))
+    rows = _listed_body(grid, school_dim).where(F.col("kind").isin(*REJECTED_KINDS))
     return rows.select("tab", "row_idx", "program_id", "c0", "c1", F.col("kind").alias("reason"))
 
 
-def sheet_contents(grid: DataFrame, school_dim: DataFrame, sheet: str) -> DataFrame:
-    """The `header_idx` and number of `budget_rows` of each sheet that has any row."""
-    counts = usable_rows(grid, school_dim, sheet).groupBy(sheet).count()
-    return (
-        grid.groupBy(sheet)
-        .agg(F.min(F.when(is_header(), F.col("row_idx"))).alias("header_idx"))
-        .join(counts, sheet, "left")
-        .select(sheet, "header_idx", or_zero("count").alias("budget_rows"))
+def tab_check(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
+    """The status of every tab that the workbook or the school list names."""
+    is_usable = (F.col("row_idx") > F.col("header_idx")) & F.col("kind").isin(*USABLE_KINDS)
+    contents = (
+        classify_rows(lookup(grid, header_rows(grid), ["tab"]))
+        .groupBy("tab", "header_idx")
+        .agg(F.count_if(is_usable).alias("budget_rows"))
     )
-
-
-def sheet_status(without_content: str) -> Column:
-    """The first thing wrong with a sheet, or 'ok', from its `program_id` and `sheet_contents`."""
-    return (
-        F.when(F.col("program_id").isNull(), "unlisted")
-        .when(F.col("budget_rows").isNull(), without_content)
+    is_listed = F.col("program_id").isNotNull()
+    status = (
+        F.when(~is_listed, "unlisted")
+        .when(F.col("budget_rows").isNull(), "missing")
         .when(F.col("header_idx").isNull(), "no_header")
         .when(F.col("budget_rows") == 0, "no_rows")
         .otherwise("ok")
     )
-
-
-def tab_check(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
-    """The status of every tab that the workbook or the school list names."""
-    tabs = listed_tabs(school_dim).join(sheet_contents(grid, school_dim, "tab"), "tab", "full")
-    return tabs.select(
+    return contents.join(listed_tabs(school_dim), "tab", "full").select(
         "tab",
-        sheet_status(without_content="missing").alias("status"),
+        status.alias("status"),
         "program_id",
-        F.when(F.col("program_id").isNotNull(), F.col("header_idx")).alias("header_idx"),
-        or_zero("budget_rows").alias("budget_rows"),
+        F.when(is_listed, F.col("header_idx")).alias("header_idx"),
+        or_zero(F.when(is_listed, F.col("budget_rows"))).alias("budget_rows"),
     )
 
 
@@ -121,6 +120,6 @@ def unreadable_tabs(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
     return listed_tabs(school_dim).join(header_rows(grid), "tab", "left_anti").select("tab")
 
 
-def _listed_body(grid: DataFrame, school_dim: DataFrame, sheet: str) -> DataFrame:
-    body = classify_rows(rows_below_header(grid, sheet))
-    return lookup(body, listed_tabs(school_dim), ["tab"], "inner")
+def _listed_body(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
+    headers = header_rows(grid).join(listed_tabs(school_dim), "tab")
+    return classify_rows(rows_below_header(grid, headers))

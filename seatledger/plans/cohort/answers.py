@@ -10,6 +10,7 @@ from seatledger.operators.lookups import flag_matches, lookup
 from seatledger.operators.selection import known, last_per_key
 from seatledger.plans.capacity.report import CELL, of_year
 from seatledger.plans.schools import schools_by
+from seatledger.schemas import require_columns
 from seatledger.school_calendar import previous_year
 
 # The answers that the form offers, and its placeholder for a school not yet chosen.
@@ -48,9 +49,11 @@ def latest_answers(intent: DataFrame) -> DataFrame:
     return last_per_key(known(intent, "student_id"), ["student_id"], recency)
 
 
-def student_ids(roster: DataFrame) -> DataFrame:
-    """The student of each roster row, under the name that responses use."""
-    return roster.select(F.col("student_number").alias("student_id"))
+def rostered_students(roster: DataFrame) -> DataFrame:
+    """Each student's number of `roster_rows` over all years, keyed by `student_id`."""
+    require_columns(roster, "roster", ["student_number"])
+    students = roster.groupBy(F.col("student_number").alias("student_id"))
+    return students.agg(F.count("*").alias("roster_rows"))
 
 
 def destinations(school_dim: DataFrame, *columns: str) -> DataFrame:
@@ -65,7 +68,7 @@ def answer_counts(intent: DataFrame, roster: DataFrame) -> DataFrame:
     """
     responses = known(intent, "student_returning").groupBy("student_id", "student_returning")
     return (
-        lookup(responses.count(), _roster_rows(roster), ["student_id"], "inner")
+        lookup(responses.count(), rostered_students(roster), ["student_id"], "inner")
         .groupBy("student_returning")
         .agg(
             F.sum(F.col("count") * F.col("roster_rows")).alias("row_count"),
@@ -88,7 +91,7 @@ def drop_reasons(intent: DataFrame, roster: DataFrame) -> DataFrame:
     )
     cohort_rows = total(F.when(F.col("outcome") == "kept", F.col("roster_rows")))
     return (
-        lookup(intent, _roster_rows(roster), ["student_id"])
+        lookup(intent, rostered_students(roster), ["student_id"])
         .withColumn("outcome", outcome)
         .groupBy("program_id", "outcome")
         .agg(F.count("*").alias("responses"), cohort_rows.alias("cohort_rows"))
@@ -215,7 +218,3 @@ def _latest(intent: DataFrame, *columns: str) -> DataFrame:
     return latest_answers(
         intent.select("student_id", "submitted_at", "response_id", "student_returning", *columns)
     )
-
-
-def _roster_rows(roster: DataFrame) -> DataFrame:
-    return student_ids(roster).groupBy("student_id").agg(F.count("*").alias("roster_rows"))

@@ -1 +1 @@
-SELECT student_id, i.* EXCLUDE (student_id) FROM intent i JOIN roster ON student_number = student_id
+SELECT i.* FROM intent i JOIN roster ON student_number = student_id

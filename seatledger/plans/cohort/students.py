@@ -14,13 +14,13 @@ from seatledger.functions.grades import (
 )
 from seatledger.functions.text import display_name
 from seatledger.operators.lookups import lookup, lookup_override
-from seatledger.operators.reshape import stack
+from seatledger.operators.reshape import repeat_rows, stack
 from seatledger.operators.selection import known, last_per_key
 from seatledger.plans.cohort.answers import (
     destinations,
     latest_answers,
     plans_to_return,
-    student_ids,
+    rostered_students,
 )
 from seatledger.plans.schools import schools_by
 from seatledger.schemas import quoted, require_columns
@@ -39,9 +39,13 @@ REGISTRATION_COLUMNS = ("student_id", "fname", "lname", "school_name", "grade")
 
 
 def per_roster_row(responses: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each response once for every roster row of its student, in any year."""
-    require_columns(roster, "roster", ["student_number"])
-    return responses.join(student_ids(roster), "student_id")
+    """Each response once for every roster row of its student, in any year.
+
+    The result is that of an inner join, but only one count per student leaves the roster, and the
+    copies for a student number with very many rows are made by many tasks.
+    """
+    counted = lookup(responses, rostered_students(roster), ["student_id"], "inner")
+    return repeat_rows(counted, "roster_rows")
 
 
 def in_next_grade(responses: DataFrame, labels: Mapping[str, int] = SURVEY_GRADES) -> DataFrame:
@@ -72,6 +76,17 @@ def resolve_destination(responses: DataFrame, school_dim: DataFrame) -> DataFram
     return without_form_fields(with_next_school(responses, school_dim))
 
 
+def place_returning(
+    responses: DataFrame, school_dim: DataFrame, grade_labels: Mapping[str, int] = SURVEY_GRADES
+) -> DataFrame:
+    """A cohort row for each response that plans to return, followed by its further columns."""
+    require_columns(responses, "intent", RESPONSE_COLUMNS)
+    staying = in_next_grade(responses.where(plans_to_return()), grade_labels)
+    placed = resolve_destination(staying, school_dim)
+    further = [quoted(name) for name in placed.columns if name not in PLACEMENT]
+    return placed.withColumn("new_or_returning", F.lit("returning")).select(*PLACEMENT, *further)
+
+
 def returning_students(
     intent: DataFrame,
     roster: DataFrame,
@@ -84,15 +99,9 @@ def returning_students(
     A response appears once per roster row of its student, unless `once_per_response`. Further
     columns of `intent` pass through. Filters and lookups run before the rows are multiplied.
     """
-    require_columns(intent, "intent", RESPONSE_COLUMNS)
-    require_columns(roster, "roster", ["student_number"])
-    staying = in_next_grade(intent.where(plans_to_return()), grade_labels)
-    placed = resolve_destination(staying, school_dim)
-    placed = placed.withColumn("new_or_returning", F.lit("returning"))
-    further = [quoted(name) for name in placed.columns if name not in PLACEMENT]
-    placed = placed.select(*PLACEMENT, *further)
+    placed = place_returning(intent, school_dim, grade_labels)
     if once_per_response:
-        return lookup(placed, student_ids(roster).distinct(), ["student_id"], "left_semi")
+        return lookup(placed, rostered_students(roster), ["student_id"], "left_semi")
     return per_roster_row(placed, roster)
 
 
@@ -148,9 +157,8 @@ def unique_placements(
     require_columns(registrations, "registrations", [*REGISTRATION_COLUMNS, *recency])
 
     responses = latest_answers(intent.select(response_columns))
-    returning = returning_students(
-        responses, roster, school_dim, grade_labels, once_per_response=True
-    )
+    rostered = responses.join(rostered_students(roster), "student_id", "left_semi")
+    returning = place_returning(rostered, school_dim, grade_labels)
     registered = known(registrations.select(*REGISTRATION_COLUMNS, *recency), "student_id")
     new = new_students(last_per_key(registered, ["student_id"], recency), school_dim)
 

@@ -40,25 +40,37 @@ def year_over_year(roster: DataFrame, budget: DataFrame, year: str) -> DataFrame
 
 
 def cohort_retention(roster: DataFrame, years: Sequence[str]) -> DataFrame:
-    """Who stayed, moved or departed from each school grade, for all but the last of `years`."""
-    labels = F.lit(list(years))
-    rows = (
+    """Who stayed, moved or departed from each school grade, for all but the last of `years`.
+
+    The years in which a student has rows are kept as the bits of one number, per school and over
+    all schools. Following a cohort is then a test of the next bit, not a join of year with year.
+    """
+    step = F.array_position(F.lit(list(years)), F.col("year")).cast("int")
+    at_school = (
         known(roster.where(F.col("year").isin(*years)), "student_number", "school_name")
-        .select("student_number", *CELL, F.array_position(labels, F.col("year")).alias("step"))
-        .distinct()
+        .groupBy("student_number", "school_name")
+        .agg(
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), step)).alias("here"),
+            F.collect_set(F.struct("year", "grade_level")).alias("cohorts"),
+        )
+    )
+    movers = (
+        at_school.groupBy("student_number")
+        .agg(F.bit_or("here").alias("anywhere"), F.count("*").alias("schools"))
+        .where(F.col("schools") > 1)
     )
-    cohorts = known(rows.where(F.col("step") < len(years)), "grade_level")
-    a_year_on = rows.where(F.col("step") > 1).withColumn("step", F.col("step") - 1)
-    cohorts = flag_matches(cohorts, a_year_on, ["student_number", "step", "school_name"], "stays")
-    cohorts = flag_matches(cohorts, a_year_on, ["student_number", "step"], "returns")
-    year = F.element_at(labels, F.col("step").cast("int"))
+    stays = F.getbit("here", step + 1) == 1
+    returns = F.getbit(F.coalesce("anywhere", "here"), step + 1) == 1
     return (
-        cohorts.groupBy(year.alias("year"), *CELL)
+        lookup(at_school, movers, ["student_number"])
+        .select("school_name", "here", "anywhere", F.inline("cohorts"))
+        .where((F.col("year") != years[-1]) & F.col("grade_level").isNotNull())
+        .groupBy("year", *CELL)
         .agg(
             F.count("*").alias("students"),
-            F.count_if("stays").alias("stayed"),
-            F.count_if(F.col("returns") & ~F.col("stays")).alias("moved"),
-            F.count_if(~F.col("returns")).alias("departed"),
+            F.count_if(stays).alias("stayed"),
+            F.count_if(returns & ~stays).alias("moved"),
+            F.count_if(~returns).alias("departed"),
         )
         .withColumn("retention", F.col("stayed") / F.col("students"))
     )

@@ -4,8 +4,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from seatledger.errors import InputError
+from seatledger.scratch import cached
 
 log = logging.getLogger("seatledger")
 
@@ -31,10 +33,11 @@ def report_problems(
 
     `show` limits the columns in the message, to keep students' details out of logs.
     """
-    leading = problems.select(*show).take(EXCERPT_ROWS + 1)
-    if not leading:
-        return 0
-    count = problems.count() if len(leading) > EXCERPT_ROWS else len(leading)
+    with cached(problems.select(F.struct(*show).alias("problem"))) as listed:
+        count = listed.count()
+        if count == 0:
+            return 0
+        leading = [row.problem for row in listed.take(EXCERPT_ROWS + 1)]
     message = f"{count} {what}:{_excerpt(leading)}"
     if strict:
         raise InputError(message)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from seatledger.errors import InputError
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system, reached with the session's credentials."""
@@ -14,6 +16,13 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> str:
+        """Create the folder, which must not hold anything yet, and return its full URI."""
+        if self.last_name("*") is not None:
+            raise InputError(f"{self._path} is not empty")
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order; none without the folder."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]

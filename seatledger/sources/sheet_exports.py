@@ -5,48 +5,45 @@ whether it lies above or below the header, and Spark's CSV source does not expos
 file is split into records by an expression, which numbers them the same way on every attempt.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs as arrow_files
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.schemas import SHEET_CELLS, SHEET_FILES, conform, require_columns
 from seatledger.sources.csv_files import STANDARD_CSV
+from seatledger.sources.folders import Folder
+
+BYTE_ORDER_MARK = "﻿"
 
 # A cell is an optional quoted part, then anything up to a comma, LF or CRLF. The quantifiers are
 # possessive so that matching needs neither backtracking nor stack, however long a cell is.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD = rf"(?!\r?\n|\z){CELL}(?:,{CELL})*+"
 
 
-def export_grids(exports: DataFrame) -> DataFrame:
-    """One row per record: the export's other columns, `row_idx` from 0, and the cells c0 to c4.
+def csv_records(text: Column) -> Column:
+    """A file's records in order, each as a struct of the cells c0 to c4. Empty cells are null.
 
-    A byte order mark and lines without any character are skipped. Empty cells are null.
+    A leading byte order mark and lines without any character are skipped.
     """
-    require_columns(exports, "the exports", ["csv_text"])
-    text = F.regexp_replace("csv_text", "\\A\ufeff", "")
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    grid = F.transform(
-        records, lambda record: F.from_csv(record, SHEET_CELLS.simpleString(), STANDARD_CSV)
+    unmarked = F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
+    return F.transform(
+        F.regexp_extract_all(unmarked, F.lit(RECORD), 0),
+        lambda record: F.from_csv(record, SHEET_CELLS.simpleString(), STANDARD_CSV),
     )
-    others = [name for name in exports.columns if name != "csv_text"]
-    numbered = exports.select(*others, F.posexplode(grid).alias("row_idx", "cells"))
-    return numbered.select(*others, F.col("row_idx").cast("bigint"), "cells.*")
-
 
-def write_export_folder(exports: DataFrame, folder: str) -> None:
-    """Unpack exports into the new `folder`: one file each under `files/`, and an `index` of them."""
-    exports = conform(exports, SHEET_FILES, "the exports")
-    tasks = exports.sparkSession.sparkContext.defaultParallelism
-    texts = exports.select("file_id", "csv_text").repartition(tasks, "file_id")
-    texts.write.partitionBy("file_id").text(f"{folder}/files")
-    exports.drop("csv_text").write.parquet(f"{folder}/index")
 
-
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports in a folder that is laid out as by `write_export_folder`."""
-    reader = spark.read.schema("csv_text string, file_id bigint")
-    texts = reader.text(f"{folder}/files", wholetext=True)
-    return spark.read.parquet(f"{folder}/index").join(texts, "file_id")
+def export_grids(exports: DataFrame) -> DataFrame:
+    """One row per record: the export's other columns, `row_idx` from 0, and the cells."""
+    require_columns(exports, "the exports", ["csv_text"])
+    others = [name for name in exports.columns if name != "csv_text"]
+    records = F.posexplode(csv_records(F.col("csv_text"))).alias("row_idx", "cells")
+    position = F.col("row_idx").cast("bigint")
+    return exports.select(*others, records).select(*others, position, "cells.*")
 
 
 def read_downloaded_tabs(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +51,45 @@ def read_downloaded_tabs(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's modification time is its `exported_at`, and a hash of its path is its `file_id`.
     """
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    return files.select(
+    return _csv_files(spark, folder).select(
         F.xxhash64("path").alias("file_id"),
-        F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("tab"),
+        F.col("stem").alias("tab"),
         F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
-        F.col("content").cast("string").alias("csv_text"),
+        "csv_text",
     )
+
+
+def write_export_folder(exports: DataFrame, folder: str) -> None:
+    """Unpack exports into the new `folder`: each as `ID.csv`, byte for byte, and an `index`.
+
+    Spark's writers cannot name their files, so the tasks write them through Arrow's file systems.
+    A retried task writes the same bytes again, and the index is committed only after all files.
+    """
+    location = Folder(exports.sparkSession, folder).create()
+    # Arrow knows Hadoop's S3 connector by its plain scheme.
+    location = re.sub("^s3a:", "s3:", location)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_files.FileSystem.from_uri(location)
+        for batch in batches:
+            for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"].to_pylist()):
+                with files.open_output_stream(f"{root}/{file_id}.csv") as file:
+                    file.write(text.encode())
+            yield batch.drop_columns(["csv_text"])
+
+    exports = conform(exports, SHEET_FILES, "the exports")
+    exports.mapInArrow(unpack, exports.drop("csv_text").schema).write.parquet(f"{folder}/index")
+
+
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The exports in a folder that is laid out as by `write_export_folder`."""
+    texts = _csv_files(spark, folder).withColumn("file_id", F.col("stem").try_cast("bigint"))
+    index = spark.read.parquet(f"{folder}/index")
+    # Spark does not list empty files.
+    return index.join(texts, "file_id", "left").fillna({"csv_text": ""}).select(SHEET_FILES.names)
+
+
+def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    stem = F.regexp_extract("path", r"([^/]*)\.csv\z", 1)
+    return files.withColumns({"stem": stem, "csv_text": F.col("content").cast("string")})

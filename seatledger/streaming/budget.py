@@ -9,7 +9,6 @@ from seatledger.plans.budget import exports, workbook
 from seatledger.schemas import STRING
 from seatledger.scratch import cached
 from seatledger.sources.outputs import Outputs
-from seatledger.sources.sheet_exports import export_grids
 from seatledger.sources.tables import Batch, YearTable
 from seatledger.streaming.feeds import append_once, start_stream
 
@@ -23,19 +22,16 @@ def maintain_budget(
     only after the budget is written, so a batch that stopped in between is applied again in full.
     """
     in_force = outputs.state(f"exports_in_force_{year}")
+    quarantine = outputs.quarantine("budget_stream")
 
     def store(delivered: DataFrame, batch: Batch) -> None:
-        with cached(export_grids(delivered)) as grids:
-            unusable = exports.unusable_exports(delivered, grids, school_dim)
-            append_once(outputs.quarantine("budget_stream"), unusable, batch)
-            with cached(workbook.usable_rows(grids, school_dim, "file_id")) as rows:
-                apply_newest(rows)
-
-    def apply_newest(rows: DataFrame) -> None:
-        newest = exports.newest_exports(stack(rows, in_force.read()) if in_force.exists() else rows)
-        winning = workbook.as_budget(exports.rows_of_exports(rows, newest), year)
-        replace_programs(outputs.budget, year, winning)
-        in_force.replace(newest)
+        with cached(exports.parse_exports(delivered, school_dim)) as parsed:
+            append_once(quarantine, exports.unusable_exports(parsed), batch)
+            known = stack(parsed, in_force.read()) if in_force.exists() else parsed
+            with cached(exports.newest_exports(known.drop("rows"))) as newest:
+                winners = parsed.join(newest, "file_id", "left_semi").dropDuplicates(["file_id"])
+                replace_programs(outputs.budget, year, exports.budget_rows(winners, year))
+                in_force.replace(newest)
 
     return [start_stream(files, f"budget_{year}", outputs, store, interval)]
 

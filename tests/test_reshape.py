@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from seatledger.errors import InputError
-from seatledger.operators.reshape import group_totals, split_by_prefix, with_total_rows
+from seatledger.operators.reshape import group_totals, repeat_rows, split_by_prefix, with_total_rows
 from seatledger.plans.admissions import queries
 from seatledger.plans.cohort.forecast import with_program_totals
 from seatledger.sources.inputs import Inputs
@@ -9,6 +10,13 @@ from seatledger.sources.tables import StoredTable
 from tests.building import FORECAST, assert_rows, frame, ordered
 
 
+def test_many_copies_of_one_row_are_made_by_many_tasks():
+    counts = {"once": 1, "a piece": 10, "just over": 11, "hot": 805}
+    copies = repeat_rows(frame("name string, n bigint", counts.items()), "n", piece=10)
+    assert_rows(copies.groupBy("name").count(), counts.items())
+    assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 150
+
+
 def wide(*names):
     schema = ", ".join(f"c{index} int" for index in range(len(names)))
     return frame(schema, [range(len(names)), ()]).toDF(*names)

@@ -4,7 +4,7 @@ import pytest
 
 from seatledger.catalog import REPORTS, STEPS
 from seatledger.definitions import defined_names, sql_definition
-from seatledger.plans.budget.exports import budget_from_exports
+from seatledger.plans.budget.exports import budget_from_exports, parse_exports
 from seatledger.plans.capacity.report import capacity_of_all_years
 from seatledger.sources.inputs import Inputs
 from seatledger.sources.sheet_exports import export_grids
@@ -57,7 +57,7 @@ def test_export_grids_match_their_definition(spark, folder):
 
 def test_budget_from_exports_matches_its_definition(spark, folder):
     data = Inputs(spark, folder)
-    rows = budget_from_exports(export_grids(data.sheet_files), data.school_dim, "27-28")
+    rows = budget_from_exports(parse_exports(data.sheet_files, data.school_dim), "27-28")
     assert_matches_sql(rows, sql_definition("budget_from_exports"), folder)
 
 
