@@ -17,6 +17,10 @@ LANGUAGES = ("english", "spanish")
 VOCABULARY_SIZE = 2**15
 TERMS_SHOWN = 8
 
+# Online LDA learns from a mini-batch per step. The steps together cover all remarks at least once.
+STEPS = 20
+MIN_REMARKS_PER_STEP = 1000
+
 
 def remark_topics(intent: DataFrame, topics: int, seed: int) -> DataFrame:
     """One row per theme: its leading terms, its remarks, and how often they come with a 'No'.
@@ -31,7 +35,10 @@ def remark_topics(intent: DataFrame, topics: int, seed: int) -> DataFrame:
     remover = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True
     )
-    worded = remover.transform(remarks.distinct().withColumn("words", words(F.col("remarks"))))
+    # Inference costs far more per byte than reading, so the remarks are spread over all cores.
+    tasks = intent.sparkSession.sparkContext.defaultParallelism
+    remarks = remarks.distinct().repartition(tasks)
+    worded = remover.transform(remarks.withColumn("words", words(F.col("remarks"))))
     documents = materialize(worded.select("is_leaving", "terms"))
 
     themes = materialize(
@@ -49,7 +56,8 @@ def remark_topics(intent: DataFrame, topics: int, seed: int) -> DataFrame:
 
 def _with_topic(documents: DataFrame, topics: int, seed: int) -> DataFrame:
     """Add each document's strongest `topic` and that topic's `top_terms`."""
-    if documents.where(F.size("terms") > 0).isEmpty():
+    with_words = documents.where(F.size("terms") > 0).count()
+    if with_words == 0:
         return documents.withColumns(
             {"topic": F.lit(None).cast("bigint"), "top_terms": F.lit(None).cast("string")}
         )
@@ -58,7 +66,10 @@ def _with_topic(documents: DataFrame, topics: int, seed: int) -> DataFrame:
         inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
     ).fit(documents)
     vectors = counter.transform(documents)
-    model = LDA(k=topics, seed=seed, subsamplingRate=1.0, learningOffset=1.0).fit(vectors)
+    share_per_step = min(1.0, max(1 / STEPS, MIN_REMARKS_PER_STEP / with_words))
+    model = LDA(
+        k=topics, seed=seed, maxIter=STEPS, subsamplingRate=share_per_step, learningOffset=1.0
+    ).fit(vectors)
 
     vocabulary = counter.vocabulary
     names = [
