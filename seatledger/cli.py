@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger import catalog
+from seatledger import registry
 from seatledger.errors import InputError
 from seatledger.jobs import commands as job_commands
 from seatledger.run_log import log
@@ -21,10 +21,10 @@ from seatledger.streaming import commands as stream_commands
 from seatledger.streaming.commands import Feeds
 
 GROUPS = {
-    "report": ("compute a report from the input tables", catalog.REPORTS),
-    "step": ("show an intermediate result of a report", catalog.STEPS),
-    "job": ("change the output tables", catalog.functions_of(job_commands)),
-    "stream": ("keep output tables current from feeds", catalog.functions_of(stream_commands)),
+    "report": ("compute a report from the input tables", registry.REPORTS),
+    "step": ("show an intermediate result of a report", registry.STEPS),
+    "job": ("change the output tables", registry.functions_of(job_commands)),
+    "stream": ("keep output tables current from feeds", registry.functions_of(stream_commands)),
 }
 
 

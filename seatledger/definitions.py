@@ -8,6 +8,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+INCLUDE = re.compile(r"\$\{(\w+)\}")
+
 
 def defined_names(*more_folders: Path) -> set[str]:
     """The names of the statements in this package and in `more_folders`."""
@@ -17,7 +19,7 @@ def defined_names(*more_folders: Path) -> set[str]:
 def sql_definition(name: str, *more_folders: Path) -> str:
     """The statement called `name`, with the statements that it builds on filled in."""
     text = _files(*more_folders)[name].read_text(encoding="utf-8").strip()
-    return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{sql_definition(use[1], *more_folders)}\n)", text)
+    return INCLUDE.sub(lambda use: f"(\n{sql_definition(use[1], *more_folders)}\n)", text)
 
 
 @cache

@@ -41,7 +41,8 @@ def cross_fitted_probability(
     patterns = materialize(hasher.transform(counts.hint("rebalance")))
     with ThreadPoolExecutor(FOLDS) as pool:
         scores = stack(*pool.map(partial(_score_fold, patterns), range(FOLDS)))
-    return lookup(examples, scores.select(*pattern, "probability").distinct(), pattern).drop(*pattern)
+    probabilities = scores.select(*pattern, "probability").distinct()
+    return lookup(examples, probabilities, pattern).drop(*pattern)
 
 
 def held_out_error(scored: DataFrame, label: str, baseline_groups: Sequence[str] = ()) -> DataFrame:
@@ -70,4 +71,4 @@ def _score_fold(patterns: DataFrame, fold: int) -> DataFrame:
         weightCol="count", family="binomial", regParam=1 / rows, standardization=False, tol=1e-4
     )
     scored = regression.fit(training).transform(held_out)
-    return scored.select(*held_out.columns, vector_to_array(scored.probability)[1].alias("probability"))
+    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

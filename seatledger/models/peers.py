@@ -19,7 +19,7 @@ STARTS = 4
 
 
 def school_profiles(roster: DataFrame, school_dim: DataFrame, year: str) -> DataFrame:
-    """Each listed school's students in `year`, their mean grade, and the share new to the school."""
+    """Each listed school's students in `year`, their mean grade, and the share new to it."""
     before = F.col("year") == previous_year(year)
     now = (F.col("year") == year) & is_taught(F.col("grade_level"))
     students = (
@@ -43,7 +43,7 @@ def school_profiles(roster: DataFrame, school_dim: DataFrame, year: str) -> Data
 
 
 def peer_groups(roster: DataFrame, school_dim: DataFrame, year: str, groups: int) -> DataFrame:
-    """The school profiles with a `peer_group`, by k-means on standardized size, grades and turnover."""
+    """The profiles with a `peer_group`, by k-means on standardized size, grades and turnover."""
     point = array_to_vector(F.array(F.log("students"), "mean_grade", "new_share"))
     profiles = materialize(school_profiles(roster, school_dim, year))
     if profiles.drop("school_name").distinct().count() < 2:

@@ -22,7 +22,7 @@ def return_probability(roster: DataFrame, intent: DataFrame, year: str) -> DataF
     from their grade and roster history, and from the silence itself.
     """
     columns = ["student_id", "submitted_at", "response_id", "student_returning", "school_attending"]
-    answers = latest_answers(intent.select(columns)).withColumnRenamed("student_id", "student_number")
+    latest = latest_answers(intent.select(columns))
     answer = (
         F.when(F.col("response_id").isNull(), "silent")
         .when(is_readable(), F.col("student_returning"))
@@ -32,7 +32,7 @@ def return_probability(roster: DataFrame, intent: DataFrame, year: str) -> DataF
     choice = F.when(school.isNull(), "none").when(school == NOT_CHOSEN, "open").otherwise("named")
     examples = (
         _students(roster, year)
-        .join(answers, "student_number", "left")
+        .join(latest.withColumnRenamed("student_id", "student_number"), "student_number", "left")
         .select(
             "student_number",
             "grade_level",

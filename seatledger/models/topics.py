@@ -1,5 +1,7 @@
 """The themes of families' free-text remarks, and which of them go with leaving."""
 
+from itertools import chain
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -31,7 +33,7 @@ def remark_topics(intent: DataFrame, topics: int, seed: int) -> DataFrame:
     """
     leaving = F.col("student_returning").eqNullSafe(NO).alias("is_leaving")
     remarks = intent.where(~is_blank(F.col("remarks"))).select("response_id", "remarks", leaving)
-    stop_words = [word for name in LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)]
+    stop_words = list(chain.from_iterable(map(StopWordsRemover.loadDefaultStopWords, LANGUAGES)))
     remover = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True
     )

@@ -1,18 +1,19 @@
 """Stable assignment of applicants to pools of seats, by deferred acceptance (Gale and Shapley)."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.measures import or_zero
 from seatledger.operators.lookups import lookup
 from seatledger.operators.ordering import running_sum, with_place
+from seatledger.operators.reshape import stack
 from seatledger.scratch import materialize
 
 # The most applications of one pool that are sorted together.
 BUCKET_SIZE = 100_000
 
+CARRIED = ("applicant", "pool", "choice", "seats")
+
 
 def stable_matching(applications: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """The applicant-optimal stable matching, as `applicant`, `pool` and `choice` of each winner.
@@ -24,27 +25,31 @@ def stable_matching(applications: DataFrame, bucket_size: int = BUCKET_SIZE) ->
     longer be displaced leave with their seat, so later passes see only the contested applications.
     """
     ranked = with_place(applications.where(F.col("seats") > 0), ["pool"], ["priority"])
-    contested = materialize(ranked.select("applicant", "pool", "choice", "seats", "place"))
+    contested = materialize(ranked.select(*CARRIED, "place"))
+    longest_queue = contested.agg(or_zero(F.max("place"))).first()[0]
     winners = []
     while True:
-        judged = materialize(_judge(contested, bucket_size))
-        if judged.where(F.col("proposed") & F.col("refused")).isEmpty():
-            winners.append(judged.where("proposed"))
-            return reduce(DataFrame.union, winners).select("applicant", "pool", "choice")
-        winners.append(judged.where("settled"))
+        bucket = F.floor(F.col("place") / bucket_size) if longest_queue > bucket_size else None
+        judged = materialize(_judge(contested, bucket))
+        displaced, longest_queue = judged.agg(
+            F.count_if(F.col("proposed") & F.col("refused")), F.max("place")
+        ).first()
+        winners.append(judged.where("settled" if displaced else "proposed"))
+        if not displaced:
+            return stack(*winners).select("applicant", "pool", "choice")
         contested = _still_contested(judged)
 
 
-def _judge(applications: DataFrame, bucket_size: int) -> DataFrame:
+def _judge(applications: DataFrame, bucket: Column | None) -> DataFrame:
     best = applications.groupBy("applicant").agg(F.min("choice").alias("best"))
     flagged = lookup(applications, best, ["applicant"]).withColumn(
         "proposed", F.col("choice") == F.col("best")
     )
     proposal = F.col("proposed").cast("int")
-    bucket = F.floor(F.col("place") / bucket_size)
     queued = running_sum(flagged, ["pool"], ["place"], bucket, rivals=F.lit(1), proposals=proposal)
     return queued.select(
-        *applications.columns,
+        *CARRIED,
+        F.col("rivals").alias("place"),
         "proposed",
         # Better proposals already fill the pool, and a pool only ever trades up.
         (F.col("proposals") - proposal >= F.col("seats")).alias("refused"),
@@ -59,6 +64,8 @@ def _still_contested(judged: DataFrame) -> DataFrame:
         judged.where(~F.col("refused")), settled.select("applicant"), ["applicant"], "left_anti"
     )
     taken = settled.groupBy("pool").agg(F.count("*").alias("taken"))
-    return lookup(waiting, taken, ["pool"]).select(
-        "applicant", "pool", "choice", (F.col("seats") - or_zero("taken")).alias("seats"), "place"
+    return (
+        lookup(waiting, taken, ["pool"])
+        .withColumn("seats", F.col("seats") - or_zero("taken"))
+        .select(*CARRIED, "place")
     )

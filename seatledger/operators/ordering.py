@@ -6,7 +6,7 @@ that are sorted independently, and only one summary row per bucket meets the res
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seatledger.functions.measures import or_zero
@@ -19,12 +19,16 @@ Order = Sequence[Column | str]
 
 
 def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Order, bucket: Column, **values: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, bucket: Column | None, **values: Column
 ) -> DataFrame:
     """Add each of `values`, summed over the group's rows up to and including the current one.
 
-    `bucket` must never decrease along `order`, and should hold few enough rows for one task.
+    `bucket` must never decrease along `order`, and should hold few enough rows for one task. A
+    caller that has checked that every group is that small may pass None instead.
     """
+    if bucket is None:
+        so_far = _so_far(keys, order)
+        return rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
     return _running(
         rows, keys, order, bucket, values, F.sum, lambda within, before: within + or_zero(before)
     )
@@ -83,6 +87,10 @@ def _number(ranged: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return running_sum(ranged, keys, order, F.col("_range"), place=F.lit(1)).drop("_range")
 
 
+def _so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -108,7 +116,7 @@ def _running(
         .select("_piece", F.struct(*carried).alias("_before"))
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _so_far(["_piece"], order)
     return (
         rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
         .join(before, "_piece", "left")

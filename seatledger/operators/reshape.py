@@ -86,11 +86,6 @@ def with_total_rows(
     return stack(details, totals.withColumn(marker, F.lit(TOTAL)))
 
 
-def sort_as_text(rows: DataFrame, *columns: str) -> DataFrame:
-    """Order by the text of `columns`, nulls last: '10' comes before '2', and 'total' after both."""
-    return rows.orderBy([F.col(name).cast("string").asc_nulls_last() for name in columns])
-
-
 def labelled_values(rows: DataFrame, fields: Mapping[str, str], *keep: str) -> DataFrame:
     """One row per non-null value of the columns in `fields`, as `field` and the text `label`."""
     values = [F.col(name).cast("string").alias(field) for field, name in fields.items()]

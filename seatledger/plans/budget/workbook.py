@@ -12,6 +12,7 @@ from seatledger.functions.cells import is_blank, is_header_row, to_whole_number
 from seatledger.functions.grades import sheet_grade
 from seatledger.functions.measures import or_zero
 from seatledger.operators.lookups import lookup
+from seatledger.operators.sorting import sort_fully
 from seatledger.plans.schools import schools_by
 from seatledger.schemas import BUDGET, SHEET_CELLS, conform, require_columns
 
@@ -76,7 +77,7 @@ def as_budget(rows: DataFrame, year: str) -> DataFrame:
 
 def by_program_and_grade(budget: DataFrame) -> DataFrame:
     """Order by program, with its total ahead of its grades."""
-    return budget.orderBy(F.asc_nulls_first("program_id"), F.asc_nulls_first("grade"))
+    return sort_fully(budget, F.asc_nulls_first("program_id"), F.asc_nulls_first("grade"))
 
 
 def extract_budget(grid: DataFrame, school_dim: DataFrame, year: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seatledger.functions.measures import fill_ratio, is_finite, or_zero, seats_remaining, total
 from seatledger.operators.lookups import lookup
 from seatledger.operators.selection import known
+from seatledger.operators.sorting import sort_fully
 from seatledger.schemas import BUDGET, CAPACITY, require_columns
 
 # A cell is one grade of one school.
@@ -74,7 +75,7 @@ def capacity_rows(targets: DataFrame, counts: DataFrame) -> DataFrame:
 
 def by_school_and_grade(rows: DataFrame) -> DataFrame:
     """Order by school, then grade, nulls last."""
-    return rows.orderBy([F.asc_nulls_last(name) for name in CELL])
+    return sort_fully(rows, *[F.asc_nulls_last(name) for name in CELL])
 
 
 def capacity_report(roster: DataFrame, budget: DataFrame, year: str) -> DataFrame:

@@ -8,8 +8,10 @@ from seatledger.operators.lookups import lookup
 from seatledger.plans.capacity import report
 from seatledger.plans.capacity.queries import capacity_report
 from seatledger.plans.capacity.report import CELL, of_year
-from seatledger.schemas import ROSTER, conform
+from seatledger.schemas import CAPACITY, ROSTER, conform
 from seatledger.school_calendar import ACTIVE_YEAR
+from seatledger.scratch import new_scratch_path
+from seatledger.sources.csv_files import MALFORMED, read_csv, write_csv
 from seatledger.sources.inputs import Inputs
 
 
@@ -44,9 +46,9 @@ def seat_targets(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) ->
 
 
 def budget_whole_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each grade-level row with the whole grade it counts for. Fails on one too large to have any."""
-    level = required_whole_number(F.col("grade"), "budget.grade")
-    return Inputs(spark, data_dir).budget.where(report.is_grade_row()).withColumn("grade_level", level)
+    """Each grade-level row with the whole grade it counts for. Fails on one beyond 64 bits."""
+    rows = Inputs(spark, data_dir).budget.where(report.is_grade_row())
+    return rows.withColumn("grade_level", required_whole_number(F.col("grade"), "budget.grade"))
 
 
 def matched_targets(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
@@ -69,3 +71,10 @@ def free_seats(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> D
 def fill_ratios(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
     """The share of seats taken in each budgeted grade."""
     return capacity_report(spark, data_dir, year).select(*CELL, "percent_of_seats_filled")
+
+
+def audit_copy(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
+    """The report as it reads back from CSV, where an empty school name becomes null."""
+    folder = new_scratch_path(spark, "audit-copy")
+    write_csv(capacity_report(spark, data_dir, year), folder)
+    return read_csv(spark, [folder], CAPACITY).drop(MALFORMED)

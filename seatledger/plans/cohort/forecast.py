@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.measures import total
 from seatledger.operators.lookups import lookup
-from seatledger.operators.reshape import sort_as_text, stack, with_total_rows
+from seatledger.operators.reshape import stack, with_total_rows
 from seatledger.operators.selection import known
+from seatledger.operators.sorting import sort_as_text, sort_fully
 from seatledger.plans.capacity.report import of_year, seat_targets
 from seatledger.plans.cohort.students import with_current_school
 
@@ -20,8 +21,9 @@ def with_program_totals(forecast: DataFrame, numeric_order: bool = False) -> Dat
     """
     rows = with_total_rows(forecast, "program_id", "school", "grade", MEASURES)
     if numeric_order:
-        grade = F.col("grade").try_cast("bigint")
-        return rows.orderBy(F.asc_nulls_last("program_id"), grade.asc_nulls_last(), "grade")
+        program = F.asc_nulls_last("program_id")
+        grade = F.col("grade").try_cast("bigint").asc_nulls_last()
+        return sort_fully(rows, program, grade, F.asc_nulls_first("grade"))
     return sort_as_text(rows, "program_id", "grade")
 
 

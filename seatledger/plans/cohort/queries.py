@@ -1,4 +1,4 @@
-"""Cohort reports over a folder of input tables. `year` is the year that families were asked about."""
+"""Cohort reports over a folder of input tables. `year` is the one families were asked about."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.grades import promote, registration_grade, survey_grade
 from seatledger.functions.text import display_name
-from seatledger.operators.reshape import group_totals, sort_as_text, stack
+from seatledger.operators.reshape import group_totals, stack
+from seatledger.operators.sorting import sort_as_text
 from seatledger.plans.cohort import students
 from seatledger.plans.cohort.answers import answer_counts, plans_to_return
 from seatledger.plans.cohort.forecast import MEASURES

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.measures import or_zero, total
-from seatledger.operators.lookups import flag_matches, lookup
+from seatledger.operators.lookups import lookup
 from seatledger.operators.reshape import stack
 from seatledger.operators.selection import known
 from seatledger.plans.capacity.report import CELL, seat_targets, with_year_or
@@ -46,7 +46,7 @@ def cohort_retention(roster: DataFrame, years: Sequence[str]) -> DataFrame:
     all schools. Following a cohort is then a test of the next bit, not a join of year with year.
     """
     step = F.array_position(F.lit(list(years)), F.col("year")).cast("int")
-    at_school = (
+    at_school = materialize(
         known(roster.where(F.col("year").isin(*years)), "student_number", "school_name")
         .groupBy("student_number", "school_name")
         .agg(

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +23,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="seatledger-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -42,11 +43,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder and cut its lineage.
+    """Compute `frame` once into a new table in the shared folder, which cuts its lineage.
 
-    A checkpoint inherits the size estimate of its plan, and estimates of joins multiply without
-    bound in a loop. Passing through the cache replaces the estimate with the measured size.
+    Spark knows a written table's true size. A checkpoint would inherit the estimate of its plan,
+    and estimates of joins multiply without bound in a loop. The table lasts until Spark exits.
     """
-    shared_folder(frame.sparkSession)
-    with cached(frame):
-        return frame.checkpoint()
+    spark = frame.sparkSession
+    path = new_scratch_path(spark, "step")
+    frame.write.parquet(path, mode="errorifexists")
+    Folder(spark, path).discard_on_exit()
+    return spark.read.schema(frame.schema).parquet(path)

@@ -23,6 +23,10 @@ class Folder:
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def discard_on_exit(self) -> None:
+        """Have the folder removed when Spark exits. Only for scratch that this run has made."""
+        self._files.deleteOnExit(self._path)
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order; none without the folder."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]

@@ -17,7 +17,7 @@ from seatledger.schemas import SHEET_CELLS, SHEET_FILES, conform, require_column
 from seatledger.sources.csv_files import STANDARD_CSV
 from seatledger.sources.folders import Folder
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A cell is an optional quoted part, then anything up to a comma, LF or CRLF. The quantifiers are
 # possessive so that matching needs neither backtracking nor stack, however long a cell is.

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from seatledger.errors import ConcurrentWriteError, InputError
 from seatledger.operators.selection import last_per_key
-from seatledger.schemas import conform, no_rows
+from seatledger.schemas import conform, no_rows, quoted
 from seatledger.sources.folders import Folder
 
 # A table's data folders. Where the table is kept by year, each has the year of its rows.
@@ -85,7 +85,7 @@ class StoredTable:
             self.replace(self.read())
 
     def add_column_if_missing(self, name: str, kind: DataType) -> bool:
-        """Add a column that is null in all stored rows, without rewriting them. False if present."""
+        """Add a column that is null in all stored rows, without a rewrite. False if present."""
         version = self._existing()
         schema = StructType.fromJson(version.schema)
         if name.lower() in (present.lower() for present in schema.names):
@@ -97,6 +97,12 @@ class StoredTable:
         """The folders that hold the current rows, for readers that do not use this class."""
         return [f"{self.path}/data/{folder}" for folder in self._existing().folders]
 
+    def expose(self, name: str) -> None:
+        """Point the catalog view `name` at the current rows, for readers that speak only SQL."""
+        selects = [f"SELECT * FROM parquet.{quoted(path)}" for path in self.current_folders()]
+        view = ".".join(map(quoted, name.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
+
     def unused_folders(self) -> list[str]:
         """The folders of superseded or unfinished writes, for the storage's retention policy."""
         used = {folder.partition("/")[0] for folder in self._current().folders}

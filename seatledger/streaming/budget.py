@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.operators.lookups import lookup
 from seatledger.operators.reshape import stack
-from seatledger.plans.budget import exports, workbook
+from seatledger.plans.budget import exports
 from seatledger.schemas import STRING
 from seatledger.scratch import cached
 from seatledger.sources.outputs import Outputs
@@ -14,7 +14,11 @@ from seatledger.streaming.feeds import append_once, start_stream
 
 
 def maintain_budget(
-    files: DataFrame, school_dim: DataFrame, year: str, outputs: Outputs, interval: str | None = None
+    files: DataFrame,
+    school_dim: DataFrame,
+    year: str,
+    outputs: Outputs,
+    interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Replace a school's rows of `year` whenever a newer usable export of its tab arrives.
 

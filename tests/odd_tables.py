@@ -16,17 +16,18 @@ from seatledger import schemas
 from tests.building import EXPORT, FORECAST, GRID, HEADER, arrow_table
 
 SCHOOLS = ["AE", "AE", "AE", "BM", "BM", "ae", " AE", "", "Ñ", "\U0001f3eb", "Ａ", 'a,"b"\r\nc']
-FULL_NAMES = ["Alder Elementary", "Alder Elementar", "Birch Middle", "Río", "Río", "x", ""]
+FULL_NAMES = ["Alder Elementary", "Alder Elementar", "Birch Middle", "Río", "Ri\u0301o", "x", ""]
 TYPED_NAMES = [*FULL_NAMES, " alder elementary ", "Aldr Elementry", "Rio", "ab", "Unknown", " "]
 TABS = ["Alder", "Birch", "Arts+Tech", "Río & Sons'", "alder", "Alder ", ""]
 DESTINATIONS = ["Birch", "High", "TBD", ""]
+TYPED_DESTINATIONS = [*DESTINATIONS, " birch", "tbd", "Away", "away "]
 YEARS = ["26-27", "26-27", "26-27", "25-26", "25-26", "24-25", "23-24", "27-28", "2026", ""]
 GRADES = [1, 1, 1, 0, 0, -1, 2, 11, 12, -2, 99]
 LABELS = ["TK", "K", "k", "Kindergarten", "Kinder.", "1st Grade", "11th Grade", "12th Grade", ""]
 NUMBERS = ["1", "07", " 7", "\t+2\n", "9.0", "-0.5", ".5", "5.", "2.4e1", "1e15", "1e999", "9" * 20]
-JUNK = ["\xa03 ", "٣", "1,200", "6d", "nan", "inf", "1_0", "0x1", "Total", " ", 'a"\r\nb']
+JUNK = ["\xa03\u2003", "\u0663", "1,200", "6d", "nan", "inf", "1_0", "0x1", "Total", " ", 'a"\r\nb']
 ANSWERS = ["Yes", "Yes", "Yes", "Maybe", "Maybe", "No", "yes", "Yes ", ""]
-NAMES = ["Ana", "ana ", "Anna", "An", "Zoë", "Zoë", "\U0001f642", "", "Bartholomew"]
+NAMES = ["Ana", "ana ", "Anna", "An", "Zoë", "Zoe\u0308", "\U0001f642", "", "Bartholomew"]
 STATUSES = ["waitlisted", "waitlisted", "offered", "withdrawn", "Withdrawn", "accepted"]
 PROGRAMS = [9, 9, 10, 10, 11, 100, 99, 8, 12, 77]
 
@@ -67,7 +68,7 @@ class Dice(random.Random):
             quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
         )
         writer.writerows(self.sheet())
-        return self.choice(["", "﻿"]) + text.getvalue()
+        return self.choice(["", "\ufeff"]) + text.getvalue()
 
     def with_copies(self, rows):
         rows = rows + self.sample(rows, len(rows) // 4)
@@ -98,7 +99,7 @@ def write(folder: Path, seed: int, size: int = 1) -> str:
 
     def response(number):
         who = number, dice.student(), pick(NAMES), pick(LABELS)
-        plan = pick(ANSWERS), pick(DESTINATIONS + [" birch", "tbd", "Away", "away "]), pick(PROGRAMS)
+        plan = pick(ANSWERS), pick(TYPED_DESTINATIONS), pick(PROGRAMS)
         return *who, *plan, "form", dice.time(), pick([None, "", "The bus is late", "the", "42"])
 
     def registration(number):
@@ -110,7 +111,7 @@ def write(folder: Path, seed: int, size: int = 1) -> str:
     def application(number):
         born = pick([date(2000, 1, 1), date(2000, 1, 1), date(2019, 5, 5)])
         email = pick(["", " ", "12", *[f" Kin{dice.randrange(400)}@example.org" for _ in range(3)]])
-        phone = pick(["none", "٣", "1-2", *[f"({dice.randrange(400)})" for _ in range(3)]])
+        phone = pick(["none", "\u0663", "1-2", *[f"({dice.randrange(400)})" for _ in range(3)]])
         who = number, pick(range(150)), pick(NAMES), pick(NAMES), born, email, phone
         seat = pick(PROGRAMS), pick(GRADES), pick([1, 2, 3]), pick(range(9))
         progress = pick(["friend", "advert"]), pick(STATUSES), dice.time(), dice.time()

@@ -65,7 +65,8 @@ def test_a_shifted_header_does_not_shift_the_data(schools):
 
 def test_years_are_summed_with_untagged_rows_first():
     budget = frame(BUDGET, [*LOADED, (1.0, None, "AE", 10, "24-25"), STORED[0]])
-    assert ordered(totals.totals_by_year(budget)) == [(None, 1, 5), ("24-25", 1, None), (YEAR, 3, 50)]
+    expected = [(None, 1, 5), ("24-25", 1, None), (YEAR, 3, 50)]
+    assert ordered(totals.totals_by_year(budget)) == expected
 
 
 def test_the_first_load_creates_the_table_and_an_import_never_replaces_one(outputs, schools):

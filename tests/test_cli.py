@@ -69,6 +69,16 @@ def test_the_jobs_of_a_school_year(run, outputs):
     assert years(outputs.capacity_history) == ["25-26", "26-27", "27-28"]
 
 
+def test_a_view_follows_each_refresh_and_older_folders_are_listed(spark, run, outputs, capsys):
+    run("job import_budget --data DATA --outputs OUT")
+    for year in ("25-26", "26-27"):
+        run(f"job publish_capacity --data DATA --outputs OUT --year {year} --view default.live")
+        assert_rows(spark.table("live"), outputs.capacity.read().collect())
+    run("job list_unused_folders --outputs OUT --table capacity")
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert_rows(spark.read.parquet(superseded).select("year").distinct(), [("25-26",)])
+
+
 def test_a_budget_loads_from_downloaded_files(spark, run, data, outputs, tmp_path):
     school = spark.read.parquet(f"{data}/school_dim.parquet").first()
     (tmp_path / "files").mkdir()

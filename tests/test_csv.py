@@ -7,6 +7,9 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
+from seatledger.errors import InputError
 from seatledger.schemas import BIGINT, SHEET_FILES, STRING, schema_of
 from seatledger.sources import sheet_exports
 from seatledger.sources.csv_files import CsvExport
@@ -27,26 +30,29 @@ def awkward_file(dice):
     for _ in range(dice.randrange(8)):
         writer = csv.writer(text, quoting=quoting, lineterminator=dice.choice(["\n", "\r\n"]))
         writer.writerow([awkward_text(dice) for _ in range(dice.choice([0, 1, 1, 2, 5, 7]))])
-    return dice.choice(["", "﻿"]) + text.getvalue() + dice.choice(["", "no,line end"])
+    return dice.choice(["", "\ufeff"]) + text.getvalue() + dice.choice(["", "no,line end"])
 
 
 def records_of(text):
-    records = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""))
+    records = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
     padded = [(record + [""] * 5)[:5] for record in records if record]
     return [(index, *[cell or None for cell in record]) for index, record in enumerate(padded)]
 
 
-def test_exports_parse_like_standard_csv_from_a_table_and_from_files(spark, tmp_path):
+def test_exports_parse_like_standard_csv_and_unpack_byte_for_byte(spark, tmp_path):
     dice = random.Random(2)
-    texts = ["", "﻿", "\n\r\n", '""', " ", ",", *[awkward_file(dice) for _ in range(150)]]
+    texts = ["", "\ufeff", "\n\r\n", '""', " ", ",", *[awkward_file(dice) for _ in range(150)]]
     files = [(number, "Arts+Tech é", WHEN, text) for number, text in enumerate(texts)]
     expected = [(*file[:3], *record) for file in files for record in records_of(file[3])]
 
     exports = frame(SHEET_FILES, files)
     assert_rows(sheet_exports.export_grids(exports), expected)
-    sheet_exports.write_export_folder(exports, str(tmp_path))
-    unpacked = sheet_exports.read_export_folder(spark, str(tmp_path))
-    assert_rows(sheet_exports.export_grids(unpacked), expected)
+
+    folder = str(tmp_path / "unpacked exports")
+    sheet_exports.write_export_folder(exports, folder)
+    assert_rows(sheet_exports.read_export_folder(spark, folder), files)
+    with pytest.raises(InputError, match="not empty"):
+        sheet_exports.write_export_folder(exports, folder)
 
 
 def test_a_very_long_cell_is_kept_whole():

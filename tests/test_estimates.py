@@ -18,7 +18,7 @@ NETWORKS = {"AE": "Woods", "BM": "Woods", "ON": None}
 
 @pytest.fixture(scope="module")
 def enrollments():
-    """One school is far larger than a sketch, and some rows are repeated, unlisted or incomplete."""
+    """One school is far larger than a sketch. Some rows are repeated, unlisted or incomplete."""
     spans = {
         ("ON", "24-25"): range(0, 50_000),
         ("ON", "25-26"): range(20_000, 70_000),
@@ -45,7 +45,8 @@ def test_distinct_students_are_close_at_every_level(enrollments):
         {"program_id": number, "school": school, "network": network}
         for number, (school, network) in enumerate([*NETWORKS.items(), ("AE", "second charter")])
     ]
-    found = ordered(estimates.distinct_students(frame(ROSTER, enrollments), frame(SCHOOL_DIM, listed)))
+    roster, school_dim = frame(ROSTER, enrollments), frame(SCHOOL_DIM, listed)
+    found = ordered(estimates.distinct_students(roster, school_dim))
     assert Counter(row[:4] for row in found) == Counter(list(exact))
     for *key, rows, students in found:
         assert rows == len(exact[tuple(key)])
@@ -98,11 +99,13 @@ def test_the_audit_sample_is_exact_in_size_repeatable_and_fair():
         for cell, students in groups.items()
         for student in [*students, *list(students[: len(students) // 2]) * 3, None]
     ]
-    roster = frame(ROSTER, [*rows, (1, None, 1, YEAR), (1, "S0", None, YEAR), (1, "S0", 0, "25-26")])
+    ineligible = [(1, None, 1, YEAR), (1, "S0", None, YEAR), (1, "S0", 0, "25-26")]
+    roster = frame(ROSTER, rows + ineligible)
     sample = ordered(estimates.audit_sample(roster, YEAR, size=5, seed=1))
 
     assert len(set(sample)) == len(sample)
-    assert Counter(row[:2] for row in sample) == {cell: min(5, len(s)) for cell, s in groups.items()}
+    sizes = {cell: min(5, len(students)) for cell, students in groups.items()}
+    assert Counter(row[:2] for row in sample) == sizes
     lean = 0
     for school, grade, student, group_size, weight in sample:
         students = groups[school, grade]

@@ -18,13 +18,13 @@ def check(function, schema, expected):
 
 
 def test_clean_cell_strips_all_unicode_white_space_and_nothing_else():
-    expected = {None: "", "\t\xa0 a b　\r\n": "a b", "​a": "​a", "\x85": ""}
+    expected = {None: "", "\t\xa0 a b\u3000\r\n": "a b", "\u200ba": "\u200ba", "\x85": ""}
     check(cells.clean_cell, "cell string", expected)
 
 
 def test_only_plain_decimals_are_numbers():
     numbers = {"24.9": 24.9, " +26\xa0": 26, "2.4e1": 24, ".5": 0.5, "5.": 5, "9.9e14": 9.9e14}
-    junk = ["1,200", "6d", "6f", "nan", "inf", "1e15", "-1e999", "1_0", "٣", "1 2", ".", "", None]
+    junk = ["1,200", "6d", "6f", "nan", "inf", "1e15", "-1e999", "1_0", "\u0663", "1 2", ".", "", None]
     check(cells.to_number, "cell string", numbers | dict.fromkeys(junk))
 
 
@@ -83,7 +83,7 @@ def test_required_whole_number_truncates_or_fails(unusable):
 def test_names_and_contacts():
     names = {("Ari", "Vale"): "Vale, Ari", ("Bo", None): None, (" Cy", ""): ",  Cy"}
     check(text.display_name, "first string, last string", names)
-    check(text.digits, "phone string", {"+999 (0) 12-3": "9990123", "٣ none": ""})
+    check(text.digits, "phone string", {"+999 (0) 12-3": "9990123", "\u0663 none": ""})
     check(text.words, "remark string", {"El Autobús, a 7\nok!": ["el", "autobús", "ok"]})
 
 

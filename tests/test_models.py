@@ -60,7 +60,8 @@ def test_every_student_is_scored_without_their_own_outcome(odd):
 def test_offer_yield_beats_the_overall_share(spark, sample):
     rows = queries.offer_yield_model(spark, sample.location).toPandas()
     share = rows.completed.mean()
-    assert squared_error(rows.probability, rows.completed) < 0.8 * squared_error(share, rows.completed)
+    error = squared_error(rows.probability, rows.completed)
+    assert error < 0.8 * squared_error(share, rows.completed)
     assert rows.probability.mean() == pytest.approx(share, abs=0.01)
 
 
@@ -89,7 +90,8 @@ def test_every_offer_is_scored_without_its_students_outcomes(odd):
 def test_too_little_variety_still_gives_a_probability(rows, outcome, expected):
     examples = frame("id int, won boolean, kind string", [(n, outcome) for n in range(rows)])
     scored = cross_fitted_probability(examples, ["kind"], "won", "id")
-    assert [row.probability for row in scored.collect()] == pytest.approx([expected] * rows, abs=0.1)
+    probabilities = [row.probability for row in scored.collect()]
+    assert probabilities == pytest.approx([expected] * rows, abs=0.1)
 
 
 def test_held_out_error_and_its_baseline():
@@ -153,7 +155,10 @@ def test_identical_schools_share_a_peer_group(schools):
 def test_planted_themes_are_found_with_their_share_of_leavers():
     # Made-up remarks.
     dice = random.Random(9)
-    themes = {"No": ["moving", "lease", "rent", "county"], "Yes": ["music", "kind", "friends", "año"]}
+    themes = {
+        "No": ["moving", "lease", "rent", "county"],
+        "Yes": ["music", "kind", "friends", "año"],
+    }
     remarks = [
         (answer, "We and the " + ", ".join(dice.sample(words, 3)).upper())
         for answer, words in list(themes.items()) * 100
@@ -166,7 +171,8 @@ def test_planted_themes_are_found_with_their_share_of_leavers():
     ]
     wordless, leavers, stayers = topics.remark_topics(frame(INTENT, responses * 2), 2, 0).collect()
     assert (wordless.topic, wordless.remarks) == (None, 1)
-    assert (leavers.remarks, leavers.leaving, stayers.remarks, stayers.leaving) == (101, 101, 100, 0)
+    assert (leavers.remarks, leavers.leaving) == (101, 101)
+    assert (stayers.remarks, stayers.leaving) == (100, 0)
     assert leavers.lift == pytest.approx(202 / 102)
     assert set(leavers.top_terms.split()[:4]) == set(themes["No"])
     assert set(stayers.top_terms.split()[:4]) == set(themes["Yes"])

@@ -40,7 +40,8 @@ def test_running_sum_and_min_carry_across_buckets(records):
 
 
 def test_median_of_odd_and_even_groups(records):
-    records += [("pair", 1.0, 1000), ("pair", 2.0, 1001), ("pair", None, 1002), ("none", None, 1003)]
+    records += [("pair", 1.0, 1000), ("pair", 2.0, 1001)]
+    records += [("pair", None, 1002), ("none", None, 1003)]
     values = {}
     for key, value, _ in records:
         if value is not None:

@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from seatledger.catalog import REPORTS
 from seatledger.operators.lookups import lookup
+from seatledger.registry import REPORTS
 from seatledger.scratch import materialize
 from tests.comparing import data_folder
 
@@ -68,7 +68,7 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark, settings, how):
     assert "skew=true" in plan(joined)
 
 
-def test_size_estimates_do_not_compound_through_checkpoints(spark):
+def test_size_estimates_do_not_compound_in_a_loop(spark):
     rows = spark.range(100)
     for _ in range(4):
         rows = materialize(rows.join(rows.select(F.col("id")), "id"))

@@ -14,7 +14,8 @@ def test_many_copies_of_one_row_are_made_by_many_tasks():
     counts = {"once": 1, "a piece": 10, "just over": 11, "hot": 805}
     copies = repeat_rows(frame("name string, n bigint", counts.items()), "n", piece=10)
     assert_rows(copies.groupBy("name").count(), counts.items())
-    assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 150
+    per_task = dict(ordered(copies.groupBy(F.spark_partition_id()).count()))
+    assert max(per_task.values()) < 150
 
 
 def wide(*names):
@@ -70,7 +71,8 @@ def test_totals_in_numeric_order(forecast):
 
 
 def test_the_label_can_follow_a_row_order_and_other_columns_stay_empty():
-    rows = frame("key int, label string, line int, n int", [(1, None, 1, 1), (1, "z", 2), (1, "a", 3)])
+    lines = [(1, None, 1, 1), (1, "z", 2), (1, "a", 3)]
+    rows = frame("key int, label string, line int, n int", lines)
     assert_rows(group_totals(rows, "key", "label", ["n"], label_order="line"), [(1, "z", 1)])
     totalled = with_total_rows(rows, "key", "label", "line", [])
     assert_rows(totalled.where("line = 'total'"), [(1, "a", "total", None)])

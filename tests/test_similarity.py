@@ -9,6 +9,7 @@ from seatledger.operators.similarity import close_matches, close_pairs
 from tests.building import assert_rows, frame
 
 SCHEMA = "id bigint, block int, text string"
+STEMS = ["", "ab", "abab", "aaaaaaaa", "ana vale", "ana moss", "oak \U0001f642 elementary academy"]
 
 
 def edit_distance(a, b):
@@ -23,10 +24,9 @@ def edit_distance(a, b):
 def misspellings(seed, count):
     """Made-up texts from empty to long, corrupted on purpose, with much in common."""
     dice = random.Random(seed)
-    stems = ["", "ab", "abab", "aaaaaaaa", "ana vale", "ana moss", "oak \U0001f642 elementary academy"]
     rows = []
     for number in range(count):
-        text = list(dice.choice(stems))
+        text = list(dice.choice(STEMS))
         for _ in range(dice.randrange(4)):
             at = dice.randint(0, len(text))
             text[at : at + dice.randint(0, 1)] = dice.choice(["", "a", "b", "é"])

@@ -2,10 +2,10 @@
 
 import pytest
 
-from seatledger.catalog import REPORTS, STEPS
 from seatledger.definitions import defined_names, sql_definition
 from seatledger.plans.budget.exports import budget_from_exports, parse_exports
 from seatledger.plans.capacity.report import capacity_of_all_years
+from seatledger.registry import REPORTS, STEPS
 from seatledger.sources.inputs import Inputs
 from seatledger.sources.sheet_exports import export_grids
 from tests.comparing import assert_matches_sql, data_folder
@@ -31,7 +31,8 @@ WITHOUT_SQL = {
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def folder(request, odd_folder, empty_folder):
-    return {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}[request.param]
+    folders = {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
+    return folders[request.param]
 
 
 def test_every_other_query_has_a_definition():

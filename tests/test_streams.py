@@ -62,7 +62,9 @@ def registration(number, student, completed_at, school="Alder Elementary"):
 
 
 def test_capacity_counts_every_row_once(feed, outputs, stop_and_resume):
-    seats = frame(BUDGET, [(1.0, 4, "AE", 10, YEAR), (2.0, 5, "AE", 10, YEAR), (1.0, 2, None, 1, YEAR)])
+    seats = frame(
+        BUDGET, [(1.0, 4, "AE", 10, YEAR), (2.0, 5, "AE", 10, YEAR), (1.0, 2, None, 1, YEAR)]
+    )
     rows = feed(ROSTER)
 
     def start():
@@ -88,7 +90,9 @@ def test_a_late_row_moves_an_alert_earlier(feed, outputs, stop_and_resume):
     def start():
         return roster.alert_full_grades(rows.stream, seats, YEAR, outputs)
 
-    rows.deliver(enrollment(1, "AE", 1, at(5)), enrollment(2, "AE", 1), enrollment(3, "AE", 2, at(1)))
+    rows.deliver(
+        enrollment(1, "AE", 1, at(5)), enrollment(2, "AE", 1), enrollment(3, "AE", 2, at(1))
+    )
     rows.deliver(enrollment(4, "AE", 1, at(9)), enrollment(4, "AE", 1, at(9)))
     stop_and_resume(start, commit=2)
     assert_rows(alerts.read(), [("AE", 1, 2, 3, at(9))])
@@ -109,10 +113,14 @@ def test_an_older_response_never_replaces_a_newer_one(feed, outputs, stop_and_re
     def start():
         return intent.maintain_latest_intent(rows.stream, outputs)
 
-    rows.deliver(response(1, 1, "Yes", at(5)), response(2, 2, "Yes", at(5)), response(3, None, "", None))
+    rows.deliver(
+        response(1, 1, "Yes", at(5)), response(2, 2, "Yes", at(5)), response(3, None, "", None)
+    )
     rows.deliver(response(4, 2, None, at(5)))
     stop_and_resume(start, commit=2)
-    rows.deliver(response(5, 1, "No", at(1)), response(6, 1, "No", None), response(2, 2, "Yes", at(5)))
+    rows.deliver(
+        response(5, 1, "No", at(1)), response(6, 1, "No", None), response(2, 2, "Yes", at(5))
+    )
     await_all(start())
 
     latest = outputs.latest_intent.read().select("student_id", "response_id", "student_returning")
@@ -161,12 +169,16 @@ def test_either_feed_may_come_first(feed, outputs, stop_and_resume):
     def start():
         return registrations.match_to_roster(registered.stream, enrolled.stream, YEAR, outputs)
 
-    registered.deliver(registration(1, 1, done), registration(3, 3, done), registration(4, None, done))
+    registered.deliver(
+        registration(1, 1, done), registration(3, 3, done), registration(4, None, done)
+    )
     enrolled.deliver(enrollment(2, "AE", 0, done + limit), enrollment(None, "AE", 0, done))
     registered.deliver(registration(2, 2, done), registration(5, 2, None), registration(1, 1, done))
     enrolled.deliver(enrollment(1, "AE", 0, at(9)), enrollment(3, "AE", 0, done + limit + tick))
     stop_and_resume(start, commit=2)
-    enrolled.deliver(enrollment(1, "BM", 0, done - limit), enrollment(1, "BM", 0, done - limit - tick))
+    enrolled.deliver(
+        enrollment(1, "BM", 0, done - limit), enrollment(1, "BM", 0, done - limit - tick)
+    )
     await_all(start())
 
     assert_rows(

@@ -13,7 +13,7 @@ from tests.building import assert_rows, frame
 from tests.stopping import Stopped, stop_at_commit
 
 SCHEMA = schema_of(seats=BIGINT, year=STRING)
-ODD_YEARS = [(1, "25-26"), (1, "25-26"), (2, "26-27"), (3, None), (4, ""), (5, "1997"), (6, "a/=é%")]
+ODD_YEARS = [*[(1, "25-26")] * 2, (2, "26-27"), (3, None), (4, ""), (5, "1997"), (6, "a/=é%")]
 
 
 def rows(*records):
@@ -56,7 +56,8 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_view(table
 
 def test_a_failed_or_stopped_write_changes_nothing(spark, table):
     table.replace(rows((1, "a")))
-    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost')) AS seats", "'a' AS year")
+    seats = "IF(id < 8, id, raise_error('lost')) AS seats"
+    failing = spark.range(9).selectExpr(seats, "'a' AS year")
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     with stop_at_commit(0), pytest.raises(Stopped):
