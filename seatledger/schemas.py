@@ -56,6 +56,10 @@ CAPACITY = schema_of(
     program_id=BIGINT,
 )
 
+FULL_GRADES = schema_of(
+    school_name=STRING, grade_level=BIGINT, seats=BIGINT, student_count=BIGINT, filled_at=TIMESTAMP
+)
+
 SHEET_CELLS = schema_of(c0=STRING, c1=STRING, c2=STRING, c3=STRING, c4=STRING)
 
 SHEET_FILES = schema_of(file_id=BIGINT, tab=STRING, exported_at=TIMESTAMP, csv_text=STRING)

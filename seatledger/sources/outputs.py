@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from seatledger.schemas import BUDGET, CAPACITY
+from seatledger.schemas import BUDGET, CAPACITY, FULL_GRADES
 from seatledger.sources.csv_files import CsvExport
 from seatledger.sources.tables import KeyedTable, StoredTable, YearTable
 
@@ -63,10 +63,9 @@ class Outputs:
         """Registrations per program, by day and by trailing week."""
         return KeyedTable(self.spark, f"{self.folder}/registration_pace", ["program_id", "on_date"])
 
-    def full_grade_alerts(self, year: str) -> KeyedTable:
+    def full_grade_alerts(self, year: str) -> StoredTable:
         """The school grades whose roster for `year` has reached their seats."""
-        path = f"{self.folder}/full_grade_alerts_{year}"
-        return KeyedTable(self.spark, path, ["school_name", "grade_level"])
+        return StoredTable(self.spark, f"{self.folder}/full_grade_alerts_{year}", FULL_GRADES)
 
     def registration_status(self, year: str) -> KeyedTable:
         """Whether and when each registration's student was entered on the roster for `year`."""

@@ -80,7 +80,7 @@ def match_to_roster(
             earlier = _of_students(statuses.changes.read(), entered)
             affected = affected.union(earlier.select(*REGISTRATION))
         with cached(affected.distinct()) as pending:
-            statuses.upsert(roster_status(pending, _of_students(entries.read(), pending)))
+            statuses.upsert(roster_status(pending, _of_students(entries.read(), rows)))
 
     entry_feed = known(of_year(roster, year), "student_number", "recorded_at").select(
         F.col("student_number").alias("student_id"), "recorded_at"

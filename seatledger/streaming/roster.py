@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from seatledger.functions.times import minute_number
 from seatledger.operators.lookups import lookup
 from seatledger.operators.ordering import running_sum
+from seatledger.operators.reshape import stack
 from seatledger.operators.selection import known
 from seatledger.plans.capacity import checks, report
 from seatledger.plans.capacity.report import CELL, of_year
-from seatledger.schemas import ROSTER, no_rows
+from seatledger.schemas import FULL_GRADES, ROSTER, no_rows
+from seatledger.scratch import cached
 from seatledger.sources.outputs import Outputs
 from seatledger.sources.tables import Batch
 from seatledger.streaming.feeds import append_once, start_stream
@@ -47,28 +49,57 @@ def alert_full_grades(
 ) -> list[StreamingQuery]:
     """Keep one alert for each school grade whose roster has reached its seats.
 
-    A late row can move the moment a grade filled, so the number of rows per recording time is
-    stored, and each batch works out that moment again for the grades it touches.
+    The number of rows per recording time is stored, because a late row can move the moment a grade
+    filled. That history is consulted only for grades that fill now, or get a row from before then.
     """
     seats = report.seats_per_cell(budget, year).where(F.col("seats") > 0)
-    arrivals = outputs.state(f"roster_arrivals_{year}")
+    arrivals = outputs.state(f"alert_arrivals_{year}")
+    progress = outputs.state(f"alert_progress_{year}")
 
     def store(rows: DataFrame, batch: Batch) -> None:
         append_once(arrivals, rows.groupBy(*CELL, "recorded_at").count(), batch)
-        touched = seats.join(rows.select(*CELL).distinct(), list(CELL))
-        history = lookup(arrivals.read(), touched, CELL, "inner")
-        outputs.full_grade_alerts(year).upsert(full_grades(history))
+        before = progress.read() if progress.exists() else no_rows(outputs.spark, FULL_GRADES)
+        with cached(_advance(before, rows, seats)) as cells:
+            progress.replace(_with_fill_times(cells, arrivals.read()), batch)
+        outputs.full_grade_alerts(year).replace(known(progress.read(), "filled_at"))
 
     timed = known(of_year(roster, year).select(*CELL, "recorded_at"), *CELL, "recorded_at")
     return [start_stream(timed, f"full_grade_alerts_{year}", outputs, store, interval)]
 
 
-def full_grades(arrivals: DataFrame) -> DataFrame:
-    """The cells whose `count` of rows per `recorded_at` adds up to their `seats`, and when."""
+def _advance(before: DataFrame, rows: DataFrame, seats: DataFrame) -> DataFrame:
+    """Count the new rows, and forget each `filled_at` that they or a changed budget invalidate."""
+    cells = (
+        stack(before, rows.withColumn("student_count", F.lit(1)))
+        .groupBy(*CELL)
+        .agg(
+            F.sum("student_count").alias("student_count"),
+            F.min("recorded_at").alias("earliest_new"),
+            F.max("seats").alias("seats_before"),
+            F.max("filled_at").alias("filled_at"),
+        )
+    )
+    filled_at = F.col("filled_at")
+    is_stale = (F.col("earliest_new") < filled_at) | ~F.equal_null("seats", "seats_before")
+    return (
+        cells.join(seats, list(CELL), "left")
+        .withColumn("filled_at", F.when(is_stale, None).otherwise(filled_at))
+        .select(FULL_GRADES.names)
+    )
+
+
+def _with_fill_times(cells: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Work out `filled_at` for the full cells that lack it."""
     time = F.col("recorded_at")
-    counted = running_sum(arrivals, CELL, [time], minute_number(time), so_far=F.col("count"))
-    cells = counted.groupBy(*CELL, "seats").agg(
-        F.max("so_far").alias("student_count"),
-        F.min(F.when(F.col("so_far") >= F.col("seats"), time)).alias("filled_at"),
+    is_due = F.col("filled_at").isNull() & (F.col("student_count") >= F.col("seats"))
+    due = cells.where(is_due)
+    if due.isEmpty():
+        return cells
+    history = lookup(arrivals, due, CELL, "inner")
+    timed = (
+        running_sum(history, CELL, [time], minute_number(time), so_far=F.col("count"))
+        .where(F.col("so_far") >= F.col("seats"))
+        .groupBy(*CELL, "seats", "student_count")
+        .agg(F.min(time).alias("filled_at"))
     )
-    return known(cells, "filled_at")
+    return cells.where(~is_due).unionByName(timed)

@@ -1,8 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from seatledger.session import build_session
 from seatledger.sources.outputs import Outputs
 from tests import building, odd_tables
+from tests.comparing import data_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -54,3 +57,32 @@ def odd_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), seed=1, size=0)
+
+
+@pytest.fixture(scope="session")
+def folders(odd_folder, empty_folder):
+    return {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
+
+
+@pytest.fixture(scope="module")
+def workers():
+    with ThreadPoolExecutor(6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, workers):
+    """Gives `work(**parameters)` for this case, having started it for all cases of the test.
+
+    A tiny query keeps one core busy planning, so independent cases finish much sooner together.
+    """
+    pool, started = workers
+
+    def result(work):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(work, **case.callspec.params)
+        return started[request.node].result()
+
+    return result

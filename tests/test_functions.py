@@ -24,8 +24,8 @@ def test_clean_cell_strips_all_unicode_white_space_and_nothing_else():
 
 def test_only_plain_decimals_are_numbers():
     numbers = {"24.9": 24.9, " +26\xa0": 26, "2.4e1": 24, ".5": 0.5, "5.": 5, "9.9e14": 9.9e14}
-    junk = ["1,200", "6d", "6f", "nan", "inf", "1e15", "-1e999", "1_0", "\u0663", "1 2", ".", "", None]
-    check(cells.to_number, "cell string", numbers | dict.fromkeys(junk))
+    junk = ["1,200", "6d", "6f", "nan", "inf", "1e15", "-1e999", "1_0", "\u0663", "1 2", ".", ""]
+    check(cells.to_number, "cell string", numbers | dict.fromkeys([*junk, None]))
 
 
 def test_header_needs_both_headings():

@@ -12,7 +12,7 @@ from seatledger.registry import REPORTS
 from seatledger.scratch import materialize
 from tests.comparing import data_folder
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def plan(rows, mode="formatted"):
@@ -21,15 +21,17 @@ def plan(rows, mode="formatted"):
     return text.getvalue()
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def report_plan(spark):
-    return lambda name: plan(REPORTS[name](spark, data_folder("sf0.001")))
+    """The plan of a report in a session in which every table is too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "-1")
+    return lambda name: plan(REPORTS[name](session, data_folder("sf0.001")))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_needs_python_workers_a_cross_join_or_a_broadcast(report_plan, settings, name):
-    settings(NO_BROADCAST)
-    assert not re.search("Python|Pandas|Cartesian|Broadcast", report_plan(name))
+def test_no_report_needs_python_a_cross_join_or_a_broadcast(report_plan, side_by_side, name):
+    assert not re.search("Python|Pandas|Cartesian|Broadcast", side_by_side(report_plan))
 
 
 def test_capacity_reads_three_roster_columns_of_one_year(report_plan):
@@ -61,7 +63,7 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark, settings, how):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    settings(NO_BROADCAST | tiny_partitions)
+    settings({BROADCAST_LIMIT: "-1"} | tiny_partitions)
     rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id)")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], how)
     joined.collect()

@@ -8,9 +8,10 @@ from seatledger.plans.capacity.report import capacity_of_all_years
 from seatledger.registry import REPORTS, STEPS
 from seatledger.sources.inputs import Inputs
 from seatledger.sources.sheet_exports import export_grids
-from tests.comparing import assert_matches_sql, data_folder
+from tests.comparing import assert_matches_sql
 
 QUERIES = REPORTS | STEPS
+TABLES = ["sample", "odd", "empty"]
 
 # These are iterative, estimated or learned. Their own test modules hold them to a brute-force
 # result or to an error bound.
@@ -29,9 +30,8 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def folder(request, odd_folder, empty_folder):
-    folders = {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
+@pytest.fixture(params=TABLES)
+def folder(request, folders):
     return folders[request.param]
 
 
@@ -40,13 +40,20 @@ def test_every_other_query_has_a_definition():
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
-def test_query_matches_its_definition(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), sql_definition(name), folder)
+@pytest.mark.parametrize("tables", TABLES)
+def test_query_matches_its_definition(spark, folders, side_by_side, name, tables):
+    def compare(name, tables):
+        folder = folders[tables]
+        assert_matches_sql(QUERIES[name](spark, folder), sql_definition(name), folder)
+
+    side_by_side(compare)
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_query_without_sql_takes_odd_and_empty_tables(spark, name, odd_folder, empty_folder):
-    odd, empty = QUERIES[name](spark, odd_folder), QUERIES[name](spark, empty_folder)
+def test_query_without_sql_takes_odd_and_empty_tables(spark, folders, side_by_side, name):
+    odd, empty = side_by_side(
+        lambda name: [QUERIES[name](spark, folders[tables]) for tables in ("odd", "empty")]
+    )
     assert odd.dtypes == empty.dtypes
     assert odd.collect() and not empty.collect()
 

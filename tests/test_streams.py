@@ -83,7 +83,8 @@ def test_capacity_counts_every_row_once(feed, outputs, stop_and_resume):
     assert outputs.quarantine("capacity_stream").read().count() == 1
 
 
-def test_a_late_row_moves_an_alert_earlier(feed, outputs, stop_and_resume):
+@pytest.mark.parametrize("commit", [3, 4])
+def test_a_late_row_moves_an_alert_earlier(feed, outputs, stop_and_resume, commit):
     seats = frame(BUDGET, [(1.0, 1, "AE", 10, YEAR)] * 2 + [(2.0, 0, "AE", 10, YEAR)])
     rows, alerts = feed(ROSTER), outputs.full_grade_alerts(YEAR)
 
@@ -94,14 +95,21 @@ def test_a_late_row_moves_an_alert_earlier(feed, outputs, stop_and_resume):
         enrollment(1, "AE", 1, at(5)), enrollment(2, "AE", 1), enrollment(3, "AE", 2, at(1))
     )
     rows.deliver(enrollment(4, "AE", 1, at(9)), enrollment(4, "AE", 1, at(9)))
-    stop_and_resume(start, commit=2)
+    stop_and_resume(start, commit)
     assert_rows(alerts.read(), [("AE", 1, 2, 3, at(9))])
-    rows.deliver(enrollment(5, "AE", 1, at(20)))
-    await_all(start())
-    assert_rows(alerts.read(), [("AE", 1, 2, 4, at(9))])
     rows.deliver(enrollment(6, "AE", 1, at(2)))
     await_all(start())
-    assert_rows(alerts.read(), [("AE", 1, 2, 5, at(5))])
+    assert_rows(alerts.read(), [("AE", 1, 2, 4, at(5))])
+
+
+def test_alerts_follow_the_budget_that_a_restart_brings(feed, outputs):
+    rows = feed(ROSTER)
+    for day, seats, filled_on in [(1, 1, 1), (2, 1, 1), (3, 9, None), (4, 3, 3)]:
+        rows.deliver(enrollment(day, "AE", 1, at(day)))
+        targets = frame(BUDGET, [(1.0, seats, "AE", 10, YEAR)])
+        await_all(roster.alert_full_grades(rows.stream, targets, YEAR, outputs))
+        expected = [("AE", 1, seats, day, at(filled_on))] if filled_on else []
+        assert_rows(outputs.full_grade_alerts(YEAR).read(), expected)
 
 
 def test_an_older_response_never_replaces_a_newer_one(feed, outputs, stop_and_resume):
