@@ -19,7 +19,8 @@ LANGUAGES = ("english", "spanish")
 VOCABULARY_SIZE = 2**15
 TERMS_SHOWN = 8
 
-# Online LDA learns from a mini-batch per step. The steps together cover all remarks at least once.
+# Online LDA learns from a random mini-batch per step. The steps together draw at least as many
+# remarks as there are, and afterwards every remark is scored.
 STEPS = 20
 MIN_REMARKS_PER_STEP = 1000
 

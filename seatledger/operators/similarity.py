@@ -7,12 +7,11 @@ The texts in such a crowded bucket drop the shared segment and are cut again, si
 a close pair is still within k edits. This repeats until no bucket is crowded, so no pair is lost.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.operators.lookups import lookup
+from seatledger.operators.reshape import stack
 from seatledger.operators.selection import known
 from seatledger.scratch import materialize
 
@@ -50,19 +49,28 @@ def _close_texts(
     left: DataFrame, right: DataFrame, max_edits: int, least_surplus: int, crowd: int
 ) -> DataFrame:
     """The close pairs among the distinct texts, so that copies of a text cost nothing here."""
-    probes = _enter(left, True, list(range(least_surplus, max_edits + 1)))
-    texts = probes.unionByName(_enter(right, False, [0]))
-    pairs = []
+    left, right = _distinct_texts(left), _distinct_texts(right)
+    equal = left.join(right, ["block", "text"]).select("block", "text", "text", F.lit(0))
+    pairs = [equal.toDF("block", "left_text", "right_text", "distance")]
+
+    surpluses = list(range(least_surplus, max_edits + 1))
+    texts = stack(_enter(left, True, surpluses), _enter(right, False, [0]))
     while True:
-        texts = materialize(_cut(texts, max_edits))
-        crowded = materialize(_crowded_buckets(texts, max_edits, crowd))
+        cut = _cut(texts, max_edits)
+        shared = _shared_buckets(cut, max_edits, crowd)
+        met = materialize(lookup(cut, shared, ["bucket"], "inner"))
+        pairs.append(_compare(met.where("NOT is_crowded"), max_edits))
+        crowded = met.where("is_crowded")
         if crowded.isEmpty():
-            return reduce(DataFrame.union, pairs, _compare(texts, max_edits)).distinct()
-        pairs.append(_compare(lookup(texts, crowded, ["bucket"], "left_anti"), max_edits))
-        texts = lookup(texts, crowded, ["bucket"], "left_semi").distinct()
+            return stack(*pairs).distinct()
+        texts = crowded.drop("is_crowded").distinct()
         crowd *= 2
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    return known(rows.select("block", "text"), "block", "text").distinct()
+
+
 def _with_ids(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     for side, rows in (("left", left), ("right", right)):
         owners = rows.select("id", "block", "text").distinct()
@@ -74,9 +82,8 @@ def _with_ids(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _enter(texts: DataFrame, is_left: bool, surpluses: list[int]) -> DataFrame:
     """One row per text and `surplus`, the number of characters it may have over a right text."""
-    entered = known(texts.select("block", "text"), "block", "text").distinct()
     return (
-        entered.withColumn("surplus", F.explode(F.lit(surpluses)))
+        texts.withColumn("surplus", F.explode(F.lit(surpluses)))
         .where(F.length("text") >= F.col("surplus"))
         .select(
             F.lit(is_left).alias("is_left"),
@@ -125,25 +132,30 @@ def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _crowded_buckets(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    # Texts that agree in all but `max_edits` characters are results, not a crowd to thin out.
+def _shared_buckets(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """The buckets in which different texts meet, and whether each `is_crowded`."""
     smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
+    fingerprint = F.xxhash64("text")
+    # Texts that agree in all but `max_edits` characters are results, not a crowd to thin out.
+    can_be_cut = F.max(_right_length()) > max_edits
     return (
-        texts.where(_right_length() > max_edits)
-        .groupBy("bucket")
-        .agg(smaller_side.alias("size"))
-        .where(F.col("size") > crowd)
-        .select("bucket")
+        texts.groupBy("bucket")
+        .agg(
+            ((smaller_side > 0) & (F.min(fingerprint) != F.max(fingerprint))).alias("is_shared"),
+            ((smaller_side > crowd) & can_be_cut).alias("is_crowded"),
+        )
+        .where("is_shared")
+        .drop("is_shared")
     )
 
 
 def _compare(texts: DataFrame, max_edits: int) -> DataFrame:
     left = texts.where("is_left").select("bucket", "block", F.col("text").alias("left_text"))
     right = texts.where("NOT is_left").select("bucket", "block", F.col("text").alias("right_text"))
-    edits = F.levenshtein("left_text", "right_text", max_edits).cast("bigint")
-    distance = F.when(F.col("left_text") == F.col("right_text"), 0).otherwise(edits)
+    distance = F.levenshtein("left_text", "right_text", max_edits).cast("bigint")
     return (
         left.join(right, ["bucket", "block"])
+        .where(F.col("left_text") != F.col("right_text"))
         .select("block", "left_text", "right_text", distance.alias("distance"))
         .where(F.col("distance") >= 0)
     )

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.operators.lookups import lookup
 from seatledger.operators.reshape import stack
+from seatledger.operators.selection import known
 from seatledger.plans.budget import exports
 from seatledger.schemas import STRING
 from seatledger.scratch import cached
@@ -31,11 +32,13 @@ def maintain_budget(
     def store(delivered: DataFrame, batch: Batch) -> None:
         with cached(exports.parse_exports(delivered, school_dim)) as parsed:
             append_once(quarantine, exports.unusable_exports(parsed), batch)
-            known = stack(parsed, in_force.read()) if in_force.exists() else parsed
-            with cached(exports.newest_exports(known.drop("rows"))) as newest:
-                winners = parsed.join(newest, "file_id", "left_semi").dropDuplicates(["file_id"])
-                replace_programs(outputs.budget, year, exports.budget_rows(winners, year))
-                in_force.replace(newest)
+            rivals = stack(parsed, in_force.read()) if in_force.exists() else parsed
+            with cached(exports.newest_exports(rivals)) as newest:
+                # Exports that are already in force are noted without their rows.
+                newcomers = known(newest, "rows")
+                if not newcomers.isEmpty():
+                    replace_programs(outputs.budget, year, exports.budget_rows(newcomers, year))
+                    in_force.replace(newest.drop("rows"))
 
     return [start_stream(files, f"budget_{year}", outputs, store, interval)]
 

@@ -77,6 +77,7 @@ def match_to_roster(
         append_once(entries, entered.distinct(), batch)
         affected = known(rows, "registration_id").select(*REGISTRATION)
         if statuses.exists():
+            # Only a registration's status ever changes, so any stored version of it will do.
             earlier = _of_students(statuses.changes.read(), entered)
             affected = affected.union(earlier.select(*REGISTRATION))
         with cached(affected.distinct()) as pending:
