@@ -13,6 +13,7 @@ from seatledger import registry
 from seatledger.errors import InputError
 from seatledger.jobs import commands as job_commands
 from seatledger.run_log import log
+from seatledger.school_calendar import school_year
 from seatledger.session import build_session
 from seatledger.sources.csv_files import write_csv
 from seatledger.sources.inputs import Inputs
@@ -32,6 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for `seatledger GROUP NAME [options]`."""
     parser = argparse.ArgumentParser(prog="seatledger")
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     groups = parser.add_subparsers(required=True, metavar="GROUP")
     for group, (purpose, functions) in GROUPS.items():
         names = groups.add_parser(group, help=purpose).add_subparsers(required=True, metavar="NAME")
@@ -47,10 +51,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(options.master)
-    parameters = inspect.signature(options.function).parameters
+    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
+    parameters = inspect.signature(options.function).parameters.values()
     try:
-        result = options.function(*[_argument(name, options, spark) for name in parameters])
+        result = options.function(*[_argument(each, options, spark) for each in parameters])
     except InputError as error:
         print(f"seatledger: {error}", file=sys.stderr)
         return 1
@@ -81,15 +85,20 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 def _plain_option(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is bool:
         return {"action": "store_true"}
-    convert = date.fromisoformat if parameter.annotation is date else parameter.annotation
+    if parameter.name.endswith("year"):
+        convert = school_year
+    else:
+        convert = date.fromisoformat if parameter.annotation is date else parameter.annotation
     if parameter.default is parameter.empty:
         return {"type": convert, "required": True}
-    shown = None if parameter.default == "" else "default: %(default)s"
-    return {"type": convert, "default": parameter.default, "help": shown}
+    shown = None if parameter.default == "" else f"default: {parameter.default}"
+    return {"type": convert, "default": argparse.SUPPRESS, "help": shown}
 
 
-def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> object:
-    match name:
+def _argument(
+    parameter: inspect.Parameter, options: argparse.Namespace, spark: SparkSession
+) -> object:
+    match parameter.name:
         case "spark":
             return spark
         case "data_dir":
@@ -101,7 +110,7 @@ def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> ob
         case "feeds":
             return Feeds(spark, options.feeds, options.interval, options.files_per_batch)
         case _:
-            return getattr(options, name)
+            return getattr(options, parameter.name, parameter.default)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

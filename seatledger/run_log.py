@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seatledger.errors import InputError
-from seatledger.scratch import cached
 
 log = logging.getLogger("seatledger")
 
@@ -27,17 +26,18 @@ def log_rows(rows: DataFrame, title: str) -> None:
 
 
 def report_problems(
-    problems: DataFrame, what: str, strict: bool = False, show: Sequence[str] = ("*",)
+    problems: DataFrame, what: str, strict: bool = False, show: Sequence[str] = ()
 ) -> int:
     """Warn of the rows in `problems` and return their number; when `strict`, raise instead.
 
     `show` limits the columns in the message, to keep students' details out of logs.
     """
-    with cached(problems.select(F.struct(*show).alias("problem"))) as listed:
-        count = listed.count()
-        if count == 0:
-            return 0
-        leading = [row.problem for row in listed.take(EXCERPT_ROWS + 1)]
+    columns = list(show or problems.columns)
+    kinds = problems.groupBy(columns).agg(F.count("*").alias("rows"))
+    leading = kinds.orderBy(F.desc("rows"), *columns).take(EXCERPT_ROWS + 1)
+    if not leading:
+        return 0
+    count = problems.count() if len(leading) > EXCERPT_ROWS else sum(row.rows for row in leading)
     message = f"{count} {what}:{_excerpt(leading)}"
     if strict:
         raise InputError(message)
@@ -50,7 +50,7 @@ def _describe(row: Row) -> str:
 
 
 def _excerpt(rows: list[Row]) -> str:
-    lines = list(dict.fromkeys(_describe(row) for row in rows[:EXCERPT_ROWS]))
+    lines = [_describe(row) for row in rows[:EXCERPT_ROWS]]
     if len(rows) > EXCERPT_ROWS:
         lines.append("and more")
     return "".join(f"\n  {line}" for line in lines)

@@ -11,12 +11,17 @@ CENSUS_DAY = date(2026, 10, 7)
 LAST_RECORDED_DAY = date(2026, 12, 18)
 
 
+def school_year(label: str) -> str:
+    """`label` itself, once it is known to name two consecutive years like '26-27'."""
+    match = re.fullmatch(r"([0-9]{2})-([0-9]{2})", label)
+    if match is None or (int(match[1]) + 1) % 100 != int(match[2]):
+        raise InputError(f"{label!r} is not a school year label such as '26-27'")
+    return label
+
+
 def shift_year(year: str, by: int) -> str:
     """The label `by` school years after `year`: shifting '26-27' by -1 gives '25-26'."""
-    match = re.fullmatch(r"([0-9]{2})-([0-9]{2})", year)
-    if match is None or (int(match[1]) + 1) % 100 != int(match[2]):
-        raise InputError(f"{year!r} is not a school year label such as '26-27'")
-    start = int(match[1]) + by
+    start = int(school_year(year)[:2]) + by
     return f"{start % 100:02d}-{(start + 1) % 100:02d}"
 
 

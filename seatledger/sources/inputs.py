@@ -2,16 +2,22 @@
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.errors import InputError
+
 CATALOG_PREFIX = "catalog:"
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet file or folder, or the table or view named by 'catalog:NAME'."""
-    if location.startswith(CATALOG_PREFIX):
-        return spark.table(location.removeprefix(CATALOG_PREFIX))
-    return spark.read.parquet(location)
+    try:
+        if location.startswith(CATALOG_PREFIX):
+            return spark.table(location.removeprefix(CATALOG_PREFIX))
+        return spark.read.parquet(location)
+    except AnalysisException as error:
+        raise InputError(f"cannot read {location} ({error.getCondition()})") from error
 
 
 def _input(name: str) -> cached_property:

@@ -42,7 +42,8 @@ class Dice(random.Random):
 
     def day(self):
         offsets = [-400, -1, 0, 0, 0, 1, 20, 50, 51, 52, 90, 123, 124, 300]
-        return self.pick([date(2026, 8, 17) + timedelta(days) for days in offsets])
+        days = [date(2026, 8, 17) + timedelta(offset) for offset in offsets]
+        return self.pick([*days, date(1, 1, 2), date(9999, 12, 31)])
 
     def time(self):
         offsets = [-400, -181, -180, -162, -6, -1, 0, 0, 1, 180, 181]

@@ -44,6 +44,14 @@ def test_a_report_is_shown_or_saved(spark, run, data, tmp_path, capsys):
 def test_a_refused_input_gives_a_message_and_a_status(run, capsys):
     assert run("job publish_capacity --data DATA --outputs OUT --year 26-27") == 1
     assert "no stored table" in capsys.readouterr().err
+    assert run("report capacity_report --data TMP") == 1
+    assert "roster.parquet (PATH_NOT_FOUND)" in capsys.readouterr().err
+
+
+def test_a_mistyped_year_cannot_empty_the_live_table(run, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("job publish_capacity --data DATA --outputs OUT --year 2026")
+    assert "invalid school_year" in capsys.readouterr().err
 
 
 def test_the_jobs_of_a_school_year(run, outputs):
