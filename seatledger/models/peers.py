@@ -43,7 +43,10 @@ def school_profiles(roster: DataFrame, school_dim: DataFrame, year: str) -> Data
 
 
 def peer_groups(roster: DataFrame, school_dim: DataFrame, year: str, groups: int) -> DataFrame:
-    """The profiles with a `peer_group`, by k-means on standardized size, grades and turnover."""
+    """The profiles with a `peer_group`, by k-means on standardized size, grades and turnover.
+
+    Groups are numbered from the youngest students to the oldest.
+    """
     point = array_to_vector(F.array(F.log("students"), "mean_grade", "new_share"))
     profiles = materialize(school_profiles(roster, school_dim, year))
     if profiles.drop("school_name").distinct().count() < 2:
@@ -57,5 +60,7 @@ def peer_groups(roster: DataFrame, school_dim: DataFrame, year: str, groups: int
 
     with ThreadPoolExecutor(STARTS) as pool:
         best = min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
-    group = F.col("prediction").cast("bigint").alias("peer_group")
-    return best.transform(points).select(*profiles.columns, group)
+    centres = [(grade, size, turnover) for size, grade, turnover in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    group = numbers[F.col("prediction")].cast("bigint")
+    return best.transform(points).select(*profiles.columns, group.alias("peer_group"))

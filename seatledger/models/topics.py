@@ -3,7 +3,7 @@
 from itertools import chain
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +32,8 @@ def remark_topics(intent: DataFrame, topics: int, seed: int) -> DataFrame:
     its strongest theme. `lift` is the theme's share of leavers over that of all remarks. Remarks
     without any known word form a row with a null topic, so `remarks` adds up to all of them.
     """
-    leaving = F.col("student_returning").eqNullSafe(NO).alias("is_leaving")
-    remarks = intent.where(~is_blank(F.col("remarks"))).select("response_id", "remarks", leaving)
-    stop_words = list(chain.from_iterable(map(StopWordsRemover.loadDefaultStopWords, LANGUAGES)))
-    remover = StopWordsRemover(
-        inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True
-    )
-    # Inference costs far more per byte than reading, so the remarks are spread over all cores.
-    tasks = intent.sparkSession.sparkContext.defaultParallelism
-    remarks = remarks.distinct().repartition(tasks)
-    worded = remover.transform(remarks.withColumn("words", words(F.col("remarks"))))
-    documents = materialize(worded.select("is_leaving", "terms"))
-
     themes = materialize(
-        _with_topic(documents, topics, seed)
+        _with_topic(materialize(_documents(intent)), topics, seed)
         .groupBy("topic", "top_terms")
         .agg(F.count("*").alias("remarks"), F.count_if("is_leaving").alias("leaving"))
     )
@@ -57,24 +45,48 @@ def remark_topics(intent: DataFrame, topics: int, seed: int) -> DataFrame:
     )
 
 
+def _documents(intent: DataFrame) -> DataFrame:
+    """Each response with a remark: whether it `is_leaving`, and its distinct content `terms`.
+
+    A word counts once per remark, so that one long, repetitive remark cannot make a theme.
+    """
+    stop_words = list(chain.from_iterable(map(StopWordsRemover.loadDefaultStopWords, LANGUAGES)))
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True
+    )
+    # Inference costs far more per byte than reading, so the remarks are spread over all cores.
+    tasks = intent.sparkSession.sparkContext.defaultParallelism
+    remarks = (
+        intent.where(~is_blank(F.col("remarks")))
+        .select("response_id", "remarks", "student_returning")
+        .distinct()
+        .repartition(tasks, F.xxhash64("response_id"))
+        .sortWithinPartitions("response_id")
+        .withColumn("words", F.array_distinct(words(F.col("remarks"))))
+    )
+    is_leaving = F.col("student_returning").eqNullSafe(NO)
+    return remover.transform(remarks).select(is_leaving.alias("is_leaving"), "terms")
+
+
+def _vocabulary(documents: DataFrame) -> list[str]:
+    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+
+
 def _with_topic(documents: DataFrame, topics: int, seed: int) -> DataFrame:
     """Add each document's strongest `topic` and that topic's `top_terms`."""
-    with_words = documents.where(F.size("terms") > 0).count()
-    if with_words == 0:
+    vocabulary = _vocabulary(documents)
+    if not vocabulary:
         return documents.withColumns(
             {"topic": F.lit(None).cast("bigint"), "top_terms": F.lit(None).cast("string")}
         )
-    # Words count once per remark, so that one long, repetitive remark cannot make a theme.
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    ).fit(documents)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     vectors = counter.transform(documents)
-    share_per_step = min(1.0, max(1 / STEPS, MIN_REMARKS_PER_STEP / with_words))
+    share_per_step = min(1.0, max(1 / STEPS, MIN_REMARKS_PER_STEP / documents.count()))
     model = LDA(
         k=topics, seed=seed, maxIter=STEPS, subsamplingRate=share_per_step, learningOffset=1.0
     ).fit(vectors)
 
-    vocabulary = counter.vocabulary
     names = [
         " ".join(vocabulary[index] for index in row.termIndices)
         for row in sorted(model.describeTopics(TERMS_SHOWN).collect())

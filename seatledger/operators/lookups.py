@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.operators.selection import known
+
 
 def lookup(
     rows: DataFrame,
@@ -23,9 +25,7 @@ def lookup(
     their own. Adaptive execution splits a hot key only in such a join, and would leave it whole
     if `table` reused the partitioning of the aggregation that made it unique.
     """
-    required = [key for key in keys if key not in null_matches]
-    if required:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in required))
+    table = known(table, *[key for key in keys if key not in null_matches])
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -5,10 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatledger.schemas import quoted
+
 
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all of `columns`. Unlike `dropna`, this reaches the file scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    condition = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)
+    return rows.where(condition) if columns else rows
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

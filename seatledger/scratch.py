@@ -1,7 +1,6 @@
 """Intermediate results that outlive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts until Spark exits."""
+    return f"{Folder(spark, shared_folder(spark)).temporary_subfolder()}/{purpose}"
 
 
 @contextmanager
@@ -46,10 +45,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a new table in the shared folder, which cuts its lineage.
 
     Spark knows a written table's true size. A checkpoint would inherit the estimate of its plan,
-    and estimates of joins multiply without bound in a loop. The table lasts until Spark exits.
+    and estimates of joins multiply without bound in a loop.
     """
-    spark = frame.sparkSession
-    path = new_scratch_path(spark, "step")
-    frame.write.parquet(path, mode="errorifexists")
-    Folder(spark, path).discard_on_exit()
-    return spark.read.schema(frame.schema).parquet(path)
+    path = new_scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library works with any other session too."""
+"""The Spark session that the command line uses. The library accepts other sessions too."""
 
 from collections.abc import Mapping
 

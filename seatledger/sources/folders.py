@@ -23,9 +23,12 @@ class Folder:
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
-    def discard_on_exit(self) -> None:
-        """Have the folder removed when Spark exits. Only for scratch that this run has made."""
-        self._files.deleteOnExit(self._path)
+    def temporary_subfolder(self) -> str:
+        """Make a new subfolder with a random name, which is removed again when Spark exits."""
+        made = self._path_class(self._path, f"seatledger-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()
 
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order; none without the folder."""

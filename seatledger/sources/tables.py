@@ -97,11 +97,14 @@ class StoredTable:
         """The folders that hold the current rows, for readers that do not use this class."""
         return [f"{self.path}/data/{folder}" for folder in self._existing().folders]
 
-    def unused_folders(self) -> list[str]:
-        """The folders of superseded or unfinished writes, for the storage's retention policy."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
-        names = Folder(self.spark, f"{self.path}/data").names("*")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+    def unused_paths(self) -> list[str]:
+        """What superseded or unfinished writes left behind, for the storage's retention policy."""
+        used = {folder.partition("/")[0] for folder in self._existing().folders}
+        folders = Folder(self.spark, f"{self.path}/data").names("*")
+        return [
+            *(f"{self.path}/data/{name}" for name in folders if name not in used),
+            *(f"{self.path}/versions/{name}" for name in self._versions.names("*.json")[:-1]),
+        ]
 
     def _current(self) -> Version:
         name = self._versions.last_name("*.json")

@@ -82,8 +82,8 @@ def test_a_view_follows_each_refresh_and_older_folders_are_listed(spark, run, ou
     for year in ("25-26", "26-27"):
         run(f"job publish_capacity --data DATA --outputs OUT --year {year} --view default.live")
         assert_rows(spark.table("live"), outputs.capacity.read().collect())
-    run("job list_unused_folders --outputs OUT --table capacity")
-    (superseded,) = capsys.readouterr().out.splitlines()
+    run("job list_unused_paths --outputs OUT --table capacity")
+    superseded, _ = capsys.readouterr().out.splitlines()
     assert_rows(spark.read.parquet(superseded).select("year").distinct(), [("25-26",)])
 
 

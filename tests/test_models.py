@@ -127,7 +127,7 @@ def test_peer_groups_are_tight(spark, sample):
     points = rows.assign(students=np.log(rows.students))[["students", "mean_grade", "new_share"]]
     points = (points - points.mean()) / points.std()
     within = points - points.groupby(rows.peer_group).transform("mean")
-    assert set(rows.peer_group) == set(range(5))
+    assert list(rows.groupby("peer_group").mean_grade.mean().sort_values().index) == list(range(5))
     assert (within**2).to_numpy().sum() < 0.4 * (points**2).to_numpy().sum()
 
 
@@ -176,3 +176,8 @@ def test_planted_themes_are_found_with_their_share_of_leavers():
     assert leavers.lift == pytest.approx(202 / 102)
     assert set(leavers.top_terms.split()[:4]) == set(themes["No"])
     assert set(stayers.top_terms.split()[:4]) == set(themes["Yes"])
+
+
+def test_themes_do_not_depend_on_row_order(sample):
+    first = topics.remark_topics(sample.intent, 8, 0)
+    assert_rows(topics.remark_topics(sample.intent.repartition(3), 8, 0), first.collect())

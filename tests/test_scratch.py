@@ -14,10 +14,13 @@ def session(master, setting=None):
     return spark
 
 
-def test_scratch_paths_lie_in_the_folder_that_the_cluster_names():
-    spark = session("yarn", "hdfs:///shared/")
+def test_the_shared_folder_is_the_one_that_the_cluster_names():
+    assert shared_folder(session("yarn", "hdfs:///shared")) == "hdfs:///shared"
+
+
+def test_scratch_paths_are_unused_and_lie_in_the_shared_folder(spark):
     first, second = new_scratch_path(spark, "trial"), new_scratch_path(spark, "trial")
-    assert first.startswith("hdfs:///shared/trial-") and first != second
+    assert second.startswith(shared_folder(spark)) and first != second
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -63,7 +64,7 @@ def test_a_failed_or_stopped_write_changes_nothing(spark, table):
     with stop_at_commit(0), pytest.raises(Stopped):
         table.replace(rows((2, "b")))
     assert_rows(table.read(), [(1, "a")])
-    assert table.unused_folders() and not set(table.unused_folders()) & set(table.current_folders())
+    assert table.unused_paths() and not set(table.unused_paths()) & set(table.current_folders())
 
 
 def test_a_batch_is_taken_once_even_after_compaction(table, monkeypatch):
@@ -114,6 +115,16 @@ def test_replacing_a_year_leaves_the_files_of_other_years(years):
     assert set(years.read().inputFiles()) == others
 
 
+def test_a_table_works_on_without_its_unused_paths(spark, years, tmp_path):
+    for seats in (7, 8):
+        years.replace_year("26-27", rows((seats,)))
+    unused = shutil.ignore_patterns(*[Path(path).name for path in years.unused_paths()])
+    copy = YearTable(spark, shutil.copytree(years.path, tmp_path / "copy", ignore=unused))
+    assert years.unused_paths() and not copy.unused_paths()
+    copy.replace_year("26-27", rows((2,)))
+    assert_rows(copy.read(), ODD_YEARS)
+
+
 def test_deleting_a_year_is_repeatable_and_spares_untagged_rows(years):
     for year in ("25-26", "25-26", "absent"):
         years.delete_year(year)
