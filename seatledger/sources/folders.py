@@ -12,6 +12,7 @@ class Folder:
     """A folder on any Hadoop-compatible file system, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,7 +20,7 @@ class Folder:
     def create(self) -> str:
         """Create the folder, which must not hold anything yet, and return its full URI."""
         if self.last_name("*") is not None:
-            raise InputError(f"{self._path} is not empty")
+            raise InputError(f"{self.path} is not empty")
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 

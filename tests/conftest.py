@@ -1,12 +1,15 @@
-from concurrent.futures import ThreadPoolExecutor
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from seatledger.session import build_session
 from seatledger.sources.outputs import Outputs
-from tests import building, odd_tables
+from tests import building, odd_tables, stopping
 from tests.comparing import data_folder
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -24,6 +27,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with stopping.stoppable_commits():
+        yield
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, tmp_path / "outputs")
@@ -64,25 +73,20 @@ def folders(odd_folder, empty_folder):
     return {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
 
 
-@pytest.fixture(scope="module")
-def workers():
-    with ThreadPoolExecutor(6) as pool:
-        yield pool, {}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def side_by_side(request, workers):
-    """Gives `work(**parameters)` for this case, having started it for all cases of the test.
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Runs all cases of a test marked `side_by_side` at once, on the first case's fixtures.
 
     A tiny query keeps one core busy planning, so independent cases finish much sooner together.
     """
-    pool, started = workers
-
-    def result(work):
-        for case in request.session.items:
-            if case.function is request.function and case not in started:
-                started[case] = pool.submit(work, **case.callspec.params)
-        return started[request.node].result()
-
-    return result
+    if pyfuncitem.get_closest_marker("side_by_side") is None:
+        return None
+    test = pyfuncitem.function
+    if OUTCOME not in pyfuncitem.stash:
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[OUTCOME] = pool.submit(test, **shared | case.callspec.params)
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -6,23 +6,33 @@ from unittest import mock
 
 from seatledger.sources.folders import Folder
 
+PLANNED_STOPS = {}
+
 
 class Stopped(Exception):
     pass
 
 
 @contextmanager
-def stop_at_commit(number: int, after: bool = False):
-    """Raise `Stopped` just before, or just `after`, the table commit with this number, from 0."""
+def stop_at_commit(folder: str, number: int, after: bool = False):
+    """Raise `Stopped` just before, or just `after`, commit `number` (from 0) within `folder`."""
+    PLANNED_STOPS[folder] = count(), number, after
+    try:
+        yield
+    finally:
+        del PLANNED_STOPS[folder]
+
+
+def stoppable_commits():
+    """A patch under which table commits obey `stop_at_commit`."""
     commit = Folder.create_text
-    commits = count()
 
-    def interrupted(folder, name, text):
-        if next(commits) != number:
-            return commit(folder, name, text)
-        if after:
-            commit(folder, name, text)
-        raise Stopped
+    def stoppable(versions, name, text):
+        for folder, (commits, number, after) in list(PLANNED_STOPS.items()):
+            if versions.path.startswith(f"{folder}/") and next(commits) == number:
+                if after:
+                    commit(versions, name, text)
+                raise Stopped
+        return commit(versions, name, text)
 
-    with mock.patch.object(Folder, "create_text", interrupted):
-        yield
+    return mock.patch.object(Folder, "create_text", stoppable)

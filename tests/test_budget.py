@@ -9,6 +9,7 @@ from seatledger.jobs.rollover import roll_over_year
 from seatledger.plans.budget import totals
 from seatledger.plans.budget import workbook as extraction
 from seatledger.schemas import BUDGET, ROSTER, SHEET_FILES
+from seatledger.sources.outputs import Outputs
 from tests.building import HEADER, YEAR, assert_rows, frame, ordered, workbook
 from tests.stopping import Stopped, stop_at_commit
 
@@ -96,11 +97,13 @@ def test_an_empty_extract_leaves_even_the_schema_untouched(outputs, schools):
     assert_rows(outputs.budget.read(), [row[:4] for row in STORED])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("commit", range(3))
-def test_a_stopped_migration_loses_nothing_and_a_rerun_completes_it(outputs, schools, commit):
+def test_a_stopped_migration_loses_nothing_and_can_be_completed(spark, tmp_path, schools, commit):
+    outputs = Outputs(spark, tmp_path / str(commit))
     legacy = [row[:4] for row in STORED * 2]
     import_budget(frame(BUDGET[:4], legacy), outputs)
-    with stop_at_commit(commit), pytest.raises(Stopped):
+    with stop_at_commit(outputs.folder, commit), pytest.raises(Stopped):
         load_workbook(workbook(BOTH_TABS), schools, YEAR, "25-26", outputs)
     assert_rows(outputs.budget.read().drop("year"), legacy)
     for _ in range(2):
@@ -122,14 +125,16 @@ def test_the_newest_usable_export_of_each_tab_is_loaded(outputs, schools, caplog
     assert "no_rows" in caplog.text and "unlisted" in caplog.text
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("commit", range(6))
-def test_a_rollover_ends_the_same_after_a_stop_at_any_step(outputs, schools, commit):
+def test_a_rollover_ends_the_same_after_a_stop_at_any_step(spark, tmp_path, schools, commit):
+    outputs = Outputs(spark, tmp_path / str(commit))
     roster = frame(ROSTER, [(1, "ZZ", 3, YEAR), (1, "BM", 6, "27-28")])
     import_budget(frame(BUDGET, STORED), outputs)
     publish_capacity(roster, outputs.budget.read(), YEAR, outputs)
     arguments = roster, exports(("Birch", 1, ["6,2", "7,4"])), schools, YEAR, "27-28", outputs
 
-    with stop_at_commit(commit, after=True), pytest.raises(Stopped):
+    with stop_at_commit(outputs.folder, commit, after=True), pytest.raises(Stopped):
         roll_over_year(*arguments)
     roll_over_year(*arguments)
 

@@ -105,7 +105,7 @@ def test_an_empty_report_empties_the_table_but_not_the_csv(published, roster, bu
 
 @pytest.mark.parametrize("commit", range(3))
 def test_a_rerun_completes_a_stopped_refresh(published, roster, budget, commit):
-    with stop_at_commit(commit), pytest.raises(Stopped):
+    with stop_at_commit(published.folder, commit), pytest.raises(Stopped):
         jobs.publish_capacity(roster, budget, YEAR, published)
     assert_rows(published.capacity.read(), STALE)
     jobs.publish_capacity(roster, budget, YEAR, published, strict=True)
@@ -150,7 +150,7 @@ def test_a_roster_batch_counts_once_after_a_stop(outputs, budget, after):
     first = frame(ROSTER, [(1, "AE", 0, YEAR), (2, "AE", 1, YEAR), (3, "AE", None, YEAR)])
     second = frame(ROSTER, [(4, "AE", 1, YEAR), (5, None, 7, YEAR), (6, "BM", 8, YEAR)])
     jobs.merge_roster_batch(first, budget, YEAR, "monday", outputs)
-    with stop_at_commit(0, after), pytest.raises(Stopped):
+    with stop_at_commit(outputs.folder, 0, after), pytest.raises(Stopped):
         jobs.merge_roster_batch(second, budget, YEAR, "tuesday", outputs)
     jobs.merge_roster_batch(second, budget, YEAR, "tuesday", outputs)
     assert_rows(

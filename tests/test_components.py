@@ -16,6 +16,7 @@ GRAPHS = {
 }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_components_match_merging_sets(edges):
     expected = set()

@@ -31,6 +31,7 @@ def propose_in_turn(applications):
     return [row[:3] for rows in held.values() for row in rows]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("seed", range(3))
 def test_random_markets_with_a_hot_pool(seed):
     dice = random.Random(seed)
@@ -58,6 +59,7 @@ def test_a_long_chain_of_displacements_is_followed_to_its_end():
     assert_rows(stable_matching(frame(SCHEMA, applications)), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_seat_assignment(spark, odd_folder, tables):
     folder = odd_folder if tables == "odd" else data_folder("sf0.01")

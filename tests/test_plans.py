@@ -29,9 +29,10 @@ def report_plan(spark):
     return lambda name: plan(REPORTS[name](session, data_folder("sf0.001")))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_needs_python_a_cross_join_or_a_broadcast(report_plan, side_by_side, name):
-    assert not re.search("Python|Pandas|Cartesian|Broadcast", side_by_side(report_plan))
+def test_no_report_needs_python_a_cross_join_or_a_broadcast(report_plan, name):
+    assert not re.search("Python|Pandas|Cartesian|Broadcast", report_plan(name))
 
 
 def test_capacity_reads_three_roster_columns_of_one_year(report_plan):

@@ -39,6 +39,7 @@ def within(pairs, max_edits):
     return [pair for pair in distances if pair[2] <= max_edits]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("max_edits, crowd", [(2, 1000), (2, 1), (1, 2), (3, 4), (0, 1)])
 def test_close_pairs_are_exact_however_often_buckets_are_cut(max_edits, crowd):
     rows = misspellings(max_edits, 250)
@@ -46,6 +47,7 @@ def test_close_pairs_are_exact_however_often_buckets_are_cut(max_edits, crowd):
     assert_rows(found, within(combinations(rows, 2), max_edits))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_close_matches_find_shorter_and_longer_texts(crowd):
     left, right = misspellings(7, 150), misspellings(8, 150)

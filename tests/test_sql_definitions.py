@@ -39,21 +39,18 @@ def test_every_other_query_has_a_definition():
     assert set(QUERIES) - defined_names() == WITHOUT_SQL
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
 @pytest.mark.parametrize("tables", TABLES)
-def test_query_matches_its_definition(spark, folders, side_by_side, name, tables):
-    def compare(name, tables):
-        folder = folders[tables]
-        assert_matches_sql(QUERIES[name](spark, folder), sql_definition(name), folder)
-
-    side_by_side(compare)
+def test_query_matches_its_definition(spark, folders, name, tables):
+    folder = folders[tables]
+    assert_matches_sql(QUERIES[name](spark, folder), sql_definition(name), folder)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_query_without_sql_takes_odd_and_empty_tables(spark, folders, side_by_side, name):
-    odd, empty = side_by_side(
-        lambda name: [QUERIES[name](spark, folders[tables]) for tables in ("odd", "empty")]
-    )
+def test_query_without_sql_takes_odd_and_empty_tables(spark, odd_folder, empty_folder, name):
+    odd, empty = QUERIES[name](spark, odd_folder), QUERIES[name](spark, empty_folder)
     assert odd.dtypes == empty.dtypes
     assert odd.collect() and not empty.collect()
 

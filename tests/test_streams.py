@@ -39,9 +39,9 @@ def feed(spark, tmp_path, settings):
 
 
 @pytest.fixture(params=[False, True], ids=["before a commit", "after a commit"])
-def stop_and_resume(request):
+def stop_and_resume(request, outputs):
     def run(start, commit):
-        with stop_at_commit(commit, request.param):
+        with stop_at_commit(outputs.folder, commit, request.param):
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 await_all(start())
         await_all(start())

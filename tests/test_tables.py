@@ -61,7 +61,7 @@ def test_a_failed_or_stopped_write_changes_nothing(spark, table):
     failing = spark.range(9).selectExpr(seats, "'a' AS year")
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
-    with stop_at_commit(0), pytest.raises(Stopped):
+    with stop_at_commit(table.path, 0), pytest.raises(Stopped):
         table.replace(rows((2, "b")))
     assert_rows(table.read(), [(1, "a")])
     assert table.unused_paths() and not set(table.unused_paths()) & set(table.current_folders())
