@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from seatledger.errors import ConcurrentWriteError, InputError
+from seatledger.operators.lookups import lookup
 from seatledger.operators.selection import last_per_key
 from seatledger.schemas import conform, no_rows
 from seatledger.sources.folders import Folder
@@ -216,13 +217,17 @@ class KeyedTable:
         """Whether any upsert has completed."""
         return self.changes.exists()
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return last_per_key(self.changes.read(), self.keys, ["_change"]).drop("_change")
+    def read(self, with_keys_of: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or of just the keys that occur in `with_keys_of`."""
+        changes = self.changes.read()
+        if with_keys_of is not None:
+            wanted = with_keys_of.select(*self.keys).distinct()
+            changes = lookup(changes, wanted, self.keys, "left_semi", null_matches=self.keys)
+        return last_per_key(changes, self.keys, ["_change"]).drop("_change")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace `rows`, which hold each key at most once. Repeating it is harmless."""
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Insert or replace `rows`, one per key, unless `batch` has been applied before."""
         earlier_changes = len(self.changes.current_folders()) if self.exists() else 0
-        self.changes.append(rows.withColumn("_change", F.lit(earlier_changes)))
+        self.changes.append(rows.withColumn("_change", F.lit(earlier_changes)), batch)
         if self.changes.is_fragmented():
             self.changes.replace(self.read().withColumn("_change", F.lit(0)))

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from seatledger.run_log import log
+from seatledger.schemas import no_rows
 from seatledger.scratch import cached
 from seatledger.sources.outputs import Outputs
 from seatledger.sources.tables import Batch, KeyedTable, StoredTable
@@ -22,6 +24,21 @@ def read_feed(
     return reader.parquet(str(folder))
 
 
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first delivers it. Needs update mode.
+
+    `dropDuplicates` would send every copy of a much repeated row to one task. An aggregate merges
+    copies before the shuffle, and a row is new for as long as all its copies bear one batch's time.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def start_stream(
     stream: DataFrame,
     name: str,
@@ -36,7 +53,9 @@ def start_stream(
         with cached(rows):
             # Spark saves a batch's state only once all of it is read, which `store` may not do.
             log.info("%s: batch %d has %d rows", name, number, rows.count())
-            store(rows, Batch(name, number))
+            # A stateful stream's own session has adaptive execution off. The union moves the rows
+            # to the caller's session, whose joins can split hot keys.
+            store(no_rows(outputs.spark, rows.schema).union(rows), Batch(name, number))
 
     return _writer(stream, name, outputs, interval, output_mode).foreachBatch(handle).start()
 

@@ -1,7 +1,6 @@
 """Streams over the feed of completed registrations, which may deliver a registration many times."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,16 @@ from seatledger.operators.ordering import next_event
 from seatledger.operators.reshape import stack
 from seatledger.operators.selection import known
 from seatledger.plans.capacity.report import of_year
-from seatledger.plans.cohort.students import PLACEMENT, new_students, with_registered_school
+from seatledger.plans.cohort.students import (
+    PLACEMENT,
+    REGISTRATION_COLUMNS,
+    new_students,
+    with_registered_school,
+)
 from seatledger.scratch import cached
 from seatledger.sources.outputs import Outputs
 from seatledger.sources.tables import Batch
-from seatledger.streaming.feeds import append_once, start_stream, start_upserts
+from seatledger.streaming.feeds import append_once, first_copies, start_stream
 
 DAYS_PER_WEEK = 7
 
@@ -30,11 +34,15 @@ def append_new_students(
     registrations: DataFrame, school_dim: DataFrame, outputs: Outputs, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append each registration to the new-student table once, however far apart its copies come."""
-    first_copies = registrations.dropDuplicates(["registration_id"])
-    students = new_students(first_copies, school_dim, keep=["registration_id", "completed_at"])
-    rows = students.select("registration_id", *PLACEMENT, "completed_at")
-    store = partial(append_once, outputs.new_students)
-    return [start_stream(rows, "new_students", outputs, store, interval)]
+    kept = ["registration_id", "completed_at"]
+
+    def store(fresh: DataFrame, batch: Batch) -> None:
+        students = new_students(fresh, school_dim, kept)
+        rows = students.select("registration_id", *PLACEMENT, "completed_at")
+        append_once(outputs.new_students, rows, batch)
+
+    unseen = first_copies(registrations.select(*REGISTRATION_COLUMNS, *kept))
+    return [start_stream(unseen, "new_students", outputs, store, interval, "update")]
 
 
 def track_registration_pace(
@@ -45,16 +53,30 @@ def track_registration_pace(
     A registration counts toward its own date and the six that follow, so a late one corrects
     exactly those seven rows. Unknown schools are counted together under a null program.
     """
-    first_copies = known(registrations, "completed_at").dropDuplicates(["registration_id"])
+    pace = outputs.registration_pace
+
+    def store(fresh: DataFrame, batch: Batch) -> None:
+        counts = _count_toward_week(fresh, school_dim)
+        if pace.exists():
+            counts = stack(counts, pace.read(with_keys_of=counts))
+        sums = [F.sum(name).alias(name) for name in ("day_count", "week_count")]
+        pace.upsert(counts.groupBy(pace.keys).agg(*sums), batch)
+
+    timed = known(registrations, "completed_at")
+    unseen = first_copies(timed.select("registration_id", "school_name", "completed_at"))
+    return [start_stream(unseen, "registration_pace", outputs, store, interval, "update")]
+
+
+def _count_toward_week(registrations: DataFrame, school_dim: DataFrame) -> DataFrame:
+    day = F.col("completed_at").cast("date").alias("day")
+    per_day = with_registered_school(registrations.groupBy("school_name", day).count(), school_dim)
     age = F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_WEEK - 1)))
-    on_date = F.date_add(F.col("completed_at").cast("date"), "age")
-    pace = (
-        with_registered_school(first_copies, school_dim)
-        .withColumn("age", age)
-        .groupBy("program_id", on_date.alias("on_date"))
-        .agg(F.count_if(F.col("age") == 0).alias("day_count"), F.count("*").alias("week_count"))
+    return per_day.withColumn("age", age).select(
+        "program_id",
+        F.date_add("day", "age").alias("on_date"),
+        F.when(F.col("age") == 0, F.col("count")).otherwise(0).alias("day_count"),
+        F.col("count").alias("week_count"),
     )
-    return [start_upserts(pace, "registration_pace", outputs, outputs.registration_pace, interval)]
 
 
 def match_to_roster(
