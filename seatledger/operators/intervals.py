@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatledger.operators.fanout import join_many
 from seatledger.operators.lookups import lookup
+from seatledger.scratch import materialize
 
 # The day number that stands for "no end". It is later than any date.
 NO_END = 2**31 - 1
@@ -60,7 +62,7 @@ def overlaps(intervals: DataFrame, keys: Sequence[str], owner: str) -> DataFrame
     Two intervals overlap exactly if one covers the other's first day. Joining on that day meets
     only the pairs that do overlap, rather than every pair of the key.
     """
-    merged = merge_intervals(intervals, [*keys, owner])
+    merged = materialize(merge_intervals(intervals, [*keys, owner]))
     start_days = merged.groupBy(*keys).agg(F.collect_set("start").alias("days"))
     covered = F.filter("days", lambda day: (day >= F.col("start")) & (day < F.col("end")))
     running = lookup(merged, start_days, keys, "inner").select(
@@ -70,7 +72,7 @@ def overlaps(intervals: DataFrame, keys: Sequence[str], owner: str) -> DataFrame
         F.col("end").alias("other_end"),
     )
     return (
-        merged.join(running, [*keys, "start"])
+        join_many(running, merged, [*keys, "start"])
         .where(F.col(owner) != F.col("other"))
         .select(
             *keys,

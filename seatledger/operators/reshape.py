@@ -1,4 +1,4 @@
-"""Changing the shape of a table: stacking, repeating, splitting by column, and total rows."""
+"""Changing the shape of a table: stacking it, splitting its columns, and adding total rows."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -14,30 +14,12 @@ from seatledger.schemas import quoted, require_columns
 
 TOTAL = "total"
 
-# The most copies of a row that one piece of work produces.
-COPIES_PER_PIECE = 10_000
-
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def repeat_rows(rows: DataFrame, copies: str, piece: int = COPIES_PER_PIECE) -> DataFrame:
-    """Each row as many times as its positive column `copies` says, without that column.
-
-    Large counts are cut into pieces, and all pieces are dealt out evenly before they are expanded.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    still_to_make = F.explode(F.sequence(copies, F.lit(1), F.lit(-piece)))
-    return (
-        rows.withColumn(copies, still_to_make)
-        .repartition(tasks)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(piece)))))
-        .drop(copies)
-    )
-
-
 def split_by_prefix(
     wide: DataFrame, prefix: str, link: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:

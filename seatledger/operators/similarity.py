@@ -10,6 +10,7 @@ a close pair is still within k edits. This repeats until no bucket is crowded, s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.operators.fanout import join_many
 from seatledger.operators.lookups import lookup
 from seatledger.operators.reshape import stack
 from seatledger.operators.selection import known
@@ -72,12 +73,11 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 
 def _with_ids(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    for side, rows in (("left", left), ("right", right)):
-        owners = rows.select("id", "block", "text").distinct()
-        pairs = pairs.join(
-            owners.toDF(f"{side}_id", "block", f"{side}_text"), ["block", f"{side}_text"]
-        )
-    return pairs
+    def owners(side: str, rows: DataFrame) -> DataFrame:
+        return rows.select("id", "block", "text").toDF(f"{side}_id", "block", f"{side}_text")
+
+    with_left = pairs.join(owners("left", left).distinct(), ["block", "left_text"])
+    return join_many(with_left, owners("right", right).distinct(), ["block", "right_text"])
 
 
 def _enter(texts: DataFrame, is_left: bool, surpluses: list[int]) -> DataFrame:

@@ -13,8 +13,9 @@ from seatledger.functions.grades import (
     survey_grade,
 )
 from seatledger.functions.text import display_name
+from seatledger.operators.fanout import repeat_rows
 from seatledger.operators.lookups import lookup, lookup_override
-from seatledger.operators.reshape import repeat_rows, stack
+from seatledger.operators.reshape import stack
 from seatledger.operators.selection import known, last_per_key
 from seatledger.plans.cohort.answers import (
     destinations,
