@@ -1,6 +1,6 @@
 """Steps whose output may be far larger than their input.
 
-Adaptive execution judges a task by the bytes it reads, so it cannot see that a few rows will turn
+Adaptive execution sizes a task by the bytes it reads, so it cannot see that a few rows will turn
 into millions. These operators cut such work into bounded pieces and deal them out themselves.
 """
 

@@ -30,17 +30,17 @@ def stable_matching(applications: DataFrame, bucket_size: int = BUCKET_SIZE) ->
     winners = []
     while True:
         bucket = F.floor(F.col("place") / bucket_size) if longest_queue > bucket_size else None
-        judged = materialize(_judge(contested, bucket))
-        displaced, longest_queue = judged.agg(
+        assessed = materialize(_assess(contested, bucket))
+        displaced, longest_queue = assessed.agg(
             F.count_if(F.col("proposed") & F.col("refused")), F.max("place")
         ).first()
-        winners.append(judged.where("settled" if displaced else "proposed"))
+        winners.append(assessed.where("settled" if displaced else "proposed"))
         if not displaced:
             return stack(*winners).select("applicant", "pool", "choice")
-        contested = _still_contested(judged)
+        contested = _still_contested(assessed)
 
 
-def _judge(applications: DataFrame, bucket: Column | None) -> DataFrame:
+def _assess(applications: DataFrame, bucket: Column | None) -> DataFrame:
     best = applications.groupBy("applicant").agg(F.min("choice").alias("best"))
     flagged = lookup(applications, best, ["applicant"]).withColumn(
         "proposed", F.col("choice") == F.col("best")
@@ -58,10 +58,10 @@ def _judge(applications: DataFrame, bucket: Column | None) -> DataFrame:
     )
 
 
-def _still_contested(judged: DataFrame) -> DataFrame:
-    settled = judged.where("settled")
+def _still_contested(assessed: DataFrame) -> DataFrame:
+    settled = assessed.where("settled")
     waiting = lookup(
-        judged.where(~F.col("refused")), settled.select("applicant"), ["applicant"], "left_anti"
+        assessed.where(~F.col("refused")), settled.select("applicant"), ["applicant"], "left_anti"
     )
     taken = settled.groupBy("pool").agg(F.count("*").alias("taken"))
     return (

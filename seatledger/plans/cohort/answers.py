@@ -135,8 +135,8 @@ def follow_up_list(intent: DataFrame, roster: DataFrame, year: str) -> DataFrame
         .when(is_undecided(), "undecided")
         .when(~is_readable(), "unreadable")
     )
-    judged = lookup(students, latest, ["student_number"]).withColumn("reason", reason)
-    return known(judged, "reason").select(*students.columns, "reason", "response_id")
+    assessed = lookup(students, latest, ["student_number"]).withColumn("reason", reason)
+    return known(assessed, "reason").select(*students.columns, "reason", "response_id")
 
 
 def response_rate(intent: DataFrame, roster: DataFrame, year: str) -> DataFrame:

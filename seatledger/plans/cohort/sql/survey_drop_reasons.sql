@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
   SELECT program_id,
          (SELECT count(*) FROM roster WHERE student_number = student_id) AS roster_rows,
          student_returning, is_staying, current_grade
@@ -12,7 +12,7 @@ outcomes AS (
               WHEN current_grade IS NULL THEN 'unknown_grade'
               WHEN current_grade = 12 THEN 'graduating'
               ELSE 'kept' END AS outcome
-  FROM judged
+  FROM assessed
 )
 SELECT program_id, outcome, count(*) AS responses,
        sum(CASE WHEN outcome = 'kept' THEN roster_rows ELSE 0 END)::BIGINT AS cohort_rows

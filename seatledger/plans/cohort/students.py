@@ -150,7 +150,7 @@ def unique_placements(
 ) -> DataFrame:
     """One placement per student, from their latest response or else their latest registration.
 
-    The latest response is chosen before it is judged, so a later 'No' cancels an earlier 'Yes'.
+    The latest response is chosen before it is assessed, so a later 'No' cancels an earlier 'Yes'.
     """
     response_columns = [*RESPONSE_COLUMNS, "submitted_at", "response_id"]
     recency = ["completed_at", "registration_id"]
