@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.operators.lookups import lookup
-from seatledger.scratch import materialize
+from seatledger.scratch import counted, materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,17 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     merges = []
     for seed in count():
-        merges.append(_choose_neighbours(edges, seed))
-        edges = materialize(_contract(edges, merges[-1]))
-        if edges.isEmpty():
+        merges.append(materialize(_choose_neighbours(edges, seed)))
+        contracted, remaining = counted(_contract(edges, merges[-1]))
+        release(edges)
+        edges = contracted
+        if not remaining:
             break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
         labels = lookup(merge, labels.toDF("component", "final"), ["component"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return materialize(labels)
+    labels = materialize(labels)
+    release(edges, *merges)
+    return labels
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:

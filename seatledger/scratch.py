@@ -1,14 +1,22 @@
 """Intermediate results that outlive the loss of an executor."""
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from seatledger.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +55,43 @@ def materialize(frame: DataFrame) -> DataFrame:
     Spark knows a written table's true size. A checkpoint would inherit the estimate of its plan,
     and estimates of joins multiply without bound in a loop.
     """
-    path = new_scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = new_scratch_path(spark, "table")
+    with _shuffles_released(spark):
+        frame.write.parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `frame`, and take `aggregates` of its rows while they are written."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(frame.observe(observation, *named)), observation.get
+
+
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `frame`, and count its rows while they are written."""
+    table, measures = measured(frame, rows=F.count("*"))
+    return table, measures["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk of tables that `materialize` returned in this run and nothing reads again."""
+    for table in tables:
+        Folder(table.sparkSession, _written.pop(table)).remove()
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
+    with _cleanup_lock:
+        changed = spark.conf.get(SHUFFLE_CLEANUP_SETTING) != "true"
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if changed:
+            with _cleanup_lock:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")

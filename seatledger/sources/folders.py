@@ -22,6 +22,10 @@ class Folder:
         if self.last_name("*") is not None:
             raise InputError(f"{self.path} is not empty")
         self._files.mkdirs(self._path)
+        return self.uri()
+
+    def uri(self) -> str:
+        """The folder's full URI, which names the same place on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def temporary_subfolder(self) -> str:
@@ -31,6 +35,10 @@ class Folder:
         self._files.deleteOnExit(made)
         return made.toString()
 
+    def remove(self) -> None:
+        """Remove the folder. Only for one that the caller made itself, under a random name."""
+        self._files.delete(self._path, True)
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order; none without the folder."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]
@@ -50,11 +58,15 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Create a small file that appears whole or not at all. False if the name is taken."""
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
+        """Like `create_text`, for any bytes."""
         draft = self._path_class(self._path, f".draft-{uuid.uuid4().hex}")
         target = self._path_class(self._path, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
