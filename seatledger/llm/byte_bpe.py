@@ -29,7 +29,7 @@ from seatledger.llm.batches import (
     offsets_of,
 )
 from seatledger.llm.documents import document_id, text_bytes
-from seatledger.llm.words import WordMemo, join_words, split_words
+from seatledger.llm.words import Memoizing, WordMemo, join_words, split_words
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = regex.compile(
@@ -44,7 +44,7 @@ _FEWEST_IN_STEP = 24
 _LEAVES_IN_STEP = 1 << 17
 
 
-class ByteBpe:
+class ByteBpe(Memoizing):
     """Encodes and decodes batches by `ranks`, which are also the ids. Made to be broadcast."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:

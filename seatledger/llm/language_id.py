@@ -27,7 +27,7 @@ from seatledger.llm.batches import (
 )
 from seatledger.llm.documents import document_id, text_bytes
 from seatledger.llm.segmentation import MAX_WORD_BYTES, Segmenter
-from seatledger.llm.words import WordMemo, cut_words, split_words
+from seatledger.llm.words import Memoizing, WordMemo, cut_words, split_words
 from seatledger.operators.selection import known, top_per_key
 from seatledger.scratch import materialize, release
 
@@ -40,7 +40,7 @@ FOREIGN_WORDS = 0.01
 _SCORED_TOGETHER = 1 << 16
 
 
-class LanguageModel:
+class LanguageModel(Memoizing):
     """The `probabilities` of a segmenter's pieces, in one column for each of `languages`."""
 
     def __init__(

@@ -90,7 +90,7 @@ class SuffixBlocks:
             yield ranks
 
     def corpus_order(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """By distance from the trigger, places in `parse_array` in corpus order, and their ranks."""
+        """By distance from the trigger, places in `parse_array` in corpus order, and ranks."""
         for ranks in self.dictionary_ranks():
             rank = ranks[self._phrase]
             places = np.flatnonzero(rank >= 0)

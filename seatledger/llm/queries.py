@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from seatledger.llm.byte_bpe import ByteBpe, encode_documents
 from seatledger.llm.documents import in_fold
+from seatledger.llm.embedding_dedup import find_similar_vectors
 from seatledger.llm.exact_dedup import find_exact_copies
+from seatledger.llm.html_extraction import extract_main_text
 from seatledger.llm.language_id import LanguageModel, fit_languages, identify_languages
 from seatledger.llm.packing import cut_pieces, place_pieces
 from seatledger.llm.simhash import find_near_copies
 from seatledger.llm.suffix_dedup import remove_repeats
 from seatledger.llm.token_files import read_token_files, write_token_files
 from seatledger.llm.tokens import PACKED_ID, TextEncoder
+from seatledger.llm.toxicity import fit_toxicity, score_toxicity
 from seatledger.llm.vocabularies import read_ranks, tokenizer_file
 from seatledger.scratch import new_scratch_path
 from seatledger.sources.inputs import Inputs
@@ -23,9 +26,20 @@ SEQUENCE_LENGTH = 2048
 REPEAT_BYTES = 400
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
+MIN_COSINE = 0.98
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth are `held_out`, to measure accuracy on."""
+    docs, held_out = _documents(spark, folder), in_fold(5, 0)
+    model = fit_toxicity(docs, Inputs(spark, folder).table("labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with checksums of its ids and of the bytes they decode to."""
     bpe = ByteBpe(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
@@ -49,6 +63,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group among those of its label, with the search's audited recall."""
+    found = find_similar_vectors(Inputs(spark, folder).table("embeddings"), MIN_COSINE)
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and the place in it of each piece of each document."""
     return packing_manifest(_documents(spark, folder))
@@ -87,6 +107,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(Inputs(spark, folder).table("pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def language_model(docs: DataFrame) -> LanguageModel:
     """The languages learned from those of `docs` that are not held out."""
     pieces = list(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))

@@ -20,13 +20,13 @@ from seatledger.llm.batches import (
     list_array,
     offsets_of,
 )
-from seatledger.llm.words import WordMemo, join_words, split_words
+from seatledger.llm.words import Memoizing, WordMemo, join_words, split_words
 
 PACKED_ID = np.dtype("<u4")
 _WORDS_PER_CALL = 256
 
 
-class TextEncoder:
+class TextEncoder(Memoizing):
     """Encodes batches of text by the tokenizer file at `path`. Made to be broadcast.
 
     No special tokens are added, and their spellings in a text are ordinary text. With `wordwise`,

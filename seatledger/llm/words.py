@@ -1,6 +1,7 @@
 """Cutting batches of text into words, and doing the work for each distinct word only once."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,17 @@ def join_words(words: pa.Array, bounds: np.ndarray) -> pa.BinaryArray:
     return binary_array(data, offsets[bounds])
 
 
+class Memoizing:
+    """Base of objects that are broadcast, and build their cached properties anew in each worker."""
+
+    def __getstate__(self) -> dict:
+        return {
+            name: value
+            for name, value in vars(self).items()
+            if not isinstance(getattr(type(self), name, None), cached_property)
+        }
+
+
 class WordMemo:
     """Applies `compute` to arrays of words, remembering results for the words seen most often.
 
