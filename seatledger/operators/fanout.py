@@ -16,14 +16,15 @@ PARTNERS_PER_PIECE = 100
 
 
 def repeat_rows(rows: DataFrame, copies: str, piece: int = COPIES_PER_PIECE) -> DataFrame:
-    """Each row as many times as its positive column `copies` says, without that column."""
+    """Each row as many times as its positive column `copies` says, without that column.
+
+    Only rows with more than `piece` copies are shuffled. The others are repeated where they lie.
+    """
+    is_large = F.col(copies) > piece
     still_to_make = F.explode(F.sequence(copies, F.lit(1), F.lit(-piece)))
-    return (
-        rows.withColumn(copies, still_to_make)
-        .repartition(_tasks(rows))
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(piece)))))
-        .drop(copies)
-    )
+    dealt = rows.where(is_large).withColumn(copies, still_to_make).repartition(_tasks(rows))
+    each_copy = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(piece))))
+    return rows.where(~is_large).union(dealt).withColumn(copies, each_copy).drop(copies)
 
 
 def join_many(

@@ -25,7 +25,10 @@ def lookup(
     their own. Adaptive execution splits a hot key only in such a join, and would leave it whole
     if `table` reused the partitioning of the aggregation that made it unique.
     """
-    table = known(table, *[key for key in keys if key not in null_matches])
+    never_null = [key for key in keys if key not in null_matches]
+    table = known(table, *never_null)
+    if how in ("inner", "left_semi"):
+        rows = known(rows, *never_null)
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

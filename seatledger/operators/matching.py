@@ -7,7 +7,7 @@ from seatledger.functions.measures import or_zero
 from seatledger.operators.lookups import lookup
 from seatledger.operators.ordering import running_sum, with_place
 from seatledger.operators.reshape import stack
-from seatledger.scratch import materialize
+from seatledger.scratch import materialize, measured, release
 
 # The most applications of one pool that are sorted together.
 BUCKET_SIZE = 100_000
@@ -25,19 +25,23 @@ def stable_matching(applications: DataFrame, bucket_size: int = BUCKET_SIZE) ->
     longer be displaced leave with their seat, so later passes see only the contested applications.
     """
     ranked = with_place(applications.where(F.col("seats") > 0), ["pool"], ["priority"])
-    contested = materialize(ranked.select(*CARRIED, "place"))
-    longest_queue = contested.agg(or_zero(F.max("place"))).first()[0]
-    winners = []
+    contested, found = measured(ranked.select(*CARRIED, "place"), queue=F.max("place"))
+    passes = [contested]
     while True:
-        bucket = F.floor(F.col("place") / bucket_size) if longest_queue > bucket_size else None
-        assessed = materialize(_assess(contested, bucket))
-        displaced, longest_queue = assessed.agg(
-            F.count_if(F.col("proposed") & F.col("refused")), F.max("place")
-        ).first()
-        winners.append(assessed.where("settled" if displaced else "proposed"))
-        if not displaced:
-            return stack(*winners).select("applicant", "pool", "choice")
+        is_long = (found["queue"] or 0) > bucket_size
+        assessed, found = measured(
+            _assess(contested, F.floor(F.col("place") / bucket_size) if is_long else None),
+            displaced=F.count_if(F.col("proposed") & F.col("refused")),
+            queue=F.max("place"),
+        )
+        if not found["displaced"]:
+            break
+        passes.append(assessed)
         contested = _still_contested(assessed)
+    winners = stack(*[each.where("settled") for each in passes[1:]], assessed.where("proposed"))
+    winners = materialize(winners.select("applicant", "pool", "choice"))
+    release(*passes, assessed)
+    return winners
 
 
 def _assess(applications: DataFrame, bucket: Column | None) -> DataFrame:

@@ -43,7 +43,15 @@ def running_min(
 
 def with_place(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the rows of each group from 1 along `order`, in the column `place`."""
-    return _number(_in_ranges(rows, keys, order), keys, order)
+    return with_total_so_far(rows, keys, order, place=F.lit(1))
+
+
+def with_total_so_far(
+    rows: DataFrame, keys: Sequence[str], order: Order, **values: Column
+) -> DataFrame:
+    """Like `running_sum`, with buckets that Spark draws from a sample of the rows."""
+    ranged = _in_ranges(rows, keys, order)
+    return running_sum(ranged, keys, order, F.col("_range"), **values).drop("_range")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:

@@ -14,7 +14,7 @@ from seatledger.operators.fanout import join_many
 from seatledger.operators.lookups import lookup
 from seatledger.operators.reshape import stack
 from seatledger.operators.selection import known
-from seatledger.scratch import materialize
+from seatledger.scratch import materialize, measured
 
 # A bucket is compared directly once either of its sides has no more texts than this. The limit
 # doubles with each further cut, because each cut also multiplies the rows.
@@ -56,15 +56,19 @@ def _close_texts(
 
     surpluses = list(range(least_surplus, max_edits + 1))
     texts = stack(_enter(left, True, surpluses), _enter(right, False, [0]))
+    treatment = F.col("treatment")
     while True:
         cut = _cut(texts, max_edits)
         shared = _shared_buckets(cut, max_edits, crowd)
-        met = materialize(lookup(cut, shared, ["bucket"], "inner"))
-        pairs.append(_compare(met.where("NOT is_crowded"), max_edits))
-        crowded = met.where("is_crowded")
-        if crowded.isEmpty():
-            return stack(*pairs).distinct()
-        texts = crowded.drop("is_crowded").distinct()
+        met, found = measured(
+            lookup(cut, shared, ["bucket"], "inner"), treatments=F.collect_set(treatment)
+        )
+        pairs.append(_compare(met.where(treatment == "compare"), max_edits, spread=False))
+        if "spread" in found["treatments"]:
+            pairs.append(_compare(met.where(treatment == "spread"), max_edits, spread=True))
+        if "cut" not in found["treatments"]:
+            return materialize(stack(*pairs).distinct())
+        texts = met.where(treatment == "cut").drop("treatment").distinct()
         crowd *= 2
 
 
@@ -76,7 +80,7 @@ def _with_ids(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     def owners(side: str, rows: DataFrame) -> DataFrame:
         return rows.select("id", "block", "text").toDF(f"{side}_id", "block", f"{side}_text")
 
-    with_left = pairs.join(owners("left", left).distinct(), ["block", "left_text"])
+    with_left = join_many(pairs, owners("left", left).distinct(), ["block", "left_text"])
     return join_many(with_left, owners("right", right).distinct(), ["block", "right_text"])
 
 
@@ -133,28 +137,34 @@ def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _shared_buckets(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """The buckets in which different texts meet, and whether each `is_crowded`."""
+    """The buckets in which different texts meet, each with its `treatment`.
+
+    That is 'compare' for a small bucket, and 'cut' for a crowded one. A crowded bucket that cannot
+    be cut is 'spread': compared too, but by many tasks.
+    """
     smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
     fingerprint = F.xxhash64("text")
     # Texts that agree in all but `max_edits` characters are results, not a crowd to thin out.
     can_be_cut = F.max(_right_length()) > max_edits
+    treatment = F.when(smaller_side <= crowd, "compare").when(can_be_cut, "cut").otherwise("spread")
     return (
         texts.groupBy("bucket")
         .agg(
             ((smaller_side > 0) & (F.min(fingerprint) != F.max(fingerprint))).alias("is_shared"),
-            ((smaller_side > crowd) & can_be_cut).alias("is_crowded"),
+            treatment.alias("treatment"),
         )
         .where("is_shared")
         .drop("is_shared")
     )
 
 
-def _compare(texts: DataFrame, max_edits: int) -> DataFrame:
+def _compare(texts: DataFrame, max_edits: int, spread: bool) -> DataFrame:
     left = texts.where("is_left").select("bucket", "block", F.col("text").alias("left_text"))
     right = texts.where("NOT is_left").select("bucket", "block", F.col("text").alias("right_text"))
     distance = F.levenshtein("left_text", "right_text", max_edits).cast("bigint")
+    keys = ["bucket", "block"]
     return (
-        left.join(right, ["bucket", "block"])
+        (join_many(left, right, keys) if spread else left.join(right, keys))
         .where(F.col("left_text") != F.col("right_text"))
         .select("block", "left_text", "right_text", distance.alias("distance"))
         .where(F.col("distance") >= 0)

@@ -46,7 +46,7 @@ def cohort_retention(roster: DataFrame, years: Sequence[str]) -> DataFrame:
     all schools. Following a cohort is then a test of the next bit, not a join of year with year.
     """
     step = F.array_position(F.lit(list(years)), F.col("year")).cast("int")
-    at_school = materialize(
+    at_school = (
         known(roster.where(F.col("year").isin(*years)), "student_number", "school_name")
         .groupBy("student_number", "school_name")
         .agg(

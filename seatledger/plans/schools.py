@@ -15,7 +15,9 @@ def schools_by(school_dim: DataFrame, label: str, *columns: str, named: str = ""
     """
     needed = list(dict.fromkeys([label, "program_id", *columns]))
     require_columns(school_dim, "school_dim", needed)
-    chosen = first_per_key(known(school_dim.select(needed), label), [label], ["program_id"])
+    chosen = known(school_dim.select(needed), label)
+    if label != "program_id":
+        chosen = first_per_key(chosen, [label], ["program_id"])
     return chosen.select(label, *columns).withColumnRenamed(label, named or label)
 
 
