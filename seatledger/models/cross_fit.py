@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.measures import total
+from seatledger.models.fitting import fit_without_summary
 from seatledger.operators.lookups import lookup
 from seatledger.operators.reshape import stack
 from seatledger.scratch import materialize
@@ -70,5 +71,5 @@ def _score_fold(patterns: DataFrame, fold: int) -> DataFrame:
     regression = LogisticRegression(
         weightCol="count", family="binomial", regParam=1 / rows, standardization=False, tol=1e-4
     )
-    scored = regression.fit(training).transform(held_out)
+    scored = fit_without_summary(regression, training).transform(held_out)
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.grades import is_taught
 from seatledger.functions.measures import or_zero
+from seatledger.models.fitting import fit_without_summary
 from seatledger.operators.selection import known
 from seatledger.plans.capacity.report import CELL
 from seatledger.plans.schools import at_listed_schools
 from seatledger.school_calendar import years_through
-from seatledger.scratch import materialize
+from seatledger.scratch import measured
 
 HISTORY_YEARS = 3
 
-# With fewer past transitions than this, a regression would fit noise, so last year's size stands.
-MIN_TRAINING_ROWS = 20
+# The penalty on the weights, as a number of past transitions. It pulls a fit from little history
+# towards "no change", and fades as history grows.
+PRIOR_ROWS = 1.0
 
 # A grade admits from outside if the grade below it is smaller than this share of it.
 ENTRY_GRADE_SHARE = 0.2
@@ -26,21 +28,26 @@ def grade_enrollment(roster: DataFrame, school_dim: DataFrame, year: str) -> Dat
     """For each cell of the year before `year`: its previous, actual and predicted students.
 
     Most grades follow the cohort that moves up from below, while entry grades return to their usual
-    size. A regression learns both sets of weights from the years before `year` alone.
+    size. A ridge regression of the change from one year to the next learns both sets of weights
+    from the years before `year` alone.
     """
-    cells = materialize(_with_predictors(_head_counts(roster, school_dim, year)))
-    training = cells.where(F.col("step") < HISTORY_YEARS)
+    cells, found = measured(
+        _with_predictors(_head_counts(roster, school_dim, year)),
+        past=F.count_if(F.col("step") < HISTORY_YEARS),
+    )
     latest = cells.where(F.col("step") == HISTORY_YEARS)
-    if training.count() < MIN_TRAINING_ROWS:
-        predicted = latest.withColumn("prediction", F.col("students").cast("double"))
+    if found["past"]:
+        penalty = PRIOR_ROWS / found["past"]
+        regression = LinearRegression(labelCol="change", weightCol="weight", regParam=penalty)
+        training = cells.where(F.col("step") < HISTORY_YEARS)
+        predicted = fit_without_summary(regression, training).transform(latest)
     else:
-        regression = LinearRegression(labelCol="next_students", weightCol="weight", regParam=1e-3)
-        predicted = regression.fit(training).transform(latest)
+        predicted = latest.withColumn("prediction", F.lit(0.0))
     return predicted.select(
         *CELL,
         F.col("students").alias("previous_students"),
         F.col("next_students").alias("actual_students"),
-        F.greatest("prediction", F.lit(0.0)).alias("predicted_students"),
+        F.greatest(F.col("students") + F.col("prediction"), F.lit(0.0)).alias("predicted_students"),
     )
 
 
@@ -85,8 +92,9 @@ def _with_predictors(counts: DataFrame) -> DataFrame:
     terms = {
         f"{name}_{size}": F.when(kind == name, F.col(size)).otherwise(0)
         for name in ("optional", "entry", "continuing")
-        for size in ("cohort", "usual", "typical_grade")
+        for size in ("students", "cohort", "usual", "typical_grade")
     }
     # The variance of a head count grows with its size, hence the weight.
-    weighted = cells.withColumns({**terms, "weight": 1 / F.col("usual")})
+    target = {"change": F.col("next_students") - students, "weight": 1 / F.col("usual")}
+    weighted = cells.withColumns(terms | target)
     return VectorAssembler(inputCols=list(terms), outputCol="features").transform(weighted)

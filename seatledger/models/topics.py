@@ -3,26 +3,25 @@
 from itertools import chain
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.cells import is_blank
 from seatledger.functions.text import words
+from seatledger.operators.selection import known, top_per_key
 from seatledger.plans.cohort.answers import NO
 from seatledger.scratch import materialize
 
 LANGUAGES = ("english", "spanish")
 
-# The model keeps a weight per topic and word, so its size is fixed by the commonest words it knows.
-VOCABULARY_SIZE = 2**15
+# Every word is hashed into one of so many features, which fixes the size of the model.
+HASHED_FEATURES = 2**16
 TERMS_SHOWN = 8
 
-# Online LDA learns from a random mini-batch per step. The steps together draw at least as many
-# remarks as there are, and afterwards every remark is scored.
+# Each step of the fit learns from a resample as large as all the remarks, however many they are.
 STEPS = 20
-MIN_REMARKS_PER_STEP = 1000
 
 
 def remark_topics(intent: DataFrame, topics: int, seed: int) -> DataFrame:
@@ -30,12 +29,14 @@ def remark_topics(intent: DataFrame, topics: int, seed: int) -> DataFrame:
 
     Themes are found by latent Dirichlet allocation over whole remarks, and each remark counts for
     its strongest theme. `lift` is the theme's share of leavers over that of all remarks. Remarks
-    without any known word form a row with a null topic, so `remarks` adds up to all of them.
+    without a content word form a row with a null topic, so `remarks` adds up to all of them.
     """
+    assigned = materialize(_with_topic(materialize(_documents(intent)), topics, seed))
     themes = materialize(
-        _with_topic(materialize(_documents(intent)), topics, seed)
-        .groupBy("topic", "top_terms")
+        assigned.groupBy("topic")
         .agg(F.count("*").alias("remarks"), F.count_if("is_leaving").alias("leaving"))
+        .join(_top_terms(assigned), "topic", "left")
+        .select("topic", "top_terms", "remarks", "leaving")
     )
     overall_share = themes.agg(F.try_divide(F.sum("leaving"), F.sum("remarks"))).scalar()
     return (
@@ -68,35 +69,24 @@ def _documents(intent: DataFrame) -> DataFrame:
     return remover.transform(remarks).select(is_leaving.alias("is_leaving"), "terms")
 
 
-def _vocabulary(documents: DataFrame) -> list[str]:
-    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
-
-
 def _with_topic(documents: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Add each document's strongest `topic` and that topic's `top_terms`."""
-    vocabulary = _vocabulary(documents)
-    if not vocabulary:
-        return documents.withColumns(
-            {"topic": F.lit(None).cast("bigint"), "top_terms": F.lit(None).cast("string")}
-        )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = counter.transform(documents)
-    share_per_step = min(1.0, max(1 / STEPS, MIN_REMARKS_PER_STEP / documents.count()))
-    model = LDA(
-        k=topics, seed=seed, maxIter=STEPS, subsamplingRate=share_per_step, learningOffset=1.0
-    ).fit(vectors)
-
-    names = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(TERMS_SHOWN).collect())
-    ]
+    """Add each document's strongest `topic`."""
+    if documents.where(F.size("terms") > 0).isEmpty():
+        return documents.withColumn("topic", F.lit(None).cast("bigint"))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
+    vectors = hasher.transform(documents)
+    lda = LDA(k=topics, seed=seed, maxIter=STEPS, subsamplingRate=1.0, learningOffset=1.0)
     weights = vector_to_array(F.col("topicDistribution"))
     strongest = F.array_max("weights")
     topic = F.when(strongest > 0, F.array_position("weights", strongest) - 1)
-    return (
-        model.transform(vectors)
-        .withColumn("weights", weights)
-        .withColumn("topic", topic)
-        .withColumn("top_terms", F.get(F.lit(names), F.col("topic").cast("int")))
-    )
+    scored = lda.fit(vectors).transform(vectors).withColumn("weights", weights)
+    return scored.select(*documents.columns, topic.alias("topic"))
+
+
+def _top_terms(assigned: DataFrame) -> DataFrame:
+    """The words that most remarks of each topic use, counted over all of them."""
+    uses = known(assigned, "topic").select("topic", F.explode("terms").alias("term"))
+    counts = uses.groupBy("topic", "term").count()
+    leading = top_per_key(counts, ["topic"], [F.desc("count"), F.asc("term")], TERMS_SHOWN)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
