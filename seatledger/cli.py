@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,13 @@ from seatledger.session import build_session
 from seatledger.sources.csv_files import write_csv
 from seatledger.sources.inputs import Inputs
 from seatledger.sources.outputs import Outputs
+from seatledger.sources.tables import KEPT_VERSIONS
 from seatledger.streaming import commands as stream_commands
 from seatledger.streaming.commands import Feeds
 
+# By the name of each group of commands: its purpose, and its functions by name.
+Groups = Mapping[str, tuple[str, Mapping[str, Callable]]]
+
 GROUPS = {
     "report": ("compute a report from the input tables", registry.REPORTS),
     "step": ("show an intermediate result of a report", registry.STEPS),
@@ -29,7 +33,7 @@ GROUPS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Groups = GROUPS) -> argparse.ArgumentParser:
     """The parser for `seatledger GROUP NAME [options]`."""
     parser = argparse.ArgumentParser(prog="seatledger")
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
@@ -37,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     groups = parser.add_subparsers(required=True, metavar="GROUP")
-    for group, (purpose, functions) in GROUPS.items():
+    for group, (purpose, functions) in offered.items():
         names = groups.add_parser(group, help=purpose).add_subparsers(required=True, metavar="NAME")
         for name, function in functions.items():
             about = inspect.getdoc(function)
@@ -46,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Groups = GROUPS) -> int:
     """Run one command and return its exit status: 0, or 1 if an input was refused."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
@@ -71,6 +75,12 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             command.add_argument("--data", required=True, help="input folder, or catalog:DATABASE")
         elif name == "outputs":
             command.add_argument("--outputs", required=True, help="folder of the output tables")
+            command.add_argument(
+                "--kept-versions",
+                type=int,
+                default=KEPT_VERSIONS,
+                help="how many of the versions of a table that this run writes stay on disk",
+            )
         elif name == "feeds":
             command.add_argument("--feeds", required=True, help="folder with a subfolder per feed")
             command.add_argument("--interval", help="keep running, with a batch every '1 minute'")
@@ -106,7 +116,7 @@ def _argument(
         case "data":
             return Inputs(spark, options.data)
         case "outputs":
-            return Outputs(spark, options.outputs)
+            return Outputs(spark, options.outputs, options.kept_versions)
         case "feeds":
             return Feeds(spark, options.feeds, options.interval, options.files_per_batch)
         case _:

@@ -32,31 +32,45 @@ def load_workbook(
 ) -> Row:
     """Make the workbook the whole of `year` in the budget table. Returns its control totals.
 
-    Listed tabs that are missing or lack a header are logged; when `strict`, they stop the run
-    before any write.
+    Listed tabs that are missing or lack a header go into the report 'unreadable_tabs'; when
+    `strict`, they stop the run before any write.
     """
-    unreadable = workbook.unreadable_tabs(grid, school_dim)
-    report_problems(unreadable, "listed tabs are missing or lack a header", strict)
-    rows = workbook.as_budget(workbook.usable_rows(grid, school_dim), year)
-    return store_year(rows, year, untagged_year, outputs.budget)
+    with cached(workbook.listed_headers(grid, school_dim)) as headers:
+        unreadable, report = workbook.unreadable_tabs(headers), outputs.report("unreadable_tabs")
+        report_problems(unreadable, "listed tabs are missing or lack a header", strict, report)
+        rows = workbook.as_budget(workbook.usable_rows(grid, headers), year)
+        return store_year(rows, year, untagged_year, outputs)
 
 
 def load_exports(
-    files: DataFrame, school_dim: DataFrame, year: str, untagged_year: str, outputs: Outputs
+    files: DataFrame,
+    school_dim: DataFrame,
+    year: str,
+    untagged_year: str,
+    outputs: Outputs,
+    strict: bool = False,
 ) -> Row:
-    """Like `load_workbook`, from the newest usable CSV export of each tab."""
+    """Like `load_workbook`, from the newest usable CSV export of each tab.
+
+    Listed tabs without one go into the report 'tabs_without_export'; when `strict`, they stop the
+    run before any write. Exports that give no budget row go into the report 'unusable_exports'.
+    """
     with cached(exports.parse_exports(files, school_dim)) as parsed:
-        report_problems(exports.unusable_exports(parsed), "exports are unusable")
-        rows = exports.budget_from_exports(parsed, year)
-        return store_year(rows, year, untagged_year, outputs.budget)
+        lacking = exports.tabs_without_export(parsed, school_dim)
+        report = outputs.report("tabs_without_export")
+        report_problems(lacking, "listed tabs have no usable export", strict, report)
+        unusable, report = exports.unusable_exports(parsed), outputs.report("unusable_exports")
+        report_problems(unusable, "exports are unusable", table=report)
+        return store_year(exports.budget_from_exports(parsed, year), year, untagged_year, outputs)
 
 
-def store_year(rows: DataFrame, year: str, untagged_year: str, table: YearTable) -> Row:
+def store_year(rows: DataFrame, year: str, untagged_year: str, outputs: Outputs) -> Row:
     """Replace `year` with `rows`, after giving `untagged_year` to the stored rows that have none.
 
     Each step commits on its own and does nothing the second time, so a rerun completes a stopped
     load. An empty extract is refused, as it would wipe out the year.
     """
+    table = outputs.budget
     with cached(rows):
         extracted = log_totals(totals.control_totals(rows, year), "extracted budget")
         if extracted.budget_rows == 0:
@@ -65,5 +79,5 @@ def store_year(rows: DataFrame, year: str, untagged_year: str, table: YearTable)
             table.add_column_if_missing("year", STRING)
             table.backfill_year(untagged_year)
         table.replace_year(year, rows)
-    log_rows(totals.totals_by_year(table.read()), "stored budget")
+    log_rows(totals.totals_by_year(table.read()), "stored budget", outputs.report("budget_years"))
     return extracted

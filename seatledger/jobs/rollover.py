@@ -17,17 +17,18 @@ def roll_over_year(
     old_year: str,
     new_year: str,
     outputs: Outputs,
+    strict: bool = False,
 ) -> Row:
-    """Freeze the live capacity table, load the new year's budget from `files`, and publish it.
+    """Load the new year's budget from `files`, freeze the live capacity table, and publish anew.
 
-    The live table is frozen only while it still shows `old_year`, and is replaced last. A rerun
-    after a stop at any point therefore ends with the same tables. Returns the new control totals.
+    When `strict`, a listed tab without a usable export stops the run before any write. The live
+    table is frozen only while it still shows `old_year`, and is replaced last. A rerun after a stop
+    at any point therefore ends with the same tables. Returns the new control totals.
     """
     if old_year == new_year:
         raise InputError(f"cannot roll over from {old_year} to itself")
-    untagged_year = previous_year(old_year)
     closing = of_year(outputs.capacity.read(), old_year)
+    load_exports(files, school_dim, new_year, previous_year(old_year), outputs, strict)
     if not closing.isEmpty() or not outputs.frozen_capacity.exists():
         outputs.frozen_capacity.replace_year(old_year, closing)
-    load_exports(files, school_dim, new_year, untagged_year, outputs)
     return publish_capacity(roster, outputs.budget.read_year(new_year), new_year, outputs)

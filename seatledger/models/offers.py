@@ -8,13 +8,14 @@ from seatledger.functions.times import days_between
 from seatledger.models.cross_fit import cross_fitted_probability
 from seatledger.operators.lookups import lookup
 from seatledger.operators.selection import known
+from seatledger.plans.admissions.lottery import POOL, with_open_seats
 
 
-def offer_yield(export: DataFrame) -> DataFrame:
+def offer_yield(export: DataFrame, *carried: str) -> DataFrame:
     """For each offer: whether it was `completed`, and the `probability` of that.
 
     The predictors are all known when the offer is made. A student's offers share a fold, because
-    taking one seat gives away the fate of the others.
+    taking one seat gives away the fate of the others. The `carried` columns pass through.
     """
     offers = known(export, "offered_at")
     first_offers = offers.groupBy("student_id").agg(F.min("offered_at").alias("first_offered_at"))
@@ -30,9 +31,40 @@ def offer_yield(export: DataFrame) -> DataFrame:
     examples = lookup(offers, first_offers, ["student_id"]).select(
         "application_id",
         "program_id",
+        *carried,
         F.col("r_completed_at").isNotNull().alias("completed"),
         "student_id",
         *[value.alias(name) for name, value in predictors.items()],
     )
     scored = cross_fitted_probability(examples, list(predictors), "completed", "student_id")
     return scored.drop("student_id")
+
+
+def offers_to_make(export: DataFrame, scored: DataFrame, report: DataFrame) -> DataFrame:
+    """Per pool, the `further_offers` that are expected to fill its open seats, with pending ones.
+
+    The `expected_yield` is the mean `probability` of the pool's `scored` offers, or of all offers
+    if it has none, or 1. A pool that no number of offers can fill gets null.
+    """
+    status, chance = F.col("status"), F.col("expected_yield")
+    pools = (
+        known(export, *POOL)
+        .groupBy(*POOL)
+        .agg(
+            F.count("offered_at").alias("offers"),
+            F.count_if(status == "offered").alias("pending"),
+            F.count_if(status == "waitlisted").alias("waitlisted"),
+        )
+    )
+    own = scored.groupBy(*POOL).agg(F.avg("probability").alias("expected_yield"))
+    overall = scored.agg(F.avg("probability")).scalar()
+    expected = with_open_seats(pools.join(own, list(POOL), "left"), report).withColumn(
+        "expected_yield", F.coalesce(chance, overall, F.lit(1.0))
+    )
+    # The quotient may be off by a rounding error, so the product decides among its neighbours.
+    quotient = F.try_divide("open_seats", chance).try_cast("bigint")
+    sizes = [F.lit(0), *(F.try_add(quotient, F.lit(step)) for step in (-1, 0, 1, 2))]
+    needed = F.coalesce(*[F.when(size * chance >= F.col("open_seats"), size) for size in sizes])
+    further = F.when(needed.isNotNull(), F.greatest(needed - F.col("pending"), F.lit(0)))
+    counts = ["open_seats", "offers", "pending", "waitlisted"]
+    return expected.select(*POOL, *counts, chance, further.alias("further_offers"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.models import enrollment, offers, peers, returning, topics
 from seatledger.models.cross_fit import held_out_error
+from seatledger.plans.capacity.report import capacity_report
 from seatledger.run_log import log_totals
 from seatledger.school_calendar import ACTIVE_YEAR
+from seatledger.scratch import materialize
 from seatledger.sources.inputs import Inputs
 
 
@@ -25,6 +27,15 @@ def offer_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def offers_to_make(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
+    """How many further offers each school grade should make to fill its open seats."""
+    data = Inputs(spark, data_dir)
+    scored = materialize(offers.offer_yield(data.wide_export, "grade_level"))
+    log_totals(held_out_error(scored, "completed"), "mean squared error on held-out offers")
+    report = capacity_report(data.roster, data.budget, year)
+    return offers.offers_to_make(data.wide_export, scored, report)
+
+
 def grade_enrollment_model(
     spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR
 ) -> DataFrame:

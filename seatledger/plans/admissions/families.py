@@ -1,14 +1,17 @@
 """Which applications belong to the same child, and which children to the same household."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.text import digits, fold
 from seatledger.operators.components import connected_components
-from seatledger.operators.lookups import lookup
+from seatledger.operators.lookups import flag_matches, lookup
 from seatledger.operators.selection import known
 from seatledger.operators.similarity import close_pairs
 
+# What a master record says about a child.
+DETAILS = ("fname", "lname", "birth_date", "guardian_email", "guardian_phone")
+
 
 def duplicate_applicants(export: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of student ids with the same birth date and names within `max_edits` of each other."""
@@ -18,6 +21,42 @@ def duplicate_applicants(export: DataFrame, max_edits: int) -> DataFrame:
     return close_pairs(names, max_edits).toDF("student_a", "student_b", "distance")
 
 
+def master_ids(export: DataFrame, roster: DataFrame, max_edits: int) -> DataFrame:
+    """Each `student_id` with the `master_id` of its child, which is any chain of duplicate ids.
+
+    The master id is the child's smallest id on any roster, or else its smallest id.
+    """
+    pairs = duplicate_applicants(export, max_edits).toDF("a", "b", "distance")
+    chained = connected_components(pairs).toDF("student_id", "child")
+    enrolled = roster.select(F.col("student_number").alias("student_id"))
+    masters = (
+        flag_matches(chained, enrolled, ["student_id"], "rostered")
+        .groupBy("child")
+        .agg(F.min_by("student_id", F.struct(~F.col("rostered"), "student_id")).alias("master_id"))
+    )
+    return (
+        known(export.select("student_id"), "student_id")
+        .distinct()
+        .join(lookup(chained, masters, ["child"]), "student_id", "left")
+        .select("student_id", F.coalesce("master_id", "student_id").alias("master_id"))
+    )
+
+
+def master_records(export: DataFrame, master_ids: DataFrame) -> DataFrame:
+    """One row per child, with each of `DETAILS` from the latest application that states it."""
+
+    def latest(name: str) -> Column:
+        is_stated = F.trim(F.col(name).cast("string")) != ""
+        return F.max_by(name, F.when(is_stated, F.struct("submitted_at", "application_id")))
+
+    details = (
+        lookup(export, master_ids, ["student_id"], "inner")
+        .groupBy("master_id")
+        .agg(F.count("*").alias("applications"), *[latest(name).alias(name) for name in DETAILS])
+    )
+    return master_ids.groupBy("master_id").agg(F.count("*").alias("ids")).join(details, "master_id")
+
+
 def household_groups(export: DataFrame) -> DataFrame:
     """Each student's household: everyone they are linked to through guardians' emails and phones.
 

@@ -7,27 +7,34 @@ from seatledger.operators.lookups import lookup
 from seatledger.operators.matching import stable_matching
 from seatledger.operators.ordering import with_place
 from seatledger.operators.selection import first_per_key, known
+from seatledger.plans.admissions.families import household_groups
+from seatledger.plans.schools import schools_by
+from seatledger.scratch import materialize
 
 POOL = ("program_id", "grade_level")
 
 
-def waitlist_offers(export: DataFrame, report: DataFrame) -> DataFrame:
-    """Each waitlisted application's place in its pool, and whether the open seats reach it."""
+def with_open_seats(rows: DataFrame, report: DataFrame) -> DataFrame:
+    """Add the `open_seats` of each row's pool by a capacity report; 0 if full or unbudgeted."""
     free = F.sum("budgeted_enrollment") - F.max("student_count")
     pools = (
         report.groupBy(*POOL, "school_name")
         .agg(free.alias("free"))
         .groupBy(*POOL)
-        .agg(F.sum("free").alias("free"))
+        .agg(F.sum("free").alias("open_seats"))
     )
+    return lookup(rows, pools, POOL).withColumn("open_seats", F.greatest("open_seats", F.lit(0)))
+
+
+def waitlist_offers(export: DataFrame, report: DataFrame) -> DataFrame:
+    """Each waitlisted application's place in its pool, and whether the open seats reach it."""
     waiting = known(export.where(F.col("status") == "waitlisted"), *POOL).select(
         "application_id", "student_id", *POOL, _lowest_first("lottery_number").alias("priority")
     )
     return (
-        lookup(with_place(waiting, POOL, ["priority"]), pools, POOL)
-        .withColumn("open_seats", F.greatest("free", F.lit(0)))
+        with_open_seats(with_place(waiting, POOL, ["priority"]), report)
         .withColumn("gets_offer", F.col("place") <= F.col("open_seats"))
-        .drop("priority", "free")
+        .drop("priority")
     )
 
 
@@ -37,18 +44,57 @@ def seat_assignment(export: DataFrame, forecast: DataFrame) -> DataFrame:
     The result is the stable matching that is best for students: nobody loses a seat that they
     prefer to someone with a worse lottery number, and ranking choices truthfully never hurts.
     """
-    live = known(export.where(~F.col("status").eqNullSafe("withdrawn")), "student_id", *POOL)
+    return _assign(_live(export), forecast, F.lit(False)).drop("sibling_priority")
+
+
+def sibling_seat_assignment(
+    export: DataFrame,
+    forecast: DataFrame,
+    profiles: DataFrame,
+    enrolled: DataFrame,
+    school_dim: DataFrame,
+) -> DataFrame:
+    """Like `seat_assignment`, but pools first take applicants with a sibling at their school.
+
+    A sibling is any other member of the household, which the contacts of applications and of the
+    office's `profiles` make together. `enrolled` are the roster rows that cover lottery day.
+    """
+    contacts = ["guardian_email", "guardian_phone"]
+    on_file = profiles.select("student_number", *contacts)
+    everyone = export.select("student_id", *contacts).union(on_file)
+    households = materialize(household_groups(everyone))
+    seated = enrolled.select("student_number", "school_name").toDF("student_id", "school")
+    # Someone other than the applicant is at the school if the first or the last member there is.
+    members = (
+        lookup(seated, households, ["student_id"], "inner")
+        .groupBy("household_id", "school")
+        .agg(F.min("student_id").alias("first"), F.max("student_id").alias("last"))
+    )
+    live = lookup(_live(export), schools_by(school_dim, "program_id", "school"), ["program_id"])
+    live = lookup(lookup(live, households, ["student_id"]), members, ["household_id", "school"])
+    has_sibling = (F.col("first") != F.col("student_id")) | (F.col("last") != F.col("student_id"))
+    return _assign(live, forecast, has_sibling.eqNullSafe(True))
+
+
+def _live(export: DataFrame) -> DataFrame:
+    return known(export.where(~F.col("status").eqNullSafe("withdrawn")), "student_id", *POOL)
+
+
+def _assign(live: DataFrame, forecast: DataFrame, has_priority: Column) -> DataFrame:
     applications = live.select(
         F.col("student_id").alias("applicant"),
         F.struct(*POOL).alias("pool"),
-        _lowest_first("choice_rank").alias("choice"),
-        _lowest_first("lottery_number").alias("priority"),
+        _lowest_first("choice_rank").withField("sibling_priority", has_priority).alias("choice"),
+        F.struct((~has_priority).alias("later"), _lowest_first("lottery_number")).alias("priority"),
     )
     best_per_pool = first_per_key(applications, ["applicant", "pool"], ["choice"])
     pool = F.struct("program_id", F.col("grade").alias("grade_level"))
     seats = forecast.groupBy(pool.alias("pool")).agg(F.sum("new_count").alias("seats"))
     winners = stable_matching(lookup(best_per_pool, seats, ["pool"], "inner")).select(
-        F.col("applicant").alias("student_id"), "choice.application_id", "pool.*"
+        F.col("applicant").alias("student_id"),
+        "choice.application_id",
+        "pool.*",
+        "choice.sibling_priority",
     )
     return live.select("student_id").distinct().join(winners, "student_id", "left")
 

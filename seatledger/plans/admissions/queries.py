@@ -1,12 +1,18 @@
 """Admissions reports over a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.jobs import records
+from seatledger.operators.lookups import lookup
 from seatledger.plans.admissions import families, lottery, registrations
-from seatledger.plans.capacity.report import capacity_report
-from seatledger.school_calendar import ACTIVE_YEAR
+from seatledger.plans.capacity.analysis import is_enrolled_on
+from seatledger.plans.capacity.report import capacity_report, of_year
+from seatledger.school_calendar import ACTIVE_YEAR, LOTTERY_DAY, previous_year
 from seatledger.scratch import new_scratch_path
 from seatledger.sources.inputs import Inputs
+from seatledger.sources.outputs import Outputs
 from seatledger.sources.tables import StoredTable
 
 
@@ -63,11 +69,33 @@ def seat_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return lottery.seat_assignment(data.wide_export, data.forecast)
 
 
+def sibling_seat_assignment(
+    spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR, lottery_day: date = LOTTERY_DAY
+) -> DataFrame:
+    """The seat lottery for `year`, with priority where a household already holds a seat."""
+    data = Inputs(spark, data_dir)
+    enrolled = of_year(data.roster, previous_year(year)).where(is_enrolled_on(lottery_day))
+    return lottery.sibling_seat_assignment(
+        data.wide_export, data.forecast, data.student_profiles, enrolled, data.school_dim
+    )
+
+
 def duplicate_applicants(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Children who appear to have applied under two student ids."""
     return families.duplicate_applicants(Inputs(spark, data_dir).wide_export, max_edits)
 
 
+def merge_applicant_records(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Store one master record per child, and return each student id with its child's record.
+
+    The tables are written in the output folder `folder`, or else in the session's shared folder.
+    """
+    data = Inputs(spark, data_dir)
+    outputs = Outputs(spark, folder or new_scratch_path(spark, "applicants"))
+    records.merge_applicant_records(data.wide_export, data.roster, outputs)
+    return lookup(outputs.master_ids.read(), outputs.children.read(), ["master_id"])
+
+
 def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants grouped into households by their guardians' contacts."""
     return families.household_groups(Inputs(spark, data_dir).wide_export)

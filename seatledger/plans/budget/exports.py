@@ -4,13 +4,15 @@ An export arrives as one value, so it is parsed where it lies. Only its few budg
 shuffled, and only if it is the newest that its task has seen of the tab.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.cells import is_header_row
+from seatledger.functions.measures import or_zero
 from seatledger.operators.lookups import lookup
-from seatledger.operators.selection import last_per_key
+from seatledger.operators.selection import known, last_per_key
 from seatledger.plans.budget import workbook
+from seatledger.plans.capacity.report import CELL, roster_counts
 from seatledger.schemas import SHEET_CELLS, SHEET_FILES, require_columns
 from seatledger.sources.sheet_exports import csv_records
 
@@ -62,6 +64,59 @@ def unusable_exports(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*EXPORT, "status")
 
 
+def tab_status(parsed: DataFrame, school_dim: DataFrame) -> DataFrame:
+    """Each listed tab's `status`, its number of `exports`, and the `chosen` one's id and rows.
+
+    The status is 'missing' without an export, 'unusable' without a usable one, 'stale' if a newer
+    export than the chosen one is unusable, and otherwise 'ok'.
+    """
+    recency = F.struct(*RECENCY)
+    if_usable = F.when(F.col("status") == "ok", recency)
+    delivered = parsed.groupBy("tab").agg(
+        F.count("*").alias("exports"),
+        F.max(recency).alias("newest"),
+        F.max_by(F.struct("file_id", "rows"), if_usable).alias("chosen"),
+    )
+    status = (
+        F.when(F.col("exports").isNull(), "missing")
+        .when(F.col("chosen").isNull(), "unusable")
+        .when(F.col("chosen.file_id") != F.col("newest.file_id"), "stale")
+        .otherwise("ok")
+    )
+    tabs = workbook.listed_tabs(school_dim)
+    return tabs.join(delivered, "tab", "left").select(
+        *tabs.columns, status.alias("status"), or_zero("exports").alias("exports"), "chosen"
+    )
+
+
+def tabs_without_export(parsed: DataFrame, school_dim: DataFrame) -> DataFrame:
+    """The listed tabs whose school would be left without a budget, with their status."""
+    return tab_status(parsed, school_dim).where(F.col("chosen").isNull()).drop("chosen")
+
+
+def readiness(tabs: DataFrame, roster: DataFrame, year: str) -> DataFrame:
+    """Each `tab_status` with its chosen export's seats, and the roster rows that it misses."""
+    graded = F.filter("chosen.rows", lambda row: row["grade"].isNotNull())
+    seats = F.aggregate(graded["budgeted_enrollment"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+    grades = (
+        known(roster_counts(roster, year), *CELL)
+        .groupBy(F.col("school_name").alias("school"))
+        .agg(F.collect_list(F.struct("grade_level", "student_count")).alias("grades"))
+    )
+
+    def add_uncovered(rows: Column, grade: Column) -> Column:
+        is_covered = F.array_contains(graded["grade"], grade["grade_level"])
+        return rows + F.when(is_covered, 0).otherwise(grade["student_count"])
+
+    uncovered = F.aggregate("grades", F.lit(0).cast("bigint"), add_uncovered)
+    return lookup(tabs, grades, ["school"]).select(
+        *tabs.drop("chosen").columns,
+        "chosen.file_id",
+        or_zero(seats).alias("seats"),
+        or_zero(uncovered).alias("uncovered_rows"),
+    )
+
+
 def newest_exports(parsed: DataFrame) -> DataFrame:
     """Each program's newest usable export. An empty download does not hide the one before it."""
     return last_per_key(parsed.where(F.col("status") == "ok"), ["program_id"], RECENCY)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger.plans.budget import exports, totals, workbook
 from seatledger.plans.capacity.report import of_year
 from seatledger.run_log import report_problems
-from seatledger.school_calendar import ACTIVE_YEAR
-from seatledger.scratch import new_scratch_path
+from seatledger.school_calendar import ACTIVE_YEAR, COMING_YEAR
+from seatledger.scratch import materialize, new_scratch_path
 from seatledger.sources.inputs import Inputs
 from seatledger.sources.tables import StoredTable
 
@@ -16,12 +16,14 @@ def extract_budget(
 ) -> DataFrame:
     """Budget rows per school and grade from the workbook's tabs.
 
-    Listed tabs that cannot be read are logged; when `strict`, they are an error.
+    Listed tabs that cannot be read go into a stored report; when `strict`, they are an error.
     """
     data = Inputs(spark, data_dir)
-    unreadable = workbook.unreadable_tabs(data.sheet_rows, data.school_dim)
+    headers = materialize(workbook.listed_headers(data.sheet_rows, data.school_dim))
+    unreadable = workbook.unreadable_tabs(headers)
     report_problems(unreadable, "listed tabs are missing or lack a header", strict)
-    return workbook.extract_budget(data.sheet_rows, data.school_dim, year)
+    rows = workbook.as_budget(workbook.usable_rows(data.sheet_rows, headers), year)
+    return workbook.by_program_and_grade(rows)
 
 
 def budget_control_totals(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
@@ -60,6 +62,13 @@ def sheet_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_check(exports.parse_exports(data.sheet_files, data.school_dim))
 
 
+def rollover_readiness(spark: SparkSession, data_dir: str, year: str = COMING_YEAR) -> DataFrame:
+    """Whether each school has a usable export for the coming year, and who it leaves uncovered."""
+    data = Inputs(spark, data_dir)
+    parsed = exports.parse_exports(data.sheet_files, data.school_dim)
+    return exports.readiness(exports.tab_status(parsed, data.school_dim), data.roster, year)
+
+
 def sheet_rejected_rows(spark: SparkSession, data_dir: str, table: str = "") -> DataFrame:
     """The workbook rows that schools need to correct, stored in a quarantine table.
 

@@ -60,7 +60,8 @@ def classified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def attributed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted row's place in the workbook and the full name of the school it counts for."""
     data = Inputs(spark, data_dir)
-    rows = workbook.usable_rows(data.sheet_rows, data.school_dim).select(*POSITION, "program_id")
+    headers = workbook.listed_headers(data.sheet_rows, data.school_dim)
+    rows = workbook.usable_rows(data.sheet_rows, headers).select(*POSITION, "program_id")
     names = schools_by(data.school_dim, "program_id", "school", "full_name")
     return lookup_strict(rows, names, "program_id")
 

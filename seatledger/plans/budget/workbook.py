@@ -65,9 +65,14 @@ def classify_rows(body: DataFrame) -> DataFrame:
     return body.withColumn("parsed", parsed).select(*body.columns, "parsed.*")
 
 
-def usable_rows(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
-    """The grade and total rows of listed tabs, parsed and with their school."""
-    return _listed_body(grid, school_dim).where(F.col("kind").isin(*USABLE_KINDS))
+def listed_headers(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
+    """Each listed tab with its school and `header_idx`, which is null without a tab or header."""
+    return listed_tabs(school_dim).join(header_rows(grid), "tab", "left")
+
+
+def usable_rows(grid: DataFrame, headers: DataFrame) -> DataFrame:
+    """The grade and total rows under the `listed_headers`, parsed and with their school."""
+    return classify_rows(rows_below_header(grid, headers)).where(F.col("kind").isin(*USABLE_KINDS))
 
 
 def as_budget(rows: DataFrame, year: str) -> DataFrame:
@@ -82,12 +87,14 @@ def by_program_and_grade(budget: DataFrame) -> DataFrame:
 
 def extract_budget(grid: DataFrame, school_dim: DataFrame, year: str) -> DataFrame:
     """The workbook's budget rows for `year`. A grade that a tab repeats stays repeated."""
-    return by_program_and_grade(as_budget(usable_rows(grid, school_dim), year))
+    rows = usable_rows(grid, listed_headers(grid, school_dim))
+    return by_program_and_grade(as_budget(rows, year))
 
 
 def rejected_rows(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
     """The non-blank rows under a listed tab's header that give no budget row, and the reason."""
-    rows = _listed_body(grid, school_dim).where(F.col("kind").isin(*REJECTED_KINDS))
+    body = classify_rows(rows_below_header(grid, listed_headers(grid, school_dim)))
+    rows = body.where(F.col("kind").isin(*REJECTED_KINDS))
     return rows.select("tab", "row_idx", "program_id", "c0", "c1", F.col("kind").alias("reason"))
 
 
@@ -116,11 +123,6 @@ def tab_check(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_tabs(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
-    """The listed tabs that are missing from the workbook or have no header."""
-    return listed_tabs(school_dim).join(header_rows(grid), "tab", "left_anti").select("tab")
-
-
-def _listed_body(grid: DataFrame, school_dim: DataFrame) -> DataFrame:
-    headers = header_rows(grid).join(listed_tabs(school_dim), "tab")
-    return classify_rows(rows_below_header(grid, headers))
+def unreadable_tabs(headers: DataFrame) -> DataFrame:
+    """Those of the `listed_headers` whose tab is missing from the workbook or has no header."""
+    return headers.where(F.col("header_idx").isNull()).drop("header_idx")

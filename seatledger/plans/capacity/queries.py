@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.plans.capacity import analysis, checks, report
+from seatledger.plans.capacity import analysis, checks, report, transfers
 from seatledger.school_calendar import ACTIVE_YEAR, CENSUS_DAY
 from seatledger.sources.inputs import Inputs
 
@@ -55,6 +55,18 @@ def most_overfull_grades(
     return analysis.most_overfull_grades(capacity_report(spark, data_dir, year), school_dim, count)
 
 
+def overflow_transfers(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
+    """A plan that moves excess students to open seats in their network, and who finds none."""
+    school_dim = Inputs(spark, data_dir).school_dim
+    return transfers.overflow_transfers(capacity_report(spark, data_dir, year), school_dim)
+
+
+def grade_demographics(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
+    """Each school grade's students by home language, meal eligibility and special education."""
+    data = Inputs(spark, data_dir)
+    return analysis.grade_demographics(data.roster, data.student_profiles, year)
+
+
 def approx_fill_quantiles(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
     """How each grade's fill ratio is spread across schools."""
     return analysis.fill_quantiles(capacity_report(spark, data_dir, year))

@@ -108,14 +108,18 @@ def capacity_cells(report: DataFrame) -> DataFrame:
     )
 
 
-def capacity_summary(report: DataFrame, year: str) -> DataFrame:
-    """The control totals of a report, as one row."""
-    return report.agg(
-        F.lit(year).alias("year"),
+def control_totals() -> list[Column]:
+    """The aggregates that sum up a report: its rows, students and seats."""
+    return [
         F.count("*").alias("grade_rows"),
         total("student_count").alias("students"),
         total("budgeted_enrollment").alias("seats"),
-    )
+    ]
+
+
+def capacity_summary(report: DataFrame, year: str) -> DataFrame:
+    """The control totals of a report, as one row."""
+    return report.agg(F.lit(year).alias("year"), *control_totals())
 
 
 def with_seats_remaining(counts: DataFrame, budget: DataFrame, year: str) -> DataFrame:

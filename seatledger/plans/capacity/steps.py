@@ -8,10 +8,10 @@ from seatledger.operators.lookups import lookup
 from seatledger.plans.capacity import report
 from seatledger.plans.capacity.queries import capacity_report
 from seatledger.plans.capacity.report import CELL, of_year
-from seatledger.schemas import CAPACITY, ROSTER, conform
+from seatledger.schemas import CAPACITY, ROSTER, conform, no_rows
 from seatledger.school_calendar import ACTIVE_YEAR
 from seatledger.scratch import new_scratch_path
-from seatledger.sources.csv_files import MALFORMED, read_csv, write_csv
+from seatledger.sources.csv_files import CsvExport
 from seatledger.sources.inputs import Inputs
 
 
@@ -75,6 +75,6 @@ def fill_ratios(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) ->
 
 def audit_copy(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
     """The report as it reads back from CSV, where an empty school name becomes null."""
-    folder = new_scratch_path(spark, "audit-copy")
-    write_csv(capacity_report(spark, data_dir, year), folder)
-    return read_csv(spark, [folder], CAPACITY).drop(MALFORMED)
+    export = CsvExport(spark, new_scratch_path(spark, "audit-copy"), CAPACITY)
+    written = export.replace(capacity_report(spark, data_dir, year))
+    return export.read() if written else no_rows(spark, CAPACITY)

@@ -13,7 +13,7 @@ from seatledger.sources.tables import StoredTable
 def returning_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rostered students who plan to return, in next year's grade and school.
 
-    The count of each answer before any filter is logged, so that a changed form is noticed.
+    The count of each answer before any filter is stored as a report, to reveal a changed form.
     """
     data = Inputs(spark, data_dir)
     cohort = students.returning_students(data.intent, data.roster, data.school_dim)

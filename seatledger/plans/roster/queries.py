@@ -4,14 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.plans.roster import estimates, staffing, stays, trends
+from seatledger.jobs import records
+from seatledger.operators.reshape import stack
+from seatledger.plans.roster import estimates, lag, staffing, stays, trends
 from seatledger.school_calendar import (
     ACTIVE_YEAR,
     FIRST_SCHOOL_DAY,
     LAST_RECORDED_DAY,
+    previous_year,
     years_through,
 )
+from seatledger.scratch import new_scratch_path
 from seatledger.sources.inputs import Inputs
+from seatledger.sources.outputs import Outputs
 
 
 def enrollment_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +41,30 @@ def daily_enrollment(
     return stays.daily_enrollment(data.roster, data.budget, year, first_day, last_day)
 
 
+def overfull_periods(
+    spark: SparkSession, data_dir: str, untagged_year: str = previous_year(ACTIVE_YEAR)
+) -> DataFrame:
+    """The stretches of days on which a school grade held more students than seats."""
+    data = Inputs(spark, data_dir)
+    return stays.overfull_periods(data.roster, data.budget, untagged_year)
+
+
+def roster_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each school records its roster rows, and how many were missing at once."""
+    return lag.entry_lag(Inputs(spark, data_dir).roster)
+
+
+def conform_roster(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Store the clean roster and its quarantine, and return both; clean rows have no `problem`.
+
+    The tables are written in the output folder `folder`, or else in the session's shared folder.
+    """
+    data = Inputs(spark, data_dir)
+    outputs = Outputs(spark, folder or new_scratch_path(spark, "roster"))
+    records.conform_roster(data.roster, data.school_dim, outputs)
+    return stack(outputs.clean_roster.read(), outputs.quarantine("conform_roster").read())
+
+
 def teacher_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each teacher's students, with shared students split between their teachers."""
     return staffing.teacher_load(Inputs(spark, data_dir).roster)

@@ -10,7 +10,7 @@ from seatledger.functions.measures import or_zero, seats_remaining, total
 from seatledger.operators import intervals
 from seatledger.operators.lookups import lookup
 from seatledger.operators.selection import known
-from seatledger.plans.capacity.report import of_year, seat_targets
+from seatledger.plans.capacity.report import CELL, of_year, seat_targets, with_year_or
 
 ENROLLMENT = ("student_number", "school_name", "year")
 
@@ -107,6 +107,41 @@ def daily_enrollment(
     return days.join(seats, "school_name", "left").withColumn("seats_remaining", remaining)
 
 
+def overfull_periods(roster: DataFrame, budget: DataFrame, untagged_year: str) -> DataFrame:
+    """Each unbroken run of days on which a school grade had more distinct students than seats.
+
+    The count changes only where a stay starts or ends, so only those days are ever looked at.
+    `last_day` is null for a run that has no end.
+    """
+    cell = ["year", *CELL]
+    seats = (
+        seat_targets(with_year_or(budget, untagged_year))
+        .groupBy(cell)
+        .agg(F.greatest(F.sum("budgeted_enrollment"), F.lit(0)).alias("seats"))
+    )
+    by_day = Window.partitionBy(cell).orderBy("start")
+    levels = (
+        intervals.merge_intervals(_spans(roster), [*cell, "student_number"])
+        .select(*cell, F.expr("stack(2, start, 1, end, -1) AS (start, change)"))
+        .groupBy(*cell, "start")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("students", F.sum("change").over(by_day))
+        .withColumn("end", F.lead("start", default=intervals.NO_END).over(by_day))
+    )
+    overfull = levels.join(seats, cell).where(F.col("students") > F.col("seats"))
+    peak_day = F.max_by("start", F.struct("students", -F.col("start")))
+    return (
+        intervals.with_run_start(overfull, cell)
+        .groupBy(*cell, intervals.as_date(F.col("run_start")).alias("first_day"))
+        .agg(
+            intervals.as_date(F.max("end"), shift=-1).alias("last_day"),
+            F.max("seats").alias("seats"),
+            F.max("students").alias("peak_students"),
+            intervals.as_date(peak_day).alias("peak_date"),
+        )
+    )
+
+
 def _spans(roster: DataFrame) -> DataFrame:
     rows = known(roster, *ENROLLMENT, "entry_date")
     return intervals.as_intervals(rows, "entry_date", "exit_date")

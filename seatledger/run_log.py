@@ -1,56 +1,70 @@
-"""What jobs tell their operator. Only a bounded excerpt of any frame is ever fetched."""
+"""What jobs tell their operator. A report is stored whole; the log has its path and an excerpt."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from seatledger.errors import InputError
+from seatledger.scratch import shared_folder
+from seatledger.sources.tables import StoredTable
 
 log = logging.getLogger("seatledger")
 
 EXCERPT_ROWS = 20
 
 
-def log_totals(totals: DataFrame, title: str) -> Row:
+def log_totals(totals: DataFrame | Row, title: str) -> Row:
     """Log the single row of an aggregate, and return it."""
-    row = totals.first()
+    row = totals if isinstance(totals, Row) else totals.first()
     log.info("%s: %s", title, _describe(row))
     return row
 
 
-def log_rows(rows: DataFrame, title: str) -> None:
-    """Log the leading rows of a summary."""
-    log.info("%s:%s", title, _excerpt(rows.take(EXCERPT_ROWS + 1)))
+def log_rows(rows: DataFrame, title: str, table: StoredTable | None = None) -> None:
+    """Store a summary in `table`, or else in a new one in the shared folder, and log where."""
+    table = table or _new_report(rows)
+    table.replace(rows)
+    log.info("%s:%s", title, _excerpt(table))
 
 
 def report_problems(
-    problems: DataFrame, what: str, strict: bool = False, show: Sequence[str] = ()
+    problems: DataFrame,
+    what: str,
+    strict: bool = False,
+    table: StoredTable | None = None,
+    show: Sequence[str] = (),
 ) -> int:
-    """Warn of the rows in `problems` and return their number; when `strict`, raise instead.
+    """Store all `problems` like `log_rows`, warn of them and return their number.
 
-    `show` limits the columns in the message, to keep students' details out of logs.
+    When `strict`, any problem raises instead and `table` stays as it is. `show` limits the columns
+    in the message, to keep students' details out of logs.
     """
-    columns = list(show or problems.columns)
-    kinds = problems.groupBy(columns).agg(F.count("*").alias("rows"))
-    leading = kinds.orderBy(F.desc("rows"), *columns).take(EXCERPT_ROWS + 1)
-    if not leading:
-        return 0
-    count = problems.count() if len(leading) > EXCERPT_ROWS else sum(row.rows for row in leading)
-    message = f"{count} {what}:{_excerpt(leading)}"
-    if strict:
-        raise InputError(message)
-    log.warning("%s", message)
+    refused = strict and not problems.isEmpty()
+    if refused or table is None:
+        table = _new_report(problems)
+    written = Observation()
+    table.replace(problems.observe(written, F.count("*").alias("rows")))
+    if count := written.get["rows"]:
+        message = f"{count} {what}:{_excerpt(table, show)}"
+        if refused:
+            raise InputError(message)
+        log.warning("%s", message)
     return count
 
 
+def _new_report(rows: DataFrame) -> StoredTable:
+    spark = rows.sparkSession
+    return StoredTable(spark, f"{shared_folder(spark)}/seatledger-reports/{uuid.uuid4().hex}")
+
+
 def _describe(row: Row) -> str:
     return ", ".join(f"{name}={value!r}" for name, value in row.asDict().items())
 
 
-def _excerpt(rows: list[Row]) -> str:
-    lines = [_describe(row) for row in rows[:EXCERPT_ROWS]]
-    if len(rows) > EXCERPT_ROWS:
-        lines.append("and more")
+def _excerpt(table: StoredTable, show: Sequence[str] = ()) -> str:
+    rows = table.read().select(*show or "*").take(EXCERPT_ROWS)
+    lines = [*dict.fromkeys(map(_describe, rows)), f"whole report: {table.current_folders()[0]}"]
     return "".join(f"\n  {line}" for line in lines)

@@ -6,6 +6,8 @@ from datetime import date
 from seatledger.errors import InputError
 
 ACTIVE_YEAR = "26-27"
+COMING_YEAR = "27-28"
+LOTTERY_DAY = date(2026, 3, 2)
 FIRST_SCHOOL_DAY = date(2026, 8, 17)
 CENSUS_DAY = date(2026, 10, 7)
 LAST_RECORDED_DAY = date(2026, 12, 18)

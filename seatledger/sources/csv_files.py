@@ -1,12 +1,22 @@
 """CSV files with a header line, commas and standard double quoting."""
 
+import csv
+import io
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
-from seatledger.schemas import STRING
-from seatledger.sources.tables import Batch, Folders, StoredTable
+from seatledger.errors import InputError
+from seatledger.functions.cells import DECIMAL_NUMBER, is_blank
+from seatledger.functions.measures import is_finite
+from seatledger.schemas import STRING, conform, quoted, schema_of
+from seatledger.scratch import new_scratch_path
+from seatledger.sources.folders import Folder
 
 # Spark's defaults escape with a backslash, give NUL a meaning inside quotes, and trim values on
 # writing. Other tools expect none of this.
@@ -18,41 +28,135 @@ STANDARD_CSV = {
 }
 
 MALFORMED = "_malformed"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read CSV files under `schema`. A header that differs from it fails the query.
 
     The added column `MALFORMED` holds the text of each record that has the wrong number of fields
-    or an unreadable value. Spark parses only the columns that a query uses, so cache the frame
-    before filtering on that column.
+    or an unreadable value. A number must be plain and finite: not '6d', '0x1p3' or 'NaN'. Spark
+    parses only the columns that a query uses, so cache the frame before filtering on that column.
     """
-    return spark.read.options(**STANDARD_CSV).csv(
+    records = spark.read.options(**STANDARD_CSV).csv(
         list(paths),
-        schema=StructType([*schema, StructField(MALFORMED, STRING)]),
+        schema=schema_of(**dict.fromkeys([*schema.names, MALFORMED], STRING)),
         header=True,
         enforceSchema=False,
         multiLine=True,
         columnNameOfCorruptRecord=MALFORMED,
     )
+    texts = [F.col(quoted(name)) for name in schema.names]
+    values = list(map(_parse, texts, schema))
+    unreadable = reduce(or_, [text.isNotNull() & got.isNull() for text, got in zip(texts, values)])
+    record = F.coalesce(MALFORMED, F.when(unreadable, F.to_csv(F.struct(*texts), STANDARD_CSV)))
+    return records.select(*values, record).toDF(*schema.names, MALFORMED)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write one CSV file per task into the new `folder`. Null and empty text are empty fields."""
-    rows.write.options(**STANDARD_CSV).csv(folder, header=True, emptyValue="", lineSep="\n")
+def require_headers(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Refuse blank files, and no files at all, in which `read_csv` has no header to check."""
+    lines = spark.read.text(list(paths))
+    headed = lines.where(~is_blank(F.col("value"))).select("_metadata.file_path").distinct().count()
+    if headed < max(len(lines.inputFiles()), 1):
+        raise InputError(f"a CSV header is missing at {', '.join(paths)}")
 
 
-class CsvExport(StoredTable):
-    """A CSV copy of a result that is replaced whole or not at all."""
+def write_csv(rows: DataFrame, folder: str, **options: str) -> int:
+    """Write one CSV file per task into the new `folder`, and return the number of records.
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Publish `rows`. An empty result leaves the previous export in place."""
-        if not rows.isEmpty():
-            super().replace(rows, batch)
+    Null and empty text are empty fields.
+    """
+    written = Observation()
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    defaults = STANDARD_CSV | {"header": "true", "emptyValue": "", "lineSep": "\n"}
+    writer.options(**defaults | options).csv(folder)
+    return written.get["rows"]
+
+
+class CsvExport:
+    """A CSV copy of a result in a fixed folder, as `part-00000.csv` and so on, written in parallel.
+
+    Each new file takes the place of the old one of its name, and an old file too many is left with
+    just its header. The file `_STATUS` says 'complete' except while the files are being swapped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self.schema = schema
+        self._folder = Folder(spark, self.path)
+
+    def exists(self) -> bool:
+        """Whether the folder holds a complete export."""
+        return self._folder.has("_STATUS") and self._folder.read_text("_STATUS") == "complete"
+
+    def files(self) -> list[str]:
+        """The paths of the export's files."""
+        if not self.exists():
+            raise InputError(f"there is no complete CSV export at {self.path}")
+        return [f"{self.path}/{name}" for name in self._part_names()]
+
+    def read(self) -> DataFrame:
+        """The exported rows."""
+        return read_csv(self.spark, self.files(), self.schema).drop(MALFORMED)
+
+    def replace(self, rows: DataFrame) -> bool:
+        """Publish `rows`. An empty result leaves the previous export in place, and gives False."""
+        staged = f"_staging-{uuid.uuid4().hex}"
+        staging = Folder(self.spark, f"{self.path}/{staged}")
+        try:
+            rows = conform(rows, self.schema, f"the data for {self.path}")
+            if not write_csv(rows, staging.path, extension="new"):
+                return False
+            drafts = _in_task_order(staging)
+            self._folder.replace_file("_STATUS", b"changing")
+            for name in self._part_names()[len(drafts) :]:
+                self._folder.replace_file(name, _header(self.schema))
+            for number, draft in enumerate(drafts):
+                self._folder.move_into_place(f"{staged}/{draft}", f"part-{number:05d}.csv")
+            self._folder.replace_file("_STATUS", b"complete")
+            return True
+        finally:
+            staging.remove()
+
+    def _part_names(self) -> list[str]:
+        names = [name for name in self._folder.names("part-*.csv") if name[5:-4].isdigit()]
+        return sorted(names, key=len)
+
+
+def write_csv_file(rows: DataFrame, folder: str, name: str) -> bool:
+    """Make the one file `name` in `folder` hold `rows` in their order, whole or not at all.
+
+    Tasks sort and format the records; their bytes are then joined as a stream. An empty result
+    leaves the file as it is, and gives False.
+    """
+    spark = rows.sparkSession
+    if "/" in name or Folder(spark, f"{folder}/{name}").is_folder():
+        raise InputError(f"{name!r} is not the name of a file in {folder}")
+    staging = Folder(spark, new_scratch_path(spark, "records"))
+    try:
+        if not write_csv(rows, staging.path, header="false"):
+            return False
+        parts = [f"{staging.path}/{part}" for part in _in_task_order(staging)]
+        Folder(spark, folder).replace_file(name, _header(rows.schema), parts)
+        return True
+    finally:
+        staging.remove()
+
+
+def _parse(text: Column, column: StructField) -> Column:
+    value = text.try_cast(column.dataType)
+    if not isinstance(column.dataType, NumericType):
+        return value
+    spelling = WHOLE_NUMBER if isinstance(column.dataType, IntegralType) else DECIMAL_NUMBER
+    return F.when(text.rlike(spelling) & is_finite(value), value)
+
+
+def _header(schema: StructType) -> bytes:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(schema.names)
+    return line.getvalue().encode()
 
-    def _load(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return read_csv(self.spark, paths, schema).drop(MALFORMED)
 
-    def _save(self, rows: DataFrame, folder: str) -> Folders:
-        write_csv(rows, f"{self.path}/data/{folder}")
-        return {folder: None}
+def _in_task_order(folder: Folder) -> list[str]:
+    return sorted(folder.names("part-*"), key=len)

@@ -1,8 +1,11 @@
 """The few metadata operations on files that the DataFrame API does not offer."""
 
+import re
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from seatledger.errors import InputError
@@ -13,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -25,8 +29,8 @@ class Folder:
         return self.uri()
 
     def uri(self) -> str:
-        """The folder's full URI, which names the same place on every machine."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The folder's full URI for Arrow's file systems, which know S3 by its plain scheme."""
+        return re.sub("^s3a:", "s3:", self._files.makeQualified(self._path).toUri().toASCIIString())
 
     def temporary_subfolder(self) -> str:
         """Make a new subfolder with a random name, which is removed again when Spark exits."""
@@ -36,9 +40,21 @@ class Folder:
         return made.toString()
 
     def remove(self) -> None:
-        """Remove the folder. Only for one that the caller made itself, under a random name."""
+        """Remove what is at the path. Only for something that the caller made in this run."""
         self._files.delete(self._path, True)
 
+    def is_folder(self) -> bool:
+        """Whether a folder exists at the path."""
+        return self._files.isDirectory(self._path)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something called `name`."""
+        return self._files.exists(self._path_class(self._path, name))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order; none without the folder."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]
@@ -71,5 +87,29 @@ class Folder:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
 
+    def replace_file(self, name: str, start: bytes, parts: Sequence[str] = ()) -> None:
+        """Make `name` hold `start` and then the files at `parts`. Readers see all or none of it."""
+        copying, draft = self._jvm.org.apache.hadoop.io.IOUtils, f".{name}.draft"
+        with closing(self._plain_files().create(self._path_class(self._path, draft))) as stream:
+            stream.write(start)
+            for part in map(self._path_class, parts):
+                with closing(part.getFileSystem(self._files.getConf()).open(part)) as source:
+                    copying.copyBytes(source, stream, self._files.getConf(), False)
+        self.move_into_place(draft, name)
+
+    def move_into_place(self, draft: str, name: str) -> None:
+        """Rename the file `draft` to `name` in one step, superseding any file of that name."""
+        hadoop, plain = self._jvm.org.apache.hadoop.fs, self._plain_files()
+        source, target = (self._path_class(self._path, each) for each in (draft, name))
+        if plain is self._files or not plain.rename(source, target):
+            options = self._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, target, options)
+
+    def _plain_files(self) -> JavaObject:
+        """The file system without the checksum files that Hadoop puts beside local ones."""
+        return self._files.getRaw() if self._files.getScheme() == "file" else self._files
+
     def _entries(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path_class(self._path, pattern)) or []

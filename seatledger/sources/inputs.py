@@ -39,6 +39,7 @@ class Inputs:
     school_dim = _input("school_dim")
     sheet_files = _input("sheet_files")
     sheet_rows = _input("sheet_rows")
+    student_profiles = _input("student_profiles")
     wide_export = _input("wide_export")
 
     def __init__(self, spark: SparkSession, location: str) -> None:

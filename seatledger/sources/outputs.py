@@ -1,32 +1,42 @@
 """The tables that jobs and streams maintain."""
 
+from collections.abc import Sequence
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
 from seatledger.schemas import BUDGET, CAPACITY, FULL_GRADES
 from seatledger.sources.csv_files import CsvExport
-from seatledger.sources.tables import KeyedTable, StoredTable, YearTable
+from seatledger.sources.stream_state import History, KeyedTable
+from seatledger.sources.tables import KEPT_VERSIONS, StoredTable, YearTable
+
+Table = TypeVar("Table", bound=StoredTable | KeyedTable)
 
 
 class Outputs:
     """The output tables of one deployment, each in a subfolder of `folder`.
 
     Stream checkpoints lie there too, because they record what the tables already hold. Copy,
-    restore or retire the folder as a whole.
+    restore or retire the folder as a whole. Of the versions of a table that one run writes, the
+    latest `kept_versions` stay on disk.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, kept_versions: int = KEPT_VERSIONS
+    ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.kept_versions = kept_versions
 
     @property
     def budget(self) -> YearTable:
         """Seat targets of all years."""
-        return YearTable(self.spark, f"{self.folder}/budget", BUDGET)
+        return self._table(YearTable, "budget", BUDGET)
 
     @property
     def capacity(self) -> StoredTable:
         """The live capacity report, of the active year only."""
-        return StoredTable(self.spark, f"{self.folder}/capacity", CAPACITY)
+        return self._table(StoredTable, "capacity", CAPACITY)
 
     @property
     def capacity_csv(self) -> CsvExport:
@@ -36,50 +46,76 @@ class Outputs:
     @property
     def demographics(self) -> StoredTable:
         """The live capacity beside the make-up of each grade's students."""
-        return StoredTable(self.spark, f"{self.folder}/demographics")
+        return self._table(StoredTable, "demographics")
 
     @property
     def frozen_capacity(self) -> YearTable:
         """The live report of each past year, as it stood when that year was closed."""
-        return YearTable(self.spark, f"{self.folder}/frozen_capacity", CAPACITY)
+        return self._table(YearTable, "frozen_capacity", CAPACITY)
 
     @property
     def capacity_history(self) -> YearTable:
         """The capacity of every budget year, recomputed from today's roster."""
-        return YearTable(self.spark, f"{self.folder}/capacity_history", CAPACITY)
+        return self._table(YearTable, "capacity_history", CAPACITY)
+
+    @property
+    def clean_roster(self) -> StoredTable:
+        """The distinct, usable roster rows, with their spellings repaired."""
+        return self._table(StoredTable, "clean_roster")
+
+    @property
+    def children(self) -> StoredTable:
+        """One master record per child who applied, under however many student ids."""
+        return self._table(StoredTable, "children")
+
+    @property
+    def master_ids(self) -> StoredTable:
+        """The master id of each applicant's student id."""
+        return self._table(StoredTable, "master_ids")
 
     @property
     def latest_intent(self) -> KeyedTable:
         """Each student's latest response on returning."""
-        return KeyedTable(self.spark, f"{self.folder}/latest_intent", ["student_id"])
+        return self._table(KeyedTable, "latest_intent", ["student_id"])
 
     @property
     def new_students(self) -> StoredTable:
         """One cohort row per completed registration."""
-        return StoredTable(self.spark, f"{self.folder}/new_students")
+        return self._table(StoredTable, "new_students")
 
     @property
     def registration_pace(self) -> KeyedTable:
         """Registrations per program, by day and by trailing week."""
-        return KeyedTable(self.spark, f"{self.folder}/registration_pace", ["program_id", "on_date"])
+        return self._table(KeyedTable, "registration_pace", ["program_id", "on_date"], summed=True)
 
     def full_grade_alerts(self, year: str) -> StoredTable:
         """The school grades whose roster for `year` has reached their seats."""
-        return StoredTable(self.spark, f"{self.folder}/full_grade_alerts_{year}", FULL_GRADES)
+        return self._table(StoredTable, f"full_grade_alerts_{year}", FULL_GRADES)
 
     def registration_status(self, year: str) -> KeyedTable:
         """Whether and when each registration's student was entered on the roster for `year`."""
-        path = f"{self.folder}/registration_status_{year}"
-        return KeyedTable(self.spark, path, ["registration_id"])
+        return self._table(KeyedTable, f"registration_status_{year}", ["registration_id"])
 
     def quarantine(self, job: str) -> StoredTable:
         """The input rows that `job` set aside."""
-        return StoredTable(self.spark, f"{self.folder}/quarantine/{job}")
+        return self._table(StoredTable, f"quarantine/{job}")
+
+    def report(self, name: str) -> StoredTable:
+        """The whole of a report from the latest run, of which the log has an excerpt."""
+        return self._table(StoredTable, f"reports/{name}")
 
     def state(self, name: str) -> StoredTable:
         """What an incremental job carries from one batch to the next."""
-        return StoredTable(self.spark, f"{self.folder}/state/{name}")
+        return self._table(StoredTable, f"state/{name}")
+
+    def history(self, name: str, keys: Sequence[str]) -> History:
+        """Past rows of a feed, which a stream looks up by `keys`."""
+        return self._table(History, f"history/{name}", keys)
 
     def checkpoint(self, stream: str) -> str:
         """Where `stream` records its progress."""
         return f"{self.folder}/checkpoints/{stream}"
+
+    def _table(self, kind: type[Table], name: str, *details: object, **options: bool) -> Table:
+        path = f"{self.folder}/{name}"
+        return kind(self.spark, path, *details, **options, kept_versions=self.kept_versions)

@@ -5,7 +5,6 @@ whether it lies above or below the header, and Spark's CSV source does not expos
 file is split into records by an expression, which numbers them the same way on every attempt.
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -66,8 +65,6 @@ def write_export_folder(exports: DataFrame, folder: str) -> None:
     A retried task writes the same bytes again, and the index is committed only after all files.
     """
     location = Folder(exports.sparkSession, folder).create()
-    # Arrow knows Hadoop's S3 connector by its plain scheme.
-    location = re.sub("^s3a:", "s3:", location)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = arrow_files.FileSystem.from_uri(location)

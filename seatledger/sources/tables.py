@@ -3,13 +3,17 @@
 Overwriting a Parquet folder deletes the old rows before the new ones are safe, and cannot read
 from the folder it writes. So every change here writes a new folder under `data/`, and then adds a
 small numbered file under `versions/` that lists the folders now making up the table. Readers follow
-the highest number. Nothing is ever overwritten or deleted. Each table takes one writer at a time.
+the highest number. Each table takes one writer at a time.
+
+A run removes what it wrote itself once that is superseded, so a stream's storage stays bounded. It
+never removes what it merely found; `unused_paths` lists that for the storage's retention policy.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from seatledger.errors import ConcurrentWriteError, InputError
-from seatledger.operators.lookups import lookup
-from seatledger.operators.selection import last_per_key
-from seatledger.schemas import conform, no_rows
+from seatledger.schemas import conform, no_rows, quoted
 from seatledger.sources.folders import Folder
 
 # A table's data folders. Where the table is kept by year, each has the year of its rows.
@@ -27,12 +29,22 @@ Folders = dict[str, str | None]
 
 MAX_FOLDERS = 32
 
+# How many of the latest versions stay readable, for readers that began before the last change.
+KEPT_VERSIONS = 3
+
+# By table, what this run has written there and not yet removed, and the last version that used it.
+_own_paths: defaultdict[str, dict[str, int]] = defaultdict(dict)
+
 
 class Batch(NamedTuple):
-    """Names a delivery of rows, so that a table takes it once. A source's numbers must rise."""
+    """Names a delivery of rows, so that a table takes it once. A source's numbers must rise.
+
+    `origin` names whatever counts the numbers, such as a stream's checkpoint.
+    """
 
     source: str
     number: int = 0
+    origin: str | None = None
 
 
 @dataclass(frozen=True)
@@ -43,27 +55,49 @@ class Version:
     schema: dict | None = None
     folders: Folders = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    origins: dict[str, str] = field(default_factory=dict)
+    view: str | None = None
 
     def holds(self, batch: Batch | None) -> bool:
-        """Whether `batch` has been applied."""
-        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
+        """Whether `batch` has been applied. Numbers from another origin cannot tell, and raise."""
+        if batch is None:
+            return False
+        if self.origins.get(batch.source, batch.origin) != batch.origin:
+            raise InputError(
+                f"the table holds batches of {batch.source} from another checkpoint; "
+                "restore that checkpoint, or start with a new output folder"
+            )
+        return self.batches.get(batch.source, -1) >= batch.number
 
 
 class StoredTable:
     """A Parquet table at `path`. Rows are cast to `schema` on writing, if one is declared."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
+        if kept_versions < 1:
+            raise InputError("a table must keep at least its current version")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
+        self.kept_versions = kept_versions
         self._versions = Folder(spark, f"{self.path}/versions")
 
+    def version(self) -> int:
+        """How many changes have completed."""
+        return self._current().number
+
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._current().number > 0
+        return self.version() > 0
 
     def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them whatever is written later."""
+        """The current rows. The frame keeps showing them while they are among `kept_versions`."""
         version = self._existing()
         return self._read(version, list(version.folders))
 
@@ -76,14 +110,29 @@ class StoredTable:
         version = self._current()
         self._store(version, rows, version.folders, batch)
 
-    def is_fragmented(self) -> bool:
-        """Whether so many appends have piled up that the table is worth rewriting."""
-        return len(self._current().folders) > MAX_FOLDERS
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once appends have piled up, rewrite the recent folders as one, through `combine`.
 
-    def compact(self) -> None:
-        """Rewrite a fragmented table into one folder. Its rows stay the same."""
-        if self.is_fragmented():
-            self.replace(self.read())
+        A folder is left alone until those after it are together as large. So a row is rewritten
+        only a logarithmic number of times, and small appends never rewrite a large table.
+        """
+        version = self._current()
+        names = list(version.folders)
+        if len(names) > MAX_FOLDERS:
+            sizes = [Folder(self.spark, f"{self.path}/data/{name}").size() for name in names]
+            outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            first = next(outgrown, len(names) - 2)
+            kept = {name: version.folders[name] for name in names[:first]}
+            self._store(version, combine(self._read(version, names[first:])), kept)
+
+    def serve_as(self, view: str) -> None:
+        """Show the current rows in the catalog view `view`, now and after every later change."""
+        version = self._existing()
+        if version.view == view:
+            self._point_view(version)
+        else:
+            schema = StructType.fromJson(version.schema)
+            self._commit(replace(version, view=view), schema, version.folders)
 
     def add_column_if_missing(self, name: str, kind: DataType) -> bool:
         """Add a column that is null in all stored rows, without a rewrite. False if present."""
@@ -149,11 +198,50 @@ class StoredTable:
         self, previous: Version, schema: StructType, folders: Folders, batch: Batch | None = None
     ) -> None:
         nullable = StructType([StructField(column.name, column.dataType) for column in schema])
-        batches = previous.batches | ({batch.source: batch.number} if batch else {})
-        version = Version(previous.number + 1, nullable.jsonValue(), folders, batches)
-        text = json.dumps(asdict(version))
-        if not self._versions.create_text(f"{version.number:012d}.json", text):
+        version = replace(
+            previous, number=previous.number + 1, schema=nullable.jsonValue(), folders=folders
+        )
+        if batch:
+            origins = previous.origins | ({batch.source: batch.origin} if batch.origin else {})
+            batches = previous.batches | {batch.source: batch.number}
+            version = replace(version, batches=batches, origins=origins)
+        name = f"{version.number:012d}.json"
+        overtaken = (self._versions.last_name("*.json") or "") > name
+        if overtaken or not self._versions.create_text(name, json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
+        if version.view:
+            self._point_view(version)
+        made = _data_paths(folders) - _data_paths(previous.folders)
+        self._retire(version, made | {f"versions/{name}"})
+
+    def _point_view(self, version: Version) -> None:
+        def select(present: Sequence[str], source: str) -> str:
+            values = [
+                f"CAST({quoted(column.name) if column.name in present else 'NULL'} "
+                f"AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+                for column in StructType.fromJson(version.schema)
+            ]
+            return f"SELECT {', '.join(values)} FROM {source}"
+
+        paths = [f"{self.path}/data/{folder}" for folder in version.folders]
+        parts = [select(self.spark.read.parquet(p).columns, f"parquet.{quoted(p)}") for p in paths]
+        query = " UNION ALL ".join(parts) or select([], "range(0)")
+        name = ".".join(map(quoted, version.view.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+    def _retire(self, version: Version, made: set[str]) -> None:
+        """Note what this run `made` for `version`, and remove its own paths that are out of use."""
+        own = _own_paths[self.path]
+        in_use = made | (_data_paths(version.folders) & own.keys())
+        own.update(dict.fromkeys(in_use, version.number))
+        for path, last_used in list(own.items()):
+            if last_used <= version.number - self.kept_versions:
+                Folder(self.spark, f"{self.path}/{path}").remove()
+                del own[path]
+
+
+def _data_paths(folders: Folders) -> set[str]:
+    return {f"data/{folder.partition('/')[0]}" for folder in folders}
 
 
 class YearTable(StoredTable):
@@ -200,34 +288,3 @@ def _year_of(tag: str) -> str | None:
 
 def _without(version: Version, year: str | None) -> Folders:
     return {name: tag for name, tag in version.folders.items() if tag != year}
-
-
-class KeyedTable:
-    """A table with one current row per key, for frequent small upserts.
-
-    An upsert writes only its own rows, and reading takes the newest row of each key. Superseded
-    rows are dropped whenever the upserts have fragmented the table.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self.keys = keys
-        self.changes = StoredTable(spark, path)
-
-    def exists(self) -> bool:
-        """Whether any upsert has completed."""
-        return self.changes.exists()
-
-    def read(self, with_keys_of: DataFrame | None = None) -> DataFrame:
-        """The current row of each key, or of just the keys that occur in `with_keys_of`."""
-        changes = self.changes.read()
-        if with_keys_of is not None:
-            wanted = with_keys_of.select(*self.keys).distinct()
-            changes = lookup(changes, wanted, self.keys, "left_semi", null_matches=self.keys)
-        return last_per_key(changes, self.keys, ["_change"]).drop("_change")
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert or replace `rows`, one per key, unless `batch` has been applied before."""
-        earlier_changes = len(self.changes.current_folders()) if self.exists() else 0
-        self.changes.append(rows.withColumn("_change", F.lit(earlier_changes)), batch)
-        if self.changes.is_fragmented():
-            self.changes.replace(self.read().withColumn("_change", F.lit(0)))

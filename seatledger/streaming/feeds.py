@@ -1,17 +1,21 @@
 """Reading feeds, and handing their batches to the code that stores them."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seatledger.run_log import log
 from seatledger.schemas import no_rows
 from seatledger.scratch import cached
+from seatledger.sources.folders import Folder
 from seatledger.sources.outputs import Outputs
-from seatledger.sources.tables import Batch, KeyedTable, StoredTable
+from seatledger.sources.tables import Batch, StoredTable
+
+LANES = 256
 
 
 def read_feed(
@@ -24,19 +28,13 @@ def read_feed(
     return reader.parquet(str(folder))
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first delivers it. Needs update mode.
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """One row of a stream per `key`, in the batch that first delivers it. State holds only keys.
 
-    `dropDuplicates` would send every copy of a much repeated row to one task. An aggregate merges
-    copies before the shuffle, and a row is new for as long as all its copies bear one batch's time.
+    Copies are first dropped within lanes, so that those of one much repeated row reach many tasks.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    laned = stream.withColumn("_lane", F.spark_partition_id() % LANES)
+    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
 
 def start_stream(
@@ -47,25 +45,30 @@ def start_stream(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `store` with each batch of `stream`, which is cached for as long as the call lasts."""
+    """Call `store` with each batch of `stream`, which is cached for as long as the call lasts.
+
+    A batch bears the id of its checkpoint, so a table refuses a stream that has lost its own and
+    counts from 0 again.
+    """
+    checkpoint = Folder(outputs.spark, outputs.checkpoint(name))
 
     def handle(rows: DataFrame, number: int) -> None:
-        with cached(rows):
+        batch = Batch(name, number, json.loads(checkpoint.read_text("metadata"))["id"])
+        # A stateful stream's own session has adaptive execution off. The union moves the rows to
+        # the caller's session, whose joins can split hot keys.
+        with cached(no_rows(outputs.spark, rows.schema).union(rows)) as moved:
             # Spark saves a batch's state only once all of it is read, which `store` may not do.
-            log.info("%s: batch %d has %d rows", name, number, rows.count())
-            # A stateful stream's own session has adaptive execution off. The union moves the rows
-            # to the caller's session, whose joins can split hot keys.
-            store(no_rows(outputs.spark, rows.schema).union(rows), Batch(name, number))
+            log.info("%s: batch %d has %d rows", name, number, moved.count())
+            store(moved, batch)
 
-    return _writer(stream, name, outputs, interval, output_mode).foreachBatch(handle).start()
-
-
-def start_upserts(
-    aggregate: DataFrame, name: str, outputs: Outputs, table: KeyedTable, interval: str | None
-) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregate into `table` whenever they change."""
-    writer = _writer(aggregate, name, outputs, interval, "update")
-    return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint.path)
+        .trigger(**trigger)
+        .foreachBatch(handle)
+        .start()
+    )
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch: Batch) -> None:
@@ -83,14 +86,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _writer(
-    stream: DataFrame, name: str, outputs: Outputs, interval: str | None, output_mode: str
-) -> DataStreamWriter:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", outputs.checkpoint(name))
-        .trigger(**trigger)
-    )

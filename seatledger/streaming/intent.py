@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seatledger.plans.cohort.answers import latest_answers
 from seatledger.sources.outputs import Outputs
 from seatledger.sources.quarantine import set_aside
-from seatledger.streaming.feeds import append_once, start_stream, start_upserts
+from seatledger.streaming.feeds import append_once, start_stream
 
 STORED_COLUMNS = (
     "student_id",
@@ -32,7 +32,8 @@ def maintain_latest_intent(
     latest = latest_answers(intent.select(*STORED_COLUMNS))
     anonymous = set_aside(intent.where(F.col("student_id").isNull()), "intent", "null_student_id")
     quarantine = partial(append_once, outputs.quarantine("latest_intent"))
+    upsert = outputs.latest_intent.upsert
     return [
-        start_upserts(latest, "latest_intent", outputs, outputs.latest_intent, interval),
+        start_stream(latest, "latest_intent", outputs, upsert, interval, "update"),
         start_stream(anonymous, "anonymous_responses", outputs, quarantine, interval),
     ]

@@ -41,8 +41,8 @@ def append_new_students(
         rows = students.select("registration_id", *PLACEMENT, "completed_at")
         append_once(outputs.new_students, rows, batch)
 
-    unseen = first_copies(registrations.select(*REGISTRATION_COLUMNS, *kept))
-    return [start_stream(unseen, "new_students", outputs, store, interval, "update")]
+    unseen = first_copies(registrations.select(*REGISTRATION_COLUMNS, *kept), "registration_id")
+    return [start_stream(unseen, "new_students", outputs, store, interval)]
 
 
 def track_registration_pace(
@@ -51,20 +51,18 @@ def track_registration_pace(
     """Keep each program's registrations per day and over the trailing seven days.
 
     A registration counts toward its own date and the six that follow, so a late one corrects
-    exactly those seven rows. Unknown schools are counted together under a null program.
+    exactly those seven rows. Unknown schools are counted together under a null program. A batch
+    writes only what it adds, and reads no stored count.
     """
     pace = outputs.registration_pace
 
     def store(fresh: DataFrame, batch: Batch) -> None:
-        counts = _count_toward_week(fresh, school_dim)
-        if pace.exists():
-            counts = stack(counts, pace.read(with_keys_of=counts))
         sums = [F.sum(name).alias(name) for name in ("day_count", "week_count")]
-        pace.upsert(counts.groupBy(pace.keys).agg(*sums), batch)
+        pace.upsert(_count_toward_week(fresh, school_dim).groupBy(pace.keys).agg(*sums), batch)
 
-    timed = known(registrations, "completed_at")
-    unseen = first_copies(timed.select("registration_id", "school_name", "completed_at"))
-    return [start_stream(unseen, "registration_pace", outputs, store, interval, "update")]
+    needed = registrations.select("registration_id", "school_name", "completed_at")
+    unseen = first_copies(known(needed, "completed_at"), "registration_id")
+    return [start_stream(unseen, "registration_pace", outputs, store, interval)]
 
 
 def _count_toward_week(registrations: DataFrame, school_dim: DataFrame) -> DataFrame:
@@ -89,21 +87,17 @@ def match_to_roster(
     """Keep one status per registration: whether and when its student was entered on a roster.
 
     An outer join of two streams needs watermarks, which would drop late rows. So both feeds run
-    through one stream, and each batch matches again the registrations that it can affect.
+    through one stream, and each batch matches again the registrations that it can affect. It reads
+    only the part of the history in which its own students lie.
     """
-    entries = outputs.state(f"roster_entries_{year}")
+    history = outputs.history(f"registrations_and_entries_{year}", ["student_id"])
     statuses = outputs.registration_status(year)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        entered = known(rows, "recorded_at").select("student_id", "recorded_at")
-        append_once(entries, entered.distinct(), batch)
-        affected = known(rows, "registration_id").select(*REGISTRATION)
-        if statuses.exists():
-            # Only a registration's status ever changes, so any stored version of it will do.
-            earlier = _of_students(statuses.changes.read(), entered)
-            affected = affected.union(earlier.select(*REGISTRATION))
-        with cached(affected.distinct()) as pending:
-            statuses.upsert(roster_status(pending, _of_students(entries.read(), rows)))
+        append_once(history, known(rows, "student_id").distinct(), batch)
+        with cached(history.read_for(rows)) as related:
+            affected = known(stack(rows, related), "registration_id").select(*REGISTRATION)
+            statuses.upsert(roster_status(affected.distinct(), related), batch)
 
     entry_feed = known(of_year(roster, year), "student_number", "recorded_at").select(
         F.col("student_number").alias("student_id"), "recorded_at"
@@ -123,7 +117,3 @@ def roster_status(registrations: DataFrame, entries: DataFrame) -> DataFrame:
         F.when(is_match, following).alias("rostered_at"),
         F.when(is_match, "rostered").otherwise("unmatched").alias("status"),
     )
-
-
-def _of_students(rows: DataFrame, students: DataFrame) -> DataFrame:
-    return lookup(rows, students.select("student_id").distinct(), ["student_id"], "left_semi")

@@ -1,7 +1,5 @@
 """Streams over the roster feed. The budget is the one that was current when a stream started."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +14,7 @@ from seatledger.plans.capacity.report import CELL, of_year
 from seatledger.schemas import FULL_GRADES, ROSTER, no_rows
 from seatledger.scratch import cached
 from seatledger.sources.outputs import Outputs
+from seatledger.sources.stream_state import History
 from seatledger.sources.tables import Batch
 from seatledger.streaming.feeds import append_once, start_stream
 
@@ -25,23 +24,31 @@ def maintain_capacity(
 ) -> list[StreamingQuery]:
     """Keep the live capacity table current, and quarantine the year's rows without a grade.
 
-    Spark's state holds one count per school and grade, so a batch never rereads older rows.
+    One count per school and grade is stored, so a batch never rereads older rows. Every start
+    publishes from the counts so far, so the table shows this year and this budget at once.
     """
     report.require_capacity_columns(roster, budget)
     targets = report.seat_targets(of_year(budget, year))
+    counted = outputs.state(f"streamed_counts_{year}")
+    quarantine = outputs.quarantine("capacity_stream")
+
+    def counts_so_far() -> DataFrame:
+        if counted.exists():
+            return counted.read()
+        return report.roster_counts(no_rows(outputs.spark, ROSTER), year)
 
-    def publish(counts: DataFrame, _: Batch | None = None) -> None:
-        outputs.capacity.replace(report.capacity_rows(targets, counts))
+    def publish() -> None:
+        outputs.capacity.replace(report.capacity_rows(targets, counts_so_far()))
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        append_once(quarantine, checks.ungraded_roster_rows(rows, year), batch)
+        counts = stack(counts_so_far(), rows.select(*CELL, F.lit(1).alias("student_count")))
+        summed = counts.groupBy(*CELL).agg(F.sum("student_count").alias("student_count"))
+        counted.replace(summed, batch)
+        publish()
 
-    if not outputs.capacity.exists():
-        publish(report.roster_counts(no_rows(outputs.spark, ROSTER), year))
-    counts = report.roster_counts(roster, year)
-    ungraded = checks.ungraded_roster_rows(roster, year)
-    quarantine = partial(append_once, outputs.quarantine("capacity_stream"))
-    return [
-        start_stream(counts, f"capacity_{year}", outputs, publish, interval, "complete"),
-        start_stream(ungraded, f"ungraded_rows_{year}", outputs, quarantine, interval),
-    ]
+    publish()
+    return [start_stream(of_year(roster, year), f"capacity_{year}", outputs, store, interval)]
 
 
 def alert_full_grades(
@@ -53,14 +60,14 @@ def alert_full_grades(
     filled. That history is consulted only for grades that fill now, or get a row from before then.
     """
     seats = report.seats_per_cell(budget, year).where(F.col("seats") > 0)
-    arrivals = outputs.state(f"alert_arrivals_{year}")
+    arrivals = outputs.history(f"alert_arrivals_{year}", CELL)
     progress = outputs.state(f"alert_progress_{year}")
 
     def store(rows: DataFrame, batch: Batch) -> None:
         append_once(arrivals, rows.groupBy(*CELL, "recorded_at").count(), batch)
         before = progress.read() if progress.exists() else no_rows(outputs.spark, FULL_GRADES)
         with cached(_advance(before, rows, seats)) as cells:
-            progress.replace(_with_fill_times(cells, arrivals.read()), batch)
+            progress.replace(_with_fill_times(cells, arrivals), batch)
         outputs.full_grade_alerts(year).replace(known(progress.read(), "filled_at"))
 
     timed = known(of_year(roster, year).select(*CELL, "recorded_at"), *CELL, "recorded_at")
@@ -88,14 +95,14 @@ def _advance(before: DataFrame, rows: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
-def _with_fill_times(cells: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _with_fill_times(cells: DataFrame, arrivals: History) -> DataFrame:
     """Work out `filled_at` for the full cells that lack it."""
     time = F.col("recorded_at")
     is_due = F.col("filled_at").isNull() & (F.col("student_count") >= F.col("seats"))
     due = cells.where(is_due)
     if due.isEmpty():
         return cells
-    history = lookup(arrivals, due, CELL, "inner")
+    history = lookup(arrivals.read_for(due), due, CELL, "inner")
     timed = (
         running_sum(history, CELL, [time], minute_number(time), so_far=F.col("count"))
         .where(F.col("so_far") >= F.col("seats"))

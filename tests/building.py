@@ -25,6 +25,10 @@ FORECAST = (
     "program_id bigint, school string, grade bigint, new_count bigint, returning_count bigint, "
     "total_enrollment bigint, budgeted_enrollment bigint"
 )
+PROFILES = (
+    "student_number bigint, guardian_email string, guardian_phone string, home_language string, "
+    "meal_eligibility string, special_education boolean"
+)
 
 
 def arrow_table(schema: StructType | str, records) -> pa.Table:

@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from seatledger import schemas
-from tests.building import EXPORT, FORECAST, GRID, HEADER, arrow_table
+from tests.building import EXPORT, FORECAST, GRID, HEADER, PROFILES, arrow_table
 
 SCHOOLS = ["AE", "AE", "AE", "BM", "BM", "ae", " AE", "", "Ñ", "\U0001f3eb", "Ａ", 'a,"b"\r\nc']
 FULL_NAMES = ["Alder Elementary", "Alder Elementar", "Birch Middle", "Río", "Ri\u0301o", "x", ""]
@@ -120,6 +120,11 @@ def write(folder: Path, seed: int, size: int = 1) -> str:
         fields = fed[0] + dice.choice([0, 0, 0, 100]), fed[1], fed[4], fed[5], "code", fed[7]
         return *who, *seat, *progress, *[pick([value]) for value in fields]
 
+    def profile(number):
+        contacts = pick([f"kin{dice.randrange(400)}@example.org"]), pick(["12", ""])
+        home = pick(["English", " ENGLISH", "Spanish", ""]), pick(["F", "reduced ", "paid", ""])
+        return number, *contacts, *home, pick([True, False])
+
     def plan():
         return pick(PROGRAMS), pick(SCHOOLS), pick(GRADES), *[pick(range(-1, 4)) for _ in range(4)]
 
@@ -136,6 +141,7 @@ def write(folder: Path, seed: int, size: int = 1) -> str:
         "registrations": (schemas.REGISTRATIONS, dice.with_copies(registrations)),
         "wide_export": (EXPORT, [application(number) for number in range(250 * size)]),
         "forecast": (FORECAST, dice.with_copies([plan() for _ in range(80 * size)])),
+        "student_profiles": (PROFILES, [profile(number) for number in range(0, 90 * size, 2)]),
     }
     for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(schema, rows), Path(folder, f"{name}.parquet"))

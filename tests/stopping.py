@@ -24,15 +24,18 @@ def stop_at_commit(folder: str, number: int, after: bool = False):
 
 
 def stoppable_commits():
-    """A patch under which table commits obey `stop_at_commit`."""
-    commit = Folder.create_text
-
-    def stoppable(versions, name, text):
-        for folder, (commits, number, after) in list(PLANNED_STOPS.items()):
-            if versions.path.startswith(f"{folder}/") and next(commits) == number:
-                if after:
-                    commit(versions, name, text)
-                raise Stopped
-        return commit(versions, name, text)
-
-    return mock.patch.object(Folder, "create_text", stoppable)
+    """A patch under which table commits and swaps of files obey `stop_at_commit`."""
+
+    def stoppable(commit):
+        def run(place, *arguments):
+            for folder, (commits, number, after) in list(PLANNED_STOPS.items()):
+                if place.path.startswith(f"{folder}/") and next(commits) == number:
+                    if after:
+                        commit(place, *arguments)
+                    raise Stopped
+            return commit(place, *arguments)
+
+        return run
+
+    names = ("create_text", "move_into_place")
+    return mock.patch.multiple(Folder, **{name: stoppable(getattr(Folder, name)) for name in names})

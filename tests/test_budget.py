@@ -8,7 +8,7 @@ from seatledger.jobs.capacity import publish_capacity
 from seatledger.jobs.rollover import roll_over_year
 from seatledger.plans.budget import totals
 from seatledger.plans.budget import workbook as extraction
-from seatledger.schemas import BUDGET, ROSTER, SHEET_FILES
+from seatledger.schemas import BUDGET, ROSTER, SCHOOL_DIM, SHEET_FILES
 from seatledger.sources.outputs import Outputs
 from tests.building import HEADER, YEAR, assert_rows, frame, ordered, workbook
 from tests.stopping import Stopped, stop_at_commit
@@ -98,7 +98,7 @@ def test_an_empty_extract_leaves_even_the_schema_untouched(outputs, schools):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("commit", range(3))
+@pytest.mark.parametrize("commit", range(4))
 def test_a_stopped_migration_loses_nothing_and_can_be_completed(spark, tmp_path, schools, commit):
     outputs = Outputs(spark, tmp_path / str(commit))
     legacy = [row[:4] for row in STORED * 2]
@@ -126,7 +126,7 @@ def test_the_newest_usable_export_of_each_tab_is_loaded(outputs, schools, caplog
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("commit", range(6))
+@pytest.mark.parametrize("commit", range(11))
 def test_a_rollover_ends_the_same_after_a_stop_at_any_step(spark, tmp_path, schools, commit):
     outputs = Outputs(spark, tmp_path / str(commit))
     roster = frame(ROSTER, [(1, "ZZ", 3, YEAR), (1, "BM", 6, "27-28")])
@@ -143,3 +143,31 @@ def test_a_rollover_ends_the_same_after_a_stop_at_any_step(spark, tmp_path, scho
     assert_rows(outputs.capacity.read(), live)
     assert_rows(outputs.capacity_csv.read(), live)
     assert_rows(outputs.budget.read().where("year <> '27-28'"), [*KEPT, STORED[2]])
+
+
+def test_reports_name_every_bad_tab_and_export(outputs, schools, caplog):
+    others = frame(SCHOOL_DIM, [(100 + n, f"S{n}", f"School {n}", f"Tab {n}") for n in range(50)])
+    listed, bad_tabs = schools.union(others), [(f"Tab {number}",) for number in range(50)]
+    load_workbook(workbook(BOTH_TABS), listed, YEAR, "25-26", outputs)
+    assert_rows(outputs.report("unreadable_tabs").read().select("tab"), bad_tabs)
+
+    files = exports(("Birch", 1, ["6,2"]), *[(tab, 1, []) for (tab,) in bad_tabs])
+    load_exports(files, listed, "27-28", "25-26", outputs)
+    assert_rows(outputs.report("unusable_exports").read().select("tab"), bad_tabs)
+    assert_rows(
+        outputs.report("tabs_without_export").read().select("tab", "status"),
+        [("Alder Elem.", "missing"), *[(tab, "unusable") for (tab,) in bad_tabs]],
+    )
+    assert outputs.report("unusable_exports").current_folders()[0] in caplog.text
+
+
+def test_a_tab_without_export_stops_a_strict_rollover_before_any_write(outputs, schools, tmp_path):
+    roster = frame(ROSTER, [(1, "ZZ", 3, YEAR)])
+    import_budget(frame(BUDGET, STORED), outputs)
+    publish_capacity(roster, outputs.budget.read(), YEAR, outputs)
+    before, files = set(tmp_path.rglob("*")), exports(("Birch", 1, ["6,2"]))
+    with pytest.raises(InputError, match="Alder Elem.") as refusal:
+        roll_over_year(roster, files, schools, YEAR, "27-28", outputs, strict=True)
+    assert set(tmp_path.rglob("*")) == before
+    report = outputs.spark.read.parquet(str(refusal.value).split("whole report: ")[1])
+    assert_rows(report.select("tab"), [("Alder Elem.",)])

@@ -1,4 +1,7 @@
+import csv
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -103,7 +106,7 @@ def test_an_empty_report_empties_the_table_but_not_the_csv(published, roster, bu
     assert_rows(published.capacity_csv.read(), STALE)
 
 
-@pytest.mark.parametrize("commit", range(3))
+@pytest.mark.parametrize("commit", range(5))
 def test_a_rerun_completes_a_stopped_refresh(published, roster, budget, commit):
     with stop_at_commit(published.folder, commit), pytest.raises(Stopped):
         jobs.publish_capacity(roster, budget, YEAR, published)
@@ -123,6 +126,8 @@ def test_malformed_records_are_quarantined(published, tmp_path):
     header = ",".join(CAPACITY.names)
     # Records corrupted on purpose.
     bad = ["AE,1,2", "AE,1,2,3,1,0.5,2026,10,extra", "AE,one,2,3,1,0.5,2026,10", header]
+    bad += [f"AE,1,2,3,1,{ratio},2026,10" for ratio in ("6d", "0.5f", "0x1p3", "NaN", "1e999")]
+    bad += [f"AE,{grade},2,3,1,0.5,2026,10" for grade in ("1.5", "\u0663", "9" * 20)]
     path = tmp_path / "audit.csv"
     path.write_text("\r\n".join([header, '" A, ""E""",1,2,4,2,0.5,2026,', *bad]))
     assert jobs.load_capacity_csv(published, [str(path)]) == len(bad)
@@ -139,6 +144,51 @@ def test_a_wrong_header_fails_the_load(published, tmp_path, names):
     assert_rows(published.capacity.read(), STALE)
 
 
+@pytest.mark.parametrize("texts", [[], [""], ["\ufeff\n"], [",".join(CAPACITY.names), ""]])
+def test_a_missing_header_fails_the_load(published, tmp_path, texts):
+    (tmp_path / "delivery").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / "delivery" / f"{number}.csv").write_text(text)
+    with pytest.raises(InputError, match="header is missing"):
+        jobs.load_capacity_csv(published, [str(tmp_path / "delivery")])
+    assert_rows(published.capacity.read(), STALE)
+
+
+def test_any_csv_reader_finds_only_the_latest_report(outputs, roster):
+    budget = frame(BUDGET, [*TARGETS, (2.0, 8, "AE", 10, "25-26")])
+    for year in ("25-26", YEAR, YEAR):
+        jobs.publish_capacity(roster, budget, year, outputs)
+    files = sorted(Path(outputs.capacity_csv.path).rglob("*.csv"))
+    found = [row for path in files for row in csv.reader(path.read_text().splitlines()[1:])]
+    assert found == [["" if value is None else str(value) for value in row] for row in REPORT]
+
+
+def test_the_delivered_file_is_replaced_whole_and_stands_alone(roster, tmp_path, settings, caplog):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    (tmp_path / "other.csv").write_text("keep me")
+    budget = frame(BUDGET, [*TARGETS[:2], (6.0, 8, "BM", None, YEAR), (2.0, 8, "AE", 10, "25-26")])
+    years = ("25-26", YEAR, YEAR, "30-31")
+    done = [jobs.export_capacity_file(roster, budget, y, str(tmp_path), "seats.csv") for y in years]
+    assert done == [True, True, True, False] and "30-31 is empty" in caplog.text
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["other.csv", "seats.csv"]
+    assert (tmp_path / "seats.csv").read_text().splitlines() == [
+        ",".join(CAPACITY.names),
+        "BM,6,2,0,-2,,26-27,9",
+        "BM,6,2,8,6,0.25,26-27,",
+        ",7,1,4,3,0.25,26-27,",
+    ]
+
+
+def test_rebuilding_one_year_scans_only_that_year(spark, roster, budget, tmp_path, capsys):
+    roster.write.parquet(str(tmp_path / "roster"))
+    stored, outputs = spark.read.parquet(str(tmp_path / "roster")), mock.Mock()
+    jobs.rebuild_history(stored, budget, "25-26", outputs, only_year="25-26")
+    _, rows = outputs.capacity_history.replace_year.call_args.args
+    rows.explain("formatted")
+    assert "EqualTo(year,25-26)" in capsys.readouterr().out
+    assert_rows(rows, [("AE", 2, 4, 8, 4, 0.5, "25-26", 10)])
+
+
 def test_rebuilding_one_year_of_history_leaves_the_others(outputs, roster, budget):
     jobs.rebuild_history(roster.where("year = '25-26'"), budget, "25-26", outputs)
     jobs.rebuild_history(roster.where("year = '26-27'"), budget, "25-26", outputs, only_year=YEAR)

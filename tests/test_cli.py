@@ -58,7 +58,10 @@ def test_the_jobs_of_a_school_year(run, outputs):
     for job in (
         "import_budget --data DATA --table budget_legacy",
         "load_budget_year --data DATA --year 26-27",
-        "publish_capacity --data DATA --year 26-27",
+        "conform_roster --data DATA",
+        "merge_applicant_records --data DATA",
+        "publish_capacity --data DATA --year 26-27 --clean-roster",
+        "export_capacity_file --data DATA --year 26-27 --folder TMP --name capacity.csv",
         "load_capacity_csv",
         "publish_demographics --data DATA --year 26-27 --census-day 2026-10-07",
         "merge_roster_batch --data DATA --year 26-27 --batch roster",
@@ -77,14 +80,22 @@ def test_the_jobs_of_a_school_year(run, outputs):
     assert years(outputs.capacity_history) == ["25-26", "26-27", "27-28"]
 
 
-def test_a_view_follows_each_refresh_and_older_folders_are_listed(spark, run, outputs, capsys):
+def test_named_tables_follow_each_job_and_older_folders_are_listed(spark, run, outputs, capsys):
     run("job import_budget --data DATA --outputs OUT")
-    for year in ("25-26", "26-27"):
-        run(f"job publish_capacity --data DATA --outputs OUT --year {year} --view default.live")
-        assert_rows(spark.table("live"), outputs.capacity.read().collect())
+    run("job serve_named_tables --outputs OUT --budget seats --live default.live --frozen frozen")
+    named = {"seats": outputs.budget, "live": outputs.capacity, "frozen": outputs.frozen_capacity}
+    for job in (
+        "publish_capacity --data DATA --year 26-27",
+        "load_capacity_csv",
+        "roll_over_year --data DATA --old-year 26-27",
+    ):
+        assert run(f"job {job} --outputs OUT --kept-versions 2") == 0
+        for name, table in named.items():
+            assert_rows(spark.table(name), table.read().collect())
     run("job list_unused_paths --outputs OUT --table capacity")
     superseded, _ = capsys.readouterr().out.splitlines()
-    assert_rows(spark.read.parquet(superseded).select("year").distinct(), [("25-26",)])
+    assert_rows(spark.read.parquet(superseded).select("year").distinct(), [("26-27",)])
+    assert_rows(spark.table("live").select("year").distinct(), [("27-28",)])
 
 
 def test_a_budget_loads_from_downloaded_files(spark, run, data, outputs, tmp_path):

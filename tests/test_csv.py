@@ -5,7 +5,7 @@ import io
 import os
 import random
 from datetime import datetime
-from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -13,6 +13,7 @@ from seatledger.errors import InputError
 from seatledger.schemas import BIGINT, SHEET_FILES, STRING, schema_of
 from seatledger.sources import sheet_exports
 from seatledger.sources.csv_files import CsvExport
+from seatledger.sources.folders import Folder
 from tests.building import assert_rows, frame
 
 PIECES = ["a", " ", "\t", ",", '"', '""', "\n", "\r\n", "\r", "\\", "#", "é", "\U0001f642", "\0"]
@@ -88,7 +89,7 @@ def test_the_audit_copy_round_trips_and_other_tools_can_read_it(spark, tmp_path)
     assert_rows(export.read(), [(name or None, number) for number, name in enumerate(names)])
 
     found = {}
-    for path in Path(export.current_folders()[0]).glob("*.csv"):
+    for path in tmp_path.rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             found |= {int(row["id"]): row["name"] for row in csv.DictReader(lines)}
     assert found == {number: name or "" for number, name in enumerate(names)}
@@ -99,3 +100,38 @@ def test_an_empty_result_leaves_the_audit_copy(spark, tmp_path):
     export.replace(frame(NAMED, [("kept", 1)]))
     export.replace(frame(NAMED, []))
     assert_rows(export.read(), [("kept", 1)])
+
+
+def test_a_smaller_export_leaves_no_earlier_record_and_spares_other_files(spark, tmp_path):
+    (tmp_path / "part-time staff.csv").write_text("not ours")
+    export = CsvExport(spark, tmp_path, NAMED)
+    export.replace(frame(NAMED, [("old", number) for number in range(9)]).repartition(3))
+    export.replace(frame(NAMED, [("new", 1)]))
+    texts = [path.read_text() for path in sorted(tmp_path.rglob("*"))]
+    assert texts == ["complete", "name,id\nnew,1\n", "name,id\n", "name,id\n", "not ours"]
+
+
+def test_a_half_swapped_export_is_refused_until_a_rerun_completes_it(spark, tmp_path):
+    export = CsvExport(spark, tmp_path, NAMED)
+    export.replace(frame(NAMED, [("old", 1)]))
+    move = Folder.move_into_place
+
+    def lose_the_second(folder, draft, name):
+        if name == "part-00001.csv":
+            raise OSError("lost")
+        move(folder, draft, name)
+
+    new = frame(NAMED, [("new", number) for number in range(9)]).repartition(2)
+    with mock.patch.object(Folder, "move_into_place", lose_the_second), pytest.raises(OSError):
+        export.replace(new)
+    with pytest.raises(InputError, match="no complete CSV"):
+        export.read()
+    export.replace(new)
+    assert_rows(export.read(), new.collect())
+
+
+def test_a_file_is_also_replaced_where_a_plain_rename_cannot_do_it(spark, tmp_path):
+    with mock.patch.object(Folder, "_plain_files", lambda folder: folder._files):
+        for content in (b"first", b"second"):
+            Folder(spark, str(tmp_path)).replace_file("report.csv", content)
+    assert (tmp_path / "report.csv").read_bytes() == b"second"

@@ -1,5 +1,6 @@
 """The models against baselines on held-out rows, and against leaks of the outcome."""
 
+import itertools
 import random
 from datetime import datetime
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from seatledger.models import enrollment, offers, peers, queries, returning, topics
 from seatledger.models.cross_fit import cross_fitted_probability, held_out_error
-from seatledger.schemas import INTENT, ROSTER
+from seatledger.schemas import CAPACITY, INTENT, ROSTER
 from seatledger.sources.inputs import Inputs
-from tests.building import YEAR, assert_rows, frame, ordered
+from tests.building import EXPORT, YEAR, assert_rows, frame, ordered
 from tests.comparing import assert_matches_sql, data_folder
 
 
@@ -181,3 +182,31 @@ def test_planted_themes_are_found_with_their_share_of_leavers():
 def test_themes_do_not_depend_on_row_order(sample):
     first = topics.remark_topics(sample.intent, 8, 0)
     assert_rows(topics.remark_topics(sample.intent.repartition(3), 8, 0), first.collect())
+
+
+def test_the_rarest_word_of_a_large_vocabulary_still_gets_a_theme():
+    many = " ".join(map("".join, itertools.product("bcdfghjklmnpqr", repeat=4)))
+    responses = [{"response_id": n, "remarks": text} for n, text in enumerate([many, many, "zzz"])]
+    found = topics.remark_topics(frame(INTENT, responses), 2, 0).collect()
+    assert sum(row.remarks for row in found) == 3 and all(row.top_terms for row in found)
+
+
+def test_even_a_little_history_is_learned_from(schools):
+    sizes = {"23-24": 10, "24-25": 20, "25-26": 30}
+    roster = frame(ROSTER, [(n, "AE", 0, year) for year in sizes for n in range(sizes[year])])
+    assert enrollment.grade_enrollment(roster, schools, YEAR).first()[-1] == pytest.approx(40)
+    no_history = roster.where("year = '25-26'")
+    assert enrollment.grade_enrollment(no_history, schools, YEAR).first()[-1] == 30
+
+
+def test_further_offers_just_reach_the_open_seats():
+    chances = {1: 0.1, 2: 0.5, 3: 0.0, 4: 0.4}
+    scored = frame("program_id long, probability double", chances.items()).selectExpr(
+        "*", "1 AS grade_level"
+    )
+    pending = [{"program_id": n, "grade_level": 1, "status": "offered"} for n in range(1, 6)]
+    open_seats = {1: 3, 2: 0, 3: 1, 4: 1, 5: 2}
+    report = frame(CAPACITY, [("A", 1, 0, free, 0, 0.0, YEAR, n) for n, free in open_seats.items()])
+    found = offers.offers_to_make(frame(EXPORT, pending), scored, report)
+    expected = [(1, 29), (2, 0), (3, None), (4, 2), (5, 7)]
+    assert_rows(found.select("program_id", "further_offers"), expected)

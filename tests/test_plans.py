@@ -1,38 +1,87 @@
 """The properties of the physical plans that let them scale."""
 
-import contextlib
-import io
 import re
+import shutil
+import threading
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from seatledger.jobs import commands as jobs
 from seatledger.operators.lookups import lookup
 from seatledger.registry import REPORTS
 from seatledger.scratch import materialize
+from seatledger.sources.inputs import Inputs
+from seatledger.sources.outputs import Outputs
+from seatledger.streaming import commands as streams
+from tests.building import YEAR
 from tests.comparing import data_folder
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+UNSCALABLE = "Python|Pandas|Cartesian|Broadcast"
 
 
 def plan(rows, mode="formatted"):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 @pytest.fixture(scope="module")
-def report_plan(spark):
-    """The plan of a report in a session in which every table is too large to broadcast."""
+def plans_of(spark):
+    """Runs some work in a session in which every table is too large to broadcast.
+
+    Gives the plans of all Parquet tables that it writes, scratch tables too, and of its result.
+    """
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT, "-1")
-    return lambda name: plan(REPORTS[name](session, data_folder("sf0.001")))
+    write, written = DataFrameWriter.parquet, {}
+
+    def recording(writer, *arguments, **options):
+        # Helper threads, such as those of a stream, report to all work that is under way.
+        thread = threading.get_ident()
+        for plans in [written[thread]] if thread in written else list(written.values()):
+            plans.append(plan(writer._df))
+        write(writer, *arguments, **options)
+
+    def run(work):
+        plans = written[threading.get_ident()] = []
+        result = work(session)
+        del written[threading.get_ident()]
+        return "\n".join([*plans, "" if result is None else plan(result)])
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield run
+
+
+@pytest.fixture
+def report_plan(plans_of):
+    return lambda name: plans_of(lambda session: REPORTS[name](session, data_folder("sf0.001")))
 
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_needs_python_a_cross_join_or_a_broadcast(report_plan, name):
-    assert not re.search("Python|Pandas|Cartesian|Broadcast", report_plan(name))
+    assert not re.search(UNSCALABLE, report_plan(name))
+
+
+def test_no_job_or_stream_needs_them_either(plans_of, tmp_path):
+    folder = data_folder("sf0.001")
+    for table in ("roster", "registrations"):
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{folder}/{table}.parquet", tmp_path / table)
+
+    def school_year(session):
+        data, outputs = Inputs(session, folder), Outputs(session, tmp_path / "outputs")
+        feeds = streams.Feeds(session, str(tmp_path))
+        jobs.load_budget_year(data, outputs, YEAR)
+        for stream in (streams.capacity, streams.full_grade_alerts, streams.registration_to_roster):
+            stream(feeds, outputs, YEAR)
+        streams.registration_pace(feeds, data, outputs)
+        jobs.roll_over_year(data, outputs, YEAR)
+
+    plans = plans_of(school_year)
+    assert plans.count("== Physical Plan ==") > 15 and not re.search(UNSCALABLE, plans)
 
 
 def test_capacity_reads_three_roster_columns_of_one_year(report_plan):

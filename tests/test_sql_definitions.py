@@ -22,10 +22,12 @@ WITHOUT_SQL = {
     "approx_year_overlap",
     "grade_enrollment_model",
     "offer_yield_model",
+    "offers_to_make",
     "return_probability",
     "roster_audit_sample",
     "school_peer_groups",
     "seat_assignment",
+    "sibling_seat_assignment",
     "survey_remark_topics",
 }
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from seatledger.jobs.budget import import_budget
-from seatledger.schemas import BUDGET, INTENT, REGISTRATIONS, ROSTER, SHEET_FILES
+from seatledger.schemas import BUDGET, CAPACITY, INTENT, REGISTRATIONS, ROSTER, SHEET_FILES
+from seatledger.sources import stream_state
 from seatledger.streaming import budget, intent, registrations, roster
 from seatledger.streaming.feeds import await_all, read_feed
 from tests.building import HEADER, YEAR, arrow_table, assert_rows, frame
@@ -83,6 +84,56 @@ def test_capacity_counts_every_row_once(feed, outputs, stop_and_resume):
     assert outputs.quarantine("capacity_stream").read().count() == 1
 
 
+def test_every_start_publishes_its_year_and_budget_from_the_counts_so_far(feed, outputs):
+    outputs.capacity.replace(frame(CAPACITY, [("old", 1, 1, 1, 0, 1.0, "25-26", 1)]))
+    rows = feed(ROSTER)
+
+    def restart(seats):
+        targets = frame(BUDGET, [(1.0, seats, "AE", 10, YEAR)])
+        await_all(roster.maintain_capacity(rows.stream, targets, YEAR, outputs))
+        return outputs.capacity.read().select("year", "student_count", "budgeted_enrollment")
+
+    assert_rows(restart(4), [(YEAR, 0, 4)])
+    rows.deliver(enrollment(1, "AE", 1))
+    assert_rows(restart(4), [(YEAR, 1, 4)])
+    assert_rows(restart(9), [(YEAR, 1, 9)])
+
+
+def test_a_table_refuses_a_checkpoint_that_is_not_its_own(feed, outputs, schools, monkeypatch):
+    rows = feed(REGISTRATIONS)
+    rows.deliver(registration(1, 1, at(1)))
+    await_all(registrations.append_new_students(rows.stream, schools, outputs))
+    rows.deliver(registration(2, 2, at(2)))
+    monkeypatch.setattr(outputs, "checkpoint", lambda name: f"{outputs.folder}/fresh/{name}")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        await_all(registrations.append_new_students(rows.stream, schools, outputs))
+    assert outputs.new_students.read().count() == 1
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_history(feed, outputs, monkeypatch):
+    monkeypatch.setattr(stream_state, "ROWS_PER_BUCKET", 10)
+    read_for, shares = stream_state.History.read_for, []
+
+    def measure(history, keys):
+        found = read_for(history, keys)
+        shares.append(len(found.inputFiles()) / len(history.read().inputFiles()))
+        return found
+
+    monkeypatch.setattr(stream_state.History, "read_for", measure)
+    registered, enrolled = feed(REGISTRATIONS), feed(ROSTER)
+    enrolled.deliver(*[enrollment(number, f"S{number}", 1, at(5)) for number in range(300)])
+    enrolled.deliver(enrollment(7, "S7", 1, at(2)))
+    registered.deliver(registration(1, 7, at(1)))
+    seats = frame(BUDGET, [(1.0, 2, f"S{number}", number, YEAR) for number in range(300)])
+
+    await_all(registrations.match_to_roster(registered.stream, enrolled.stream, YEAR, outputs))
+    assert shares[-1] < 0.1
+    assert_rows(outputs.registration_status(YEAR).read(), [(1, 7, at(1), at(2), "rostered")])
+    await_all(roster.alert_full_grades(enrolled.stream, seats, YEAR, outputs))
+    assert len(shares) == 3 and shares[-1] < 0.15
+    assert_rows(outputs.full_grade_alerts(YEAR).read(), [("S7", 1, 2, 2, at(5))])
+
+
 @pytest.mark.parametrize("commit", [3, 4])
 def test_a_late_row_moves_an_alert_earlier(feed, outputs, stop_and_resume, commit):
     seats = frame(BUDGET, [(1.0, 1, "AE", 10, YEAR)] * 2 + [(2.0, 0, "AE", 10, YEAR)])

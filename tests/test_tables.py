@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from seatledger.errors import ConcurrentWriteError, InputError
 from seatledger.schemas import BIGINT, STRING, schema_of
-from seatledger.sources import tables
+from seatledger.sources import stream_state, tables
 from seatledger.sources.inputs import Inputs
-from seatledger.sources.tables import Batch, KeyedTable, StoredTable, YearTable
+from seatledger.sources.stream_state import History, KeyedTable
+from seatledger.sources.tables import Batch, StoredTable, YearTable
 from tests.building import assert_rows, frame
 from tests.stopping import Stopped, stop_at_commit
 
@@ -159,6 +160,67 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeyp
     assert len(keyed.changes.current_folders()) <= 2
 
 
+def test_summed_upserts_add_up_through_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    totals = KeyedTable(spark, tmp_path, ["year"], summed=True)
+    for number in (0, 1, 1, 2, 3, 4):
+        totals.upsert(rows((number, "a"), (1, None)), Batch("feed", number))
+    assert_rows(totals.read(), [("a", 10), (None, 5)])
+
+
+def test_small_appends_never_rewrite_a_large_folder(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table.replace(spark.range(50_000).selectExpr("xxhash64(id) AS seats", "'a' AS year"))
+    (large,) = table.current_folders()
+    for number in range(7):
+        table.append(rows((number, "b")))
+        table.compact()
+    assert table.current_folders()[0] == large and len(table.current_folders()) <= 3
+    assert table.read().count() == 50_007
+
+
+def test_a_history_reads_only_the_buckets_of_the_wanted_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_state, "ROWS_PER_BUCKET", 100)
+    history = History(spark, tmp_path, ["seats"])
+    for added in (spark.range(5000).selectExpr("id AS seats", "'old' AS year"), rows((7, "new"))):
+        history.append(added)
+        history.append(rows())
+    found = history.read_for(rows((7, None), (8, None), (-1, None), (None, None)))
+    assert_rows(found, [(7, "old"), (7, "new"), (8, "old")])
+    assert len(found.inputFiles()) <= 5 and len(history.read().inputFiles()) == 65
+
+
+def test_a_run_removes_only_what_it_wrote_and_superseded(spark, tmp_path):
+    StoredTable(spark, tmp_path / "earlier run").replace(rows((0, "found")))
+    path = shutil.copytree(tmp_path / "earlier run", tmp_path / "table")
+    found = set(path.rglob("*"))
+    table = StoredTable(spark, path, kept_versions=2)
+    for seats in range(5):
+        table.replace(rows((seats, "a")))
+    assert found < set(path.rglob("*"))
+    assert len(list(path.glob("data/*"))) == len(list(path.glob("versions/*.json"))) == 1 + 2
+    assert_rows(table.read(), [(4, "a")])
+
+
+def test_a_folder_stays_while_any_of_its_years_is_current(spark, tmp_path):
+    table = YearTable(spark, tmp_path, SCHEMA, kept_versions=1)
+    table.replace(rows((1, "a"), (2, "b")))
+    for seats in (3, 4):
+        table.replace_year("a", rows((seats,)))
+    assert_rows(table.read(), [(4, "a"), (2, "b")])
+
+
+def test_a_view_follows_every_change_by_any_writer(spark, tmp_path):
+    YearTable(spark, tmp_path).replace(frame("seats bigint", [(1,)]))
+    YearTable(spark, tmp_path).serve_as("served")
+    writer = YearTable(spark, tmp_path)
+    writer.add_column_if_missing("year", STRING)
+    writer.replace_year("a", rows((2,)))
+    assert_rows(spark.sql("SELECT * FROM served"), [(1, None), (2, "a")])
+    writer.replace(rows())
+    assert spark.table("served").dtypes == rows().dtypes and spark.table("served").isEmpty()
+
+
 def test_inputs_can_be_catalog_views(spark):
     rows((1, "a")).createOrReplaceGlobalTempView("budget")
     assert_rows(Inputs(spark, "catalog:global_temp").budget, [(1, "a")])
