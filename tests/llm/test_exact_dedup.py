@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from seatledger.definitions import sql_definition
 from seatledger.errors import InputError
