@@ -1,6 +1,7 @@
 """Running numpy code over the rows of a task, in Arrow batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -23,6 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def map_tasks(
@@ -144,13 +146,14 @@ def _bounded(batch: pa.RecordBatch) -> Batches:
 def _supply_library(spark: SparkSession) -> None:
     """Let executors import this library when it runs from a source folder that they lack."""
     package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    _supplied.add(spark.sparkContext)
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, new_scratch_path(spark, "library"))
-    folder.create_file("seatledger-sources.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/seatledger-sources.zip")
+    with _supplying:
+        if spark.sparkContext in _supplied or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder = Folder(spark, new_scratch_path(spark, "library"))
+        folder.create_file("seatledger-sources.zip", content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/seatledger-sources.zip")
+        _supplied.add(spark.sparkContext)

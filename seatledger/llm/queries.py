@@ -3,7 +3,7 @@
 Bulky results, such as token ids, are reduced to counts and checksums that two runs can compare.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.llm.byte_bpe import ByteBpe, encode_documents
@@ -11,8 +11,18 @@ from seatledger.llm.documents import in_fold
 from seatledger.llm.embedding_dedup import find_similar_vectors
 from seatledger.llm.exact_dedup import find_exact_copies
 from seatledger.llm.html_extraction import extract_main_text
-from seatledger.llm.language_id import LanguageModel, fit_languages, identify_languages
-from seatledger.llm.packing import cut_pieces, place_pieces
+from seatledger.llm.language_id import identify_languages
+from seatledger.llm.recipes import (
+    MAX_BIT_DISTANCE,
+    MIN_COSINE,
+    MULTILINGUAL_RANKS,
+    REPEAT_BYTES,
+    SEQUENCE_LENGTH,
+    SHINGLE_WORDS,
+    held_out_of_languages,
+    language_model,
+    packing_manifest,
+)
 from seatledger.llm.simhash import find_near_copies
 from seatledger.llm.suffix_dedup import remove_repeats
 from seatledger.llm.token_files import read_token_files, write_token_files
@@ -22,13 +32,6 @@ from seatledger.llm.vocabularies import read_ranks, tokenizer_file
 from seatledger.scratch import new_scratch_path
 from seatledger.sources.inputs import Inputs
 
-SEQUENCE_LENGTH = 2048
-REPEAT_BYTES = 400
-SHINGLE_WORDS = 3
-MAX_BIT_DISTANCE = 3
-MIN_COSINE = 0.98
-MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. The labels of a fifth are `held_out`, to measure accuracy on."""
@@ -91,7 +94,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language. A third are `held_out` of training, to measure accuracy on."""
     docs = _documents(spark, folder)
     return identify_languages(docs, language_model(docs)).select(
-        "doc_id", _held_out_of_languages().alias("held_out"), "lang_pred", "score"
+        "doc_id", held_out_of_languages().alias("held_out"), "lang_pred", "score"
     )
 
 
@@ -113,22 +116,5 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def language_model(docs: DataFrame) -> LanguageModel:
-    """The languages learned from those of `docs` that are not held out."""
-    pieces = list(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
-    return fit_languages(docs.where(~_held_out_of_languages()), pieces)
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The placed pieces of `docs`, each with a checksum instead of its ids."""
-    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"), wordwise=True)
-    pieces = cut_pieces(docs, encoder, end_id=0, capacity=SEQUENCE_LENGTH)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
-
-
-def _held_out_of_languages() -> Column:
-    return in_fold(3, 1)
-
-
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).table("documents")

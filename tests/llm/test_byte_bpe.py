@@ -5,7 +5,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
 
-from seatledger.llm import queries
+from seatledger.llm import queries, recipes
 from seatledger.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from seatledger.llm.vocabularies import read_ranks, tokenizer_file
 from tests.building import assert_rows
@@ -21,7 +21,7 @@ def codecs_of(ranks):
 
 @pytest.fixture(scope="module")
 def codecs():
-    return codecs_of(read_ranks(tokenizer_file(queries.MULTILINGUAL_RANKS)))
+    return codecs_of(read_ranks(tokenizer_file(recipes.MULTILINGUAL_RANKS)))
 
 
 def assert_same_ids(codecs, texts):
@@ -61,7 +61,7 @@ def test_the_leftmost_of_equal_pairs_merges_and_a_whole_token_wins(copies):
 
 
 def test_odd_rows_survive_a_round_trip():
-    bpe = ByteBpe(read_ranks(tokenizer_file(queries.MULTILINGUAL_RANKS)))
+    bpe = ByteBpe(read_ranks(tokenizer_file(recipes.MULTILINGUAL_RANKS)))
     decoded = decode_documents(encode_documents(documents(odd_rows()), bpe), bpe)
     assert_rows(decoded, [(number, (text or "").encode()) for number, text in odd_rows()])
     assert encode_documents(documents([]), bpe).count() == 0

@@ -1,8 +1,10 @@
 import pytest
 
+from seatledger.cli import main
 from seatledger.definitions import sql_definition
 from seatledger.errors import InputError
 from seatledger.llm import exact_dedup, queries
+from seatledger.llm.__main__ import GROUPS
 from seatledger.llm.exact_dedup import drop_exact_copies, find_exact_copies, merge_runs
 from tests.building import assert_rows
 from tests.comparing import assert_matches_sql, data_folder
@@ -14,6 +16,12 @@ def test_the_sample_corpus_matches_its_sql(spark):
     assert_matches_sql(queries.exact_copies(spark, folder), sql_definition("exact_copies"), folder)
 
 
+def test_the_command_line_saves_the_same_rows(spark, tmp_path):
+    folder, saved = data_folder("sf0.001"), str(tmp_path / "saved")
+    assert main(["report", "exact_copies", "--data", folder, "--save", saved], GROUPS) == 0
+    assert_matches_sql(spark.read.parquet(saved), sql_definition("exact_copies"), folder)
+
+
 def test_only_the_case_of_ascii_letters_is_ignored():
     rows = [(1, "Été ICI"), (2, "Été ici"), (3, "été ici"), (4, "K"), (5, "k"), (6, "K ")]
     found = find_exact_copies(documents(rows)).select("doc_id", "keep_id")

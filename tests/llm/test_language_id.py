@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seatledger.llm import queries
+from seatledger.llm import queries, recipes
 from seatledger.llm.language_id import fit_languages, identify_languages, keep_identified
 from seatledger.llm.segmentation import Segmenter
 from tests.building import assert_rows
@@ -58,7 +58,7 @@ def test_held_out_accuracy(spark):
 
 def test_held_out_rows_teach_nothing():
     rows = [(n, "text", "secret" if zlib.crc32(b"%d" % n) % 3 == 1 else "open") for n in range(30)]
-    assert queries.language_model(documents(rows, schema=LABELLED)).languages == ["open"]
+    assert recipes.language_model(documents(rows, schema=LABELLED)).languages == ["open"]
 
 
 def test_odd_rows(model):
