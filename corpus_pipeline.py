@@ -8,7 +8,7 @@ long texts are handled as each operator describes, and no documents give no rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.llm import queries
+from seatledger.llm import recipes
 from seatledger.llm.exact_dedup import drop_exact_copies
 from seatledger.llm.language_id import keep_identified
 from seatledger.llm.simhash import drop_near_copies
@@ -19,7 +19,7 @@ from seatledger.sources.inputs import Inputs
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the corpus's own languages."""
-    return keep_identified(docs, queries.language_model(docs))
+    return keep_identified(docs, recipes.language_model(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that SimHash links, directly or in a chain, keep one row with the smallest id."""
-    return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    return drop_near_copies(docs, recipes.SHINGLE_WORDS, recipes.MAX_BIT_DISTANCE)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage, recount `n_chars`, and drop rows that lose all their text."""
-    cut = cut_repeats(docs, queries.REPEAT_BYTES)
+    cut = cut_repeats(docs, recipes.REPEAT_BYTES)
     if "n_chars" not in cut.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType))
@@ -42,7 +42,7 @@ def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize what is left, and give each piece of a document its place in a sequence."""
-    return queries.packing_manifest(docs)
+    return recipes.packing_manifest(docs)
 
 
 STAGES = [
