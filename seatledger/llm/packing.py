@@ -5,6 +5,7 @@ finds its place from its rank among the pieces of its length. Only the histogram
 only the plan is broadcast; the capacity of a sequence bounds both.
 """
 
+import json
 from itertools import groupby
 
 import numpy as np
@@ -20,8 +21,6 @@ from seatledger.llm.tokens import TextEncoder
 from seatledger.operators.ordering import running_sum
 from seatledger.scratch import measured
 
-RANKED_TOGETHER = 2_000
-
 _SLOT = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -67,9 +66,12 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         histogram[length] = count
     slots = rows.sparkSession.createDataFrame(_slots(plan_patterns(histogram)))
 
-    # A common length, above all the full one, is ranked in many independent buckets.
-    buckets = max(1, min(int(histogram.max()) // RANKED_TOGETHER, int(histogram.max() ** 0.5)))
-    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets))
+    # Each length is ranked in independent buckets. Both their number and their size grow with the
+    # square root of its count, so even the full length never crowds a task.
+    buckets = json.dumps((np.sqrt(histogram) // 4 + 1).astype(int).tolist())
+    own_buckets = F.from_json(F.lit(buckets), "array<long>")[F.col("length").cast("int")]
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), own_buckets))
+    bucket = F.col("bucket")
     ranked = running_sum(rows, ["length"], [bucket, "doc_id", "piece"], bucket, rank=F.lit(1))
 
     in_slot = (F.col("rank") > F.col("first_rank")) & (F.col("rank") <= F.col("end_rank"))
