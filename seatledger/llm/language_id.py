@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seatledger.errors import InputError
@@ -29,7 +29,7 @@ from seatledger.llm.documents import document_id, text_bytes
 from seatledger.llm.segmentation import MAX_WORD_BYTES, Segmenter
 from seatledger.llm.words import Memoizing, WordMemo, cut_words, split_words
 from seatledger.operators.selection import known, top_per_key
-from seatledger.scratch import materialize, release
+from seatledger.scratch import counted, materialize, release
 
 UNDETERMINED = "und"
 # The model takes 8 bytes per language and piece. More labels than this are refused, not dropped.
@@ -99,11 +99,7 @@ def fit_languages(
     labelled = known(docs, "lang").select(
         F.col("lang").cast("string"), F.xxhash64(document_id()).alias("lot"), text_bytes()
     )
-    drawn = top_per_key(labelled.drop("text"), ["lang"], [F.col("lot")], documents_per_language)
-    quotas = sorted(drawn.groupBy("lang").agg(F.max("lot")).take(MAX_LANGUAGES + 1))
-    if len(quotas) > MAX_LANGUAGES:
-        raise InputError(f"lang has more than {MAX_LANGUAGES} values")
-
+    quotas = _last_lots(labelled.drop("text"), documents_per_language)
     segmenter = Segmenter([piece for piece in pieces if piece])
     probabilities = np.full((segmenter.size, len(quotas)), 1 / segmenter.size)
     languages = [lang for lang, _ in quotas]
@@ -140,6 +136,19 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where(accepted).select("row.*")
 
 
+def _last_lots(labelled: DataFrame, quota: int) -> list[Row]:
+    """Each `lang` in order, with the highest of its `quota` lowest lots."""
+    # Lots are uniform, so only a few times the quota need to be ranked, however large a language.
+    likely = (4.0 * quota / F.count("*") - 0.5) * 2.0**64
+    bounds = labelled.groupBy("lang").agg(F.greatest(likely, F.min("lot")).alias("bound"))
+    bounds, languages = counted(bounds)
+    if languages > MAX_LANGUAGES:
+        raise InputError(f"lang has more than {MAX_LANGUAGES} values")
+    low = labelled.join(F.broadcast(bounds), "lang").where(F.col("lot") <= F.col("bound"))
+    drawn = top_per_key(low, ["lang"], [F.col("lot")], quota)
+    return sorted(drawn.groupBy("lang").agg(F.max("lot")).collect())
+
+
 def _predict(texts: DataFrame, model: LanguageModel) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -177,8 +186,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
         totals = groups.aggregate([([], "count_all")])
         return [totals[name].combine_chunks() for name in ("language", "word", "count_all")]
 
-    counted = map_batches(sample, count, "language int, word binary, uses long")
-    return counted.groupBy("language", "word").agg(F.sum("uses").alias("uses"))
+    partial = map_batches(sample, count, "language int, word binary, uses long")
+    return partial.groupBy("language", "word").agg(F.sum("uses").alias("uses"))
 
 
 def _expected_uses(
