@@ -14,7 +14,7 @@ from seatledger.operators.fanout import join_many
 from seatledger.operators.lookups import lookup
 from seatledger.operators.reshape import stack
 from seatledger.operators.selection import known
-from seatledger.scratch import materialize, measured
+from seatledger.scratch import materialize, measured, release
 
 # A bucket is compared directly once either of its sides has no more texts than this. The limit
 # doubles with each further cut, because each cut also multiplies the rows.
@@ -56,18 +56,21 @@ def _close_texts(
 
     surpluses = list(range(least_surplus, max_edits + 1))
     texts = stack(_enter(left, True, surpluses), _enter(right, False, [0]))
-    treatment = F.col("treatment")
+    treatment, passes = F.col("treatment"), []
     while True:
         cut = _cut(texts, max_edits)
         shared = _shared_buckets(cut, max_edits, crowd)
         met, found = measured(
             lookup(cut, shared, ["bucket"], "inner"), treatments=F.collect_set(treatment)
         )
+        passes.append(met)
         pairs.append(_compare(met.where(treatment == "compare"), max_edits, spread=False))
         if "spread" in found["treatments"]:
             pairs.append(_compare(met.where(treatment == "spread"), max_edits, spread=True))
         if "cut" not in found["treatments"]:
-            return materialize(stack(*pairs).distinct())
+            close = materialize(stack(*pairs).distinct())
+            release(*passes)
+            return close
         texts = met.where(treatment == "cut").drop("treatment").distinct()
         crowd *= 2
 
