@@ -5,10 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.llm.crowds import count_links
 from seatledger.llm.groups import smallest_reachable
 from seatledger.llm.neighbour_graph import Descent, find_links
 from seatledger.operators.lookups import lookup
-from seatledger.scratch import counted
+from seatledger.scratch import counted, measured
 
 _CONTENT = ["first_hash", "second_hash"]
 
@@ -29,7 +30,8 @@ def find_similar_vectors(
     `vectors` has one row per input row: `vec_id`, `n_links`, `component_id` (the smallest id that
     links lead to) and `kept` (whether that is its own). Identical vectors are searched as one, and
     `links` (`vec_id`, `other_id`, `cosine`) names each by its smallest id. Every link is verified;
-    some may be missed, as `recall` measures.
+    some may be missed, as `recall` measures. In a group too dense for the neighbour lists, `links`
+    has only enough to connect it, and `n_links` is counted exactly.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a
     null or non-finite number. Vectors of different lengths never link. Repeated rows link with
@@ -57,12 +59,15 @@ def find_similar_vectors(
     )
     links, recall = find_links(nodes, size, threshold, effort)
 
-    once = links.where("node < neighbour")
-    groups = smallest_reachable(nodes, once.select("node", "neighbour").toDF("a", "b"))
+    member = F.struct(F.isnull("member").alias("unnamed"), F.col("member").alias("id"), "node")
+    edges = links.where("node < neighbour").select("node", "neighbour").toDF("a", "b")
+    groups = smallest_reachable(nodes.withColumn("member", member), edges).select(
+        "node", F.col("smallest.id").alias("smallest"), F.col("smallest.node").alias("component")
+    )
     neighbours = nodes.select("node", "member", "copies").toDF("neighbour", "other_id", "others")
-    linked = lookup(links, neighbours, ["neighbour"])
-    degrees = linked.groupBy("node").agg(F.sum("others").alias("others"))
-    per_node = lookup(lookup(nodes, groups, ["node"]), degrees, ["node"]).select(
+    linked, grouped = lookup(links, neighbours, ["neighbour"]), lookup(nodes, groups, ["node"])
+    degrees = _degrees(linked, grouped, threshold, effort.longest_list)
+    per_node = lookup(grouped, degrees, ["node"]).select(
         *_CONTENT, "smallest", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links")
     )
 
@@ -75,3 +80,18 @@ def find_similar_vectors(
     )
     named = lookup(linked, nodes.select("node", F.col("member").alias("vec_id")), ["node"])
     return SimilarVectors(vectors, named.select("vec_id", "other_id", "cosine"), recall)
+
+
+def _degrees(linked: DataFrame, nodes: DataFrame, threshold: float, longest_list: int) -> DataFrame:
+    """How many `others` each `node` links with: by the graph, or exactly in a crowded component."""
+    listed, found = measured(
+        linked.groupBy("node").agg(F.sum("others").alias("listed"), F.count("*").alias("entries")),
+        longest=F.max("entries"),
+    )
+    if (found["longest"] or 0) < longest_list:
+        return listed.select("node", F.col("listed").alias("others"))
+    crowded = nodes.join(listed.where(F.col("entries") >= longest_list), "node", "left_semi")
+    members = lookup(nodes, crowded.select("component").distinct(), ["component"], "left_semi")
+    exact = count_links(members.select("node", "component", "copies", "vector"), threshold)
+    both = listed.join(exact, "node", "left")
+    return both.select("node", F.coalesce("others", "listed").alias("others"))

@@ -1,5 +1,6 @@
 """From links between near duplicates to the member that stands for each group."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +18,13 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     found = materialize(labelled.select("node", F.coalesce("smallest", "member").alias("smallest")))
     release(components)
     return found
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one batch: each row's root, once the groups of each `left` and `right` are joined."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots

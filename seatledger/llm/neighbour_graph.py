@@ -3,8 +3,11 @@ generic similarity measures", 2011), aimed at the pairs above a cosine threshold
 
 The graph is a table of (node, neighbour, cosine). Random projection trees propose first neighbours,
 and each step joins the graph with itself to try the neighbours of neighbours. A list that fills up
-with links is saturated and doubles, so no node's number of links is capped. When a step finds no
-new link, recall is audited against brute force, and a graph that falls short gets further trees.
+with links is saturated and doubles. When a step finds no new link, recall is audited against brute
+force, and a graph that falls short gets further trees.
+
+A node that saturates even the longest list is crowded. It keeps its links but seeks no more, so the
+graph stays linear in size; `crowds.count_links` is the exact way to the rest of them.
 """
 
 from collections.abc import Iterator
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatledger.llm.batches import Batches, Columns, map_batches, map_tasks
+from seatledger.llm.groups import unite
 from seatledger.operators.lookups import lookup
 from seatledger.run_log import log
 from seatledger.scratch import materialize, measured, release
@@ -32,12 +36,14 @@ class Descent:
     """How hard the search works.
 
     A node starts with a list of `neighbours`, drawn from its leaves of at most `leaf_rows` in each
-    of `trees`. In a step it reads the lists of `pivots` of them. The audit compares `probes` nodes,
-    chosen by hash, with all others. Until their mean recall is `target_recall`, the search goes on
-    with twice as many new trees, up to `attempts` in all.
+    of `trees`. In a step it reads the lists of `pivots` of them, and its own may grow to
+    `longest_list`. The audit compares `probes` nodes, chosen by hash, with all others. Until their
+    mean recall is `target_recall`, the search goes on with twice as many new trees, up to
+    `attempts` in all.
     """
 
     neighbours: int = 8
+    longest_list: int = 128
     pivots: int = 3
     trees: int = 6
     leaf_rows: int = 256
@@ -64,7 +70,7 @@ def find_links(
                 break
             pairs, known_links = _neighbours_of_neighbours(graph, nodes), links
         found = graph.where("is_link").select("node", "neighbour", "cosine")
-        recall = _recall(found, expected)
+        recall = _recall(found, expected, effort.longest_list)
         if recall >= effort.target_recall:
             break
     else:
@@ -73,6 +79,20 @@ def find_links(
     return found, recall
 
 
+def unit_vectors(vectors: pa.Array) -> np.ndarray:
+    """The vectors scaled to length 1 in double precision; shorter ones are padded with zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=1)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def cosines_between(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The cosine of each `left` vector with the `right` one beside it, which is as long."""
+    return np.einsum("ij,ij->i", unit_vectors(left), unit_vectors(right))
+
+
 def _leaf_pairs(
     nodes: DataFrame, size: int, threshold: float, effort: Descent, attempt: int
 ) -> DataFrame:
@@ -85,7 +105,7 @@ def _leaf_pairs(
 
     def locate(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            units = _units(batch["vector"])
+            units = unit_vectors(batch["vector"])
             for tree in range(trees):
                 random = np.random.default_rng([attempt, tree])
                 sides = units @ random.standard_normal((units.shape[1], _CODE_BITS)) > 0
@@ -94,12 +114,12 @@ def _leaf_pairs(
 
     def compare(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            units, ids = _units(batch["vector"]), batch["node"].to_numpy()
+            units, ids = unit_vectors(batch["vector"]), batch["node"].to_numpy()
             changes = np.diff(batch["tree"].to_numpy()) | np.diff(batch["group"].to_numpy())
             for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(ids)]):
                 leaves = -(-(end - first) // effort.leaf_rows)
                 for leaf in np.array_split(np.arange(first, end), leaves):
-                    a, b, cosine = _close_pairs(units[leaf], threshold, effort.neighbours)
+                    a, b, cosine = _close_pairs(units[leaf], threshold, effort)
                     yield ids[leaf[a]], ids[leaf[b]], cosine
 
     vector = nodes.schema["vector"].dataType.simpleString()
@@ -110,11 +130,20 @@ def _leaf_pairs(
     return map_tasks(ranges.sortWithinPartitions(*order), compare, _PAIRS)
 
 
-def _close_pairs(units: np.ndarray, threshold: float, neighbours: int) -> Columns:
+def _close_pairs(units: np.ndarray, threshold: float, effort: Descent) -> Columns:
+    """Each row's nearest rows and its links; of crowded rows, the links that keep all connected."""
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)
-    place = max(len(units) - neighbours, 0)
-    close = cosines >= np.minimum(np.partition(cosines, place)[:, [place]], threshold)
+    linked, place = cosines >= threshold, max(len(units) - effort.neighbours, 0)
+    close = linked & (linked.sum(axis=1, keepdims=True) < effort.longest_list)
+    np.put_along_axis(close, np.argpartition(cosines, place)[:, place:], True, axis=1)
+
+    roots = unite(np.arange(len(units)), *np.nonzero(close & linked))
+    while (apart := linked & (roots[:, None] != roots)).any():
+        rows = np.flatnonzero(apart.any(axis=1))
+        partners = apart[rows].argmax(axis=1)
+        close[rows, partners] = True
+        roots = unite(roots, rows, partners)
     a, b = np.nonzero(np.triu(close | close.T, 1))
     return a, b, cosines[a, b]
 
@@ -136,12 +165,20 @@ def _update(
     own = Window.partitionBy("node")
     best_first = own.orderBy(F.desc("cosine"), "neighbour")
     whole_list = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    doublings = F.ceil(F.log2((F.count_if("is_link").over(whole_list) + 1) / effort.neighbours))
+    links = F.col("links")
+    doublings = F.ceil(F.log2((links + 1) / effort.neighbours))
     capacity = effort.neighbours * F.pow(2, F.greatest(doublings, F.lit(0)))
-    lists = entries.withColumn("fits", F.row_number().over(best_first) <= capacity).where("fits")
+    ranked = entries.withColumns(
+        {"links": F.count_if("is_link").over(whole_list), "place": F.row_number().over(best_first)}
+    )
 
     lottery = own.orderBy(F.desc("is_link"), F.xxhash64("node", "neighbour", F.lit(step)))
-    lists = lists.drop("fits").withColumn("is_pivot", F.row_number().over(lottery) <= effort.pivots)
+    fitting = ranked.where(F.col("place") <= capacity)
+    lists = fitting.withColumn("draw", F.row_number().over(lottery)).select(
+        *entries.columns,
+        (F.col("draw") <= effort.longest_list).alias("is_listed"),
+        ((F.col("draw") <= effort.pivots) & (links < effort.longest_list)).alias("is_pivot"),
+    )
     updated, found = measured(lists, links=F.count_if("is_link"))
     if graph is not None:
         release(graph)
@@ -152,7 +189,7 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     """The cosines of unknown pairs that two entries connect, if either is new or both are links."""
     flags = ["is_new", "is_link"]
     first = graph.where("is_pivot").select("node", "neighbour", F.struct(*flags))
-    second = graph.select("node", "neighbour", F.struct(*flags))
+    second = graph.where("is_listed").select("node", "neighbour", F.struct(*flags))
     paths = first.toDF("start", "pivot", "there").join(second.toDF("pivot", "end", "on"), "pivot")
     untried = (
         paths.where("start != end AND (there.is_new OR on.is_new OR there.is_link AND on.is_link)")
@@ -164,8 +201,7 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
         untried = lookup(untried, nodes.select("node", "vector").toDF(end, f"at_{end}"), [end])
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        cosine = np.einsum("ij,ij->i", _units(batch["at_a"]), _units(batch["at_b"]))
-        return batch["a"], batch["b"], cosine
+        return batch["a"], batch["b"], cosines_between(batch["at_a"], batch["at_b"])
 
     return map_batches(untried, measure, _PAIRS)
 
@@ -176,7 +212,7 @@ def _exact_link_counts(nodes: DataFrame, threshold: float, probes: int) -> DataF
     drawn = nodes.orderBy(F.xxhash64("vector"), "node").limit(probes).toArrow()
     columns = drawn["node"].to_numpy(), drawn["group"].to_numpy()
     shared = nodes.sparkSession.sparkContext.broadcast(
-        (*columns, _units(drawn["vector"].combine_chunks()))
+        (*columns, unit_vectors(drawn["vector"].combine_chunks()))
     )
 
     def count_links(batches: Batches) -> Iterator[Columns]:
@@ -185,7 +221,7 @@ def _exact_link_counts(nodes: DataFrame, threshold: float, probes: int) -> DataF
         for batch in batches:
             for first in range(0, len(batch), _AUDITED_TOGETHER):
                 block = batch.slice(first, _AUDITED_TOGETHER)
-                others = _units(block["vector"])[:, : units.shape[1]]
+                others = unit_vectors(block["vector"])[:, : units.shape[1]]
                 close = units[:, : others.shape[1]] @ others.T >= threshold
                 close &= groups[:, None] == block["group"].to_numpy()
                 links += (close & (ids[:, None] != block["node"].to_numpy())).sum(axis=1)
@@ -195,16 +231,9 @@ def _exact_link_counts(nodes: DataFrame, threshold: float, probes: int) -> DataF
     return materialize(partial.groupBy("node").agg(F.sum("expected").alias("expected")))
 
 
-def _recall(links: DataFrame, expected: DataFrame) -> float:
+def _recall(links: DataFrame, expected: DataFrame, longest_list: int) -> float:
+    """The mean share that probes have of the links that their lists could hold."""
     found = links.join(F.broadcast(expected), "node", "left_semi").groupBy("node").count()
-    share = F.coalesce("count", F.lit(0)) / F.col("expected")
+    most = F.lit(longest_list)
+    share = F.least(F.coalesce("count", F.lit(0)), most) / F.least("expected", most)
     return expected.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    """The vectors scaled to length 1 in double precision; shorter ones are padded with zeros."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

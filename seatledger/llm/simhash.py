@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 from seatledger.llm.batches import Columns, map_batches, map_groups
 from seatledger.llm.documents import ROW_KEY, document_id, keep_rows, row_key, text_bytes
 from seatledger.llm.golay import MAX_DISTANCE, fuzzy_keys
-from seatledger.llm.groups import smallest_reachable
+from seatledger.llm.groups import smallest_reachable, unite
 from seatledger.operators.lookups import lookup
 from seatledger.scratch import materialize, release
 
@@ -121,15 +121,6 @@ def _verify(buckets: np.ndarray, fingerprints: np.ndarray, max_distance: int) ->
         rows = rows[partners[rows] >= step]
         differing = (fingerprints[rows] ^ fingerprints[rows + step]).view(np.uint64)
         close = rows[np.bitwise_count(differing) <= max_distance]
-        roots = _unite(roots, node[close], node[close + step])
+        roots = unite(roots, node[close], node[close + step])
     linked = roots != np.arange(len(roots))
     return distinct[roots[linked]], distinct[linked]
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-    return roots

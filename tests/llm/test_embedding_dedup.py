@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 
 from seatledger.llm import queries
+from seatledger.llm.crowds import count_links
 from seatledger.llm.embedding_dedup import find_similar_vectors
 from seatledger.llm.neighbour_graph import Descent
-from tests.building import assert_rows, ordered
+from tests.building import assert_rows, frame, ordered
 from tests.comparing import data_folder
 from tests.llm.corpus import documents, sample
 from tests.llm.linking import smallest_linked
@@ -37,17 +38,37 @@ def test_the_sample_matches_brute_force(spark):
     assert_rows(found, [(*row, 1.0) for row in expected])
 
 
-def test_pairs_chains_copies_and_a_cluster_far_larger_than_a_list():
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("longest_list", [16, 256])
+def test_pairs_chains_copies_and_a_cluster_far_larger_than_a_list(longest_list):
     rows = planted([150] + [2] * 40 + [1] * 500, spread=0.05)
     arc = [[float(np.cos(step / 6)), float(np.sin(step / 6))] + [0.0] * 30 for step in range(25)]
     rows += [(1000 + step, vector, 0) for step, vector in enumerate(arc)]
     rows += [(2000 + copy, rows[150][1], copy % 2) for copy in range(300)]
-    found = find_similar_vectors(embeddings(rows), effort=Descent(leaf_rows=32))
+    effort = Descent(leaf_rows=32, longest_list=longest_list)
+    found = find_similar_vectors(embeddings(rows), effort=effort)
     assert found.recall == 1
     assert_rows(found.vectors, brute_force(rows))
     assert min(cosine for (cosine,) in ordered(found.links, "cosine")) >= 0.98
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_listing_its_pairs():
+    found = find_similar_vectors(embeddings(planted([3000], spread=0.02)))
+    assert_rows(found.vectors.select("n_links", "component_id").distinct(), [(2999, 0)])
+    assert found.links.count() < 3000 * 2999 / 5
+
+
+def test_core_and_fringe_are_counted_exactly_in_tiles():
+    rows = planted([80], spread=0.09)
+    rows += [(100 + step, [value + step / 500 for value in rows[0][1]], 0) for step in range(30)]
+    members = [(number, 0, 1 + number % 2, vector) for number, vector, _ in rows]
+    schema = "node long, component long, copies long, vector array<double>"
+    copied = brute_force(rows + [row for row in rows if row[0] % 2])
+    expected = {(number, links - number % 2) for number, links, _, _ in copied}
+    assert_rows(count_links(frame(schema, members), 0.98, stripe_rows=16), expected)
+
+
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("attempts", [1, 6])
 def test_the_audit_measures_recall_and_asks_for_more_trees(attempts):
     rows = planted([2] * 400, spread=0.11)
