@@ -180,7 +180,7 @@ def _describe(batch: pa.RecordBatch) -> Columns:
         styles, texts, content = [0] * len(branches), {}, 0
         for branch in branches[1:]:
             styles[branch.parent] = _hash(branch.tag.look, styles[branch.parent])
-        for number, text, link_chars, _ in blocks:
+        for number, text, link_chars, *_ in blocks:
             key = nodes[number], _hash(text)
             texts[key] = (*key, len(text), link_chars)
             content = content if furniture[number] else _hash(text, content)

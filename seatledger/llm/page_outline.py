@@ -29,6 +29,12 @@ FURNITURE_WORDS = frozenset(
     "cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that make a class name describe the layout around an element, as in 'has-sidebar'.
+LAYOUT_WORDS = frozenset("has no with without".split())
+# Words that make a header the article's own, as in 'post-header'.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+# Containers that, without a class, are part of the paragraphs that they follow.
+PROSE_PARTS = frozenset("dl figure ol table td ul".split())
 
 _BLOCKS = CONTAINERS | TEXT_BLOCKS | {"hr"}
 _CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("td", "th", "tr")}
@@ -60,6 +66,7 @@ class Branch:
 
     parent: int
     tag: Tag
+    has_paragraphs: bool = False
     furniture: bool = False
 
 
@@ -70,6 +77,7 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     is_headline: bool
+    in_header: bool
 
 
 def outline(html: str) -> tuple[list[Branch], list[Block]]:
@@ -92,8 +100,9 @@ class _Page:
     def __init__(self) -> None:
         root = _read_tag("body", "")
         self.branches, self.blocks = [Branch(0, root)], []
+        # Each open element's name, its branch, and whether it is in a link (None if hidden).
         self._stack = [("", 0, False)]
-        self._open = Counter()
+        self._open = Counter(h1=0, header=0)
         self._texts, self._link_chars = [], 0
 
     def start(self, tag: Tag) -> None:
@@ -109,9 +118,12 @@ class _Page:
             self._texts.append(" ")
         elif name not in VOID:
             _, branch, in_link = self._stack[-1]
-            if tag.is_branch:
+            in_prose = tag.look in PROSE_PARTS and self.branches[branch].has_paragraphs
+            if tag.is_branch and (tag.declares or not in_prose):
                 self.branches.append(Branch(branch, tag))
                 branch = len(self.branches) - 1
+            elif name == "p" and branch:
+                self.branches[branch].has_paragraphs = True
             hidden = (tag.declares or tag.suggests) and not tag.is_branch or in_link is None
             self._stack.append((name, branch, None if hidden else in_link or tag.is_link))
             self._open[name] += 1
@@ -136,7 +148,8 @@ class _Page:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
                 links = min(self._link_chars, len(text))
-                self.blocks.append(Block(self._stack[-1][1], text, links, self._open["h1"] > 0))
+                within = self._open["h1"] > 0, self._open["header"] > 0
+                self.blocks.append(Block(self._stack[-1][1], text, links, *within))
             self._texts, self._link_chars = [], 0
 
 
@@ -149,34 +162,44 @@ def _read_tag(name: str, attributes: str) -> Tag:
         words = set()
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     declares = hidden or name in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES
-    suggests = name == "form" or not words.isdisjoint(FURNITURE_WORDS)
+    suggests = name == "form" or _names_furniture(name, words)
     kind = "main" if values.get("role") == "main" else name
     is_branch = name in CONTAINERS or name in TEXT_BLOCKS and bool(words or declares)
     is_link = name == "a" and "href" in values
     return Tag(name, " ".join([kind, *sorted(words)]), declares, suggests, is_link, is_branch)
 
 
+def _names_furniture(name: str, words: set[str]) -> bool:
+    if name == "article":
+        # Its other classes are often the categories that it is filed under.
+        return "comment" in words
+    own_header = {"header"} if words & ARTICLE_WORDS else set()
+    return bool((words & FURNITURE_WORDS) - own_header) and not words & LAYOUT_WORDS
+
+
 def _mark_furniture(branches: list[Branch], blocks: list[Block]) -> list[Block]:
     """Apply what the page says about itself, and lift an article's headline out of its header."""
     chars, headed = [0] * len(branches), [False] * len(branches)
     kinds = [branch.tag.look.partition(" ")[0] for branch in branches]
-    holds_main = [kind == "main" for kind in kinds]
     for block in blocks:
         chars[block.branch] += len(block.text) - block.link_chars
         headed[block.branch] |= block.is_headline
+    half = sum(chars) / 2
+    holds_article = [kind == "main" for kind in kinds]
     for number in range(len(branches) - 1, 0, -1):
-        parent = branches[number].parent
+        parent, dominant = branches[number].parent, headed[number] and chars[number] > half
         chars[parent] += chars[number]
         headed[parent] |= headed[number]
-        holds_main[parent] |= holds_main[number]
+        holds_article[parent] |= holds_article[number] or kinds[number] == "article" and dominant
 
+    # A form around the whole page, or a menu that was never closed, is not furniture.
     for number, branch in enumerate(branches):
-        wraps_article = holds_main[number] or headed[number] and 2 * chars[number] > chars[0]
-        marked = branch.tag.declares or branch.tag.suggests and not wraps_article
-        branch.furniture = marked or branches[branch.parent].furniture
+        dominant = headed[number] and chars[number] > half
+        marked = branch.tag.declares or branch.tag.suggests and not dominant
+        branch.furniture = marked and not holds_article[number] or branches[branch.parent].furniture
 
     # Teasers are articles too, so one without a headline must hold a good share of the text.
-    for kind, least in (("article", chars[0] / 4), ("main", 0)):
+    for kind, least in (("article", half / 2), ("main", 0)):
         marked = [n for n, each in enumerate(branches) if kinds[n] == kind and not each.furniture]
         regions = {n for n in marked if headed[n]} or {n for n in marked if chars[n] > least}
         if regions:
@@ -184,5 +207,8 @@ def _mark_furniture(branches: list[Branch], blocks: list[Block]) -> list[Block]:
             for number, branch in enumerate(branches):
                 region[number] = number if number in regions else region[branch.parent]
                 branch.furniture |= not region[number]
-            return [b._replace(branch=region[b.branch]) if b.is_headline else b for b in blocks]
+            for at, block in enumerate(blocks):
+                if block.is_headline and block.in_header:
+                    blocks[at] = block._replace(branch=region[block.branch])
+            break
     return blocks

@@ -21,6 +21,10 @@ SINGLE_PAGES = {
     "<div>Teaser</div>": "Title\nBody text",
     "<form><div class='has-sidebar'><h1>Title</h1><p>A long body</p></div></form>"
     "<form>Sign up</form><div hidden>secret</div>": "Title\nA long body",
+    "<nav><a href='/'>Never closed</a><article><h1>Title</h1><p>Body": "Title\nBody",
+    "<div class='post-header'><h1>Title</h1></div><article class='tag-social'><p>Text</article>"
+    "<p>And a good deal more": "Title\nText\nAnd a good deal more",
+    "<main><aside><h1>Read also</h1></aside><p>Body</main>": "Body",
     "<nav><a href='/'>Home</a></nav><footer>end</footer>": "",
 }
 
@@ -52,7 +56,8 @@ def test_a_template_without_telling_markup_is_found_by_entropy():
         blocks = [prose(seed + 100, 5), prose(seed + 200, 40), "All rights reserved."]
         page = (
             f"<div><div>{notice}</div><div class='x1'>{prose(number % 2 + 300, 20)}</div>"
-            f"<div><h2>{blocks[0]}</h2><p>{blocks[1]}<p>{blocks[2]}<p class='z'>Print this</div>"
+            f"<div><h2>{blocks[0]}</h2><p>{blocks[1]}<table><tr><td>{blocks[2]}</table>"
+            "<p class='z'>Print this</div>"
             f"<div><a href='/next'>{prose(number + 400, 9)}</a></div>"
             f"<div class='y'>{prose(1, 30)}<div>{seed} views</div></div></div>"
         )
