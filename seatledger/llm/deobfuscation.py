@@ -6,6 +6,7 @@ costs and log probabilities under a character language model of the corpus.
 """
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from string import ascii_lowercase
@@ -164,7 +165,7 @@ def restore_texts(docs: DataFrame, restorer: Restorer) -> DataFrame:
 
 @lru_cache(1 << 16)
 def _readings(char: str, repeated: bool, stretched: bool) -> tuple[tuple[str, int, float], ...]:
-    if char.isalpha():
+    if unicodedata.category(char)[0] in "LM":
         options = {char: 0.0}
     elif char in LOOKALIKES:
         options = {" ": SIGN_KEPT} | dict.fromkeys(LOOKALIKES[char], SUBSTITUTED)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from seatledger.llm import queries
 from seatledger.llm.deobfuscation import ORDER, SYMBOLS, lattice, restore_texts
 from seatledger.llm.toxicity import fit_toxicity, score_toxicity
+from seatledger.sources.inputs import Inputs
 from tests.building import assert_rows
 from tests.comparing import data_folder
 from tests.llm.corpus import documents, odd_rows, sample
@@ -47,6 +49,22 @@ def test_held_out_accuracy(spark):
         assert np.mean([row.predicted == label for row in own]) >= least
 
 
+def test_disguises_hide_few_held_out_insults(spark):
+    docs, labels = (Inputs(spark, data_folder("sf0.01")).table(n) for n in ("documents", "labels"))
+    learned = fit_toxicity(docs, labels)
+    unlabelled = docs.join(labels, "doc_id", "left_anti").toArrow()["text"].combine_chunks()
+    flagged = unlabelled.filter(learned.score(unlabelled) >= 0.5).to_pylist()
+    insult = re.compile(rf"\b(?:{'|'.join(map(str.strip, learned.lexicon.stems.to_pylist()))})\w*")
+    assert len(flagged) > 40
+    for disguise in (
+        lambda word: word[0].translate(str.maketrans("oieast", "0134$7")),
+        lambda word: " ".join(word[0]),
+        lambda word: re.sub("[aeiou]", r"\g<0>" * 4, word[0]),
+    ):
+        scores = learned.score(pa.array([insult.sub(disguise, text) for text in flagged]))
+        assert np.mean(scores >= 0.5) > 0.9
+
+
 @pytest.mark.parametrize(
     "disguised, meant",
     [
