@@ -18,6 +18,7 @@ LANGUAGES = ("english", "spanish")
 
 # Every word is hashed into one of so many features, which fixes the size of the model.
 HASHED_FEATURES = 2**16
+PRIOR_WORDS = 100
 TERMS_SHOWN = 8
 
 # Each step of the fit learns from a resample as large as all the remarks, however many they are.
@@ -75,7 +76,16 @@ def _with_topic(documents: DataFrame, topics: int, seed: int) -> DataFrame:
         return documents.withColumn("topic", F.lit(None).cast("bigint"))
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     vectors = hasher.transform(documents)
-    lda = LDA(k=topics, seed=seed, maxIter=STEPS, subsamplingRate=1.0, learningOffset=1.0)
+    # Most features hold no word. The usual prior on them, and what a cautious first step leaves of
+    # their random start, would outweigh the real words and let one topic take nearly all remarks.
+    lda = LDA(
+        k=topics,
+        seed=seed,
+        maxIter=STEPS,
+        subsamplingRate=1.0,
+        learningOffset=1e-6,
+        topicConcentration=PRIOR_WORDS / HASHED_FEATURES,
+    )
     weights = vector_to_array(F.col("topicDistribution"))
     strongest = F.array_max("weights")
     topic = F.when(strongest > 0, F.array_position("weights", strongest) - 1)

@@ -179,9 +179,11 @@ def test_planted_themes_are_found_with_their_share_of_leavers():
     assert set(stayers.top_terms.split()[:4]) == set(themes["Yes"])
 
 
-def test_themes_do_not_depend_on_row_order(sample):
+def test_themes_are_balanced_and_do_not_depend_on_row_order(sample):
     first = topics.remark_topics(sample.intent, 8, 0)
     assert_rows(topics.remark_topics(sample.intent.repartition(3), 8, 0), first.collect())
+    sizes = [row.remarks for row in first.collect()]
+    assert max(sizes) < sum(sizes) / 3
 
 
 def test_the_rarest_word_of_a_large_vocabulary_still_gets_a_theme():
