@@ -33,20 +33,20 @@ from seatledger.scratch import new_scratch_path
 from seatledger.sources.inputs import Inputs
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a fifth are `held_out`, to measure accuracy on."""
-    docs, held_out = _documents(spark, folder), in_fold(5, 0)
-    model = fit_toxicity(docs, Inputs(spark, folder).table("labels").where(~held_out))
+    docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    model = fit_toxicity(docs, Inputs(spark, data_dir).table("labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int")
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
 
 
-def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with checksums of its ids and of the bytes they decode to."""
     bpe = ByteBpe(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
-    return encode_documents(_documents(spark, folder), bpe, round_trip=True).select(
+    return encode_documents(_documents(spark, data_dir), bpe, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -54,10 +54,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated passages, and a checksum of the rest."""
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.begin)
-    return remove_repeats(_documents(spark, folder), REPEAT_BYTES).select(
+    return remove_repeats(_documents(spark, data_dir), REPEAT_BYTES).select(
         "doc_id",
         "n_bytes",
         removed.cast("long").alias("n_removed"),
@@ -66,22 +66,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among those of its label, with the search's audited recall."""
-    found = find_similar_vectors(Inputs(spark, folder).table("embeddings"), MIN_COSINE)
+    found = find_similar_vectors(Inputs(spark, data_dir).table("embeddings"), MIN_COSINE)
     return found.vectors.withColumn("audited_recall", F.lit(found.recall))
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and the place in it of each piece of each document."""
-    return packing_manifest(_documents(spark, folder))
+    return packing_manifest(_documents(spark, data_dir))
 
 
-def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and list what reading them back finds for each."""
     encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"), wordwise=True)
     target = new_scratch_path(spark, "token_files")
-    write_token_files(_documents(spark, folder), encoder, target, 2, SEQUENCE_LENGTH)
+    write_token_files(_documents(spark, data_dir), encoder, target, 2, SEQUENCE_LENGTH)
     return read_token_files(spark, target).select(
         "doc_id",
         "start",
@@ -90,31 +90,31 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A third are `held_out` of training, to measure accuracy on."""
-    docs = _documents(spark, folder)
+    docs = _documents(spark, data_dir)
     return identify_languages(docs, language_model(docs)).select(
         "doc_id", held_out_of_languages().alias("held_out"), "lang_pred", "score"
     )
 
 
-def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
-    groups = find_near_copies(_documents(spark, folder), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = find_near_copies(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, of which the one with the largest id stays."""
-    groups = find_exact_copies(_documents(spark, folder), keep_largest=True)
+    groups = find_exact_copies(_documents(spark, data_dir), keep_largest=True)
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    texts = extract_main_text(Inputs(spark, folder).table("pages"))
+    texts = extract_main_text(Inputs(spark, data_dir).table("pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).table("documents")
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).table("documents")
