@@ -141,6 +141,8 @@ def _bounded(batch: pa.RecordBatch) -> Batches:
         yield from _bounded(batch.slice(batch.num_rows // 2))
     elif batch.num_rows:
         yield batch
+        # Arrow would otherwise hold on to the batch's scratch memory for the life of the worker.
+        pa.default_memory_pool().release_unused()
 
 
 def _supply_library(spark: SparkSession) -> None:
