@@ -5,6 +5,7 @@ task and have their distance verified there. The task passes on a spanning fores
 it found, so a group of near copies never turns into all of its pairs.
 """
 
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -18,10 +19,10 @@ from seatledger.llm.documents import ROW_KEY, document_id, keep_rows, row_key, t
 from seatledger.llm.golay import MAX_DISTANCE, fuzzy_keys
 from seatledger.llm.groups import smallest_reachable, unite
 from seatledger.operators.lookups import lookup
-from seatledger.scratch import materialize, release
+from seatledger.scratch import counted, materialize, release
 
 SHINGLE_SEED = 42
-STRIPE_ROWS = 1024
+BUCKET_ROWS = 4096
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -54,12 +55,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def link_fingerprints(
-    nodes: DataFrame, max_distance: int, stripe_rows: int = STRIPE_ROWS
+    nodes: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
     """Edges (`a`, `b`) that connect the distinct fingerprints in `node` just as all links would.
 
-    A key with more than `stripe_rows` fingerprints is cut into stripes of that size, and each two
-    stripes meet as a bucket of their own. No candidate is lost and no task holds a whole hot key.
+    A key with more than `bucket_rows` fingerprints is divided until its parts fit. No link is
+    lost, no task holds a whole hot key, and most of that key's pairs are never compared.
     """
 
     def keys_of(batch: pa.RecordBatch) -> Columns:
@@ -67,24 +68,53 @@ def link_fingerprints(
         owners, keys = fuzzy_keys(fingerprints)
         return keys, fingerprints[owners]
 
+    def verify(batch: pa.RecordBatch) -> Columns:
+        return _verify(batch["key"].to_numpy(), batch["node"].to_numpy(), max_distance)
+
     keyed = map_batches(nodes.select("node"), keys_of, "key long, node long")
-    stripes = keyed.groupBy("key").agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
-    crowded = materialize(stripes.where(F.col("stripes") > 1))
-
-    count = F.coalesce("stripes", F.lit(1))
-    dealt = lookup(keyed, crowded, ["key"]).select(
-        "key",
-        "node",
-        F.pmod(F.xxhash64("node"), count).alias("own"),
-        F.explode(F.sequence(F.lit(0), count - 1)).alias("other"),
-    )
-    bucket = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    return map_groups(
-        dealt.select(bucket.alias("bucket"), "node"),
-        "bucket",
-        lambda batch: _verify(batch["bucket"].to_numpy(), batch["node"].to_numpy(), max_distance),
-        "a long, b long",
-    ).distinct()
+    fitting, tables = [], []
+    while True:
+        crowded, remaining = counted(_crowded_keys(keyed, max_distance, bucket_rows))
+        tables.append(crowded)
+        if not remaining:
+            break
+        fitting.append(lookup(keyed, crowded, ["key"], "left_anti"))
+        keyed = materialize(_divide(lookup(keyed, crowded, ["key"], "inner"), max_distance + 1))
+        tables.append(keyed)
+
+    buckets = reduce(DataFrame.unionByName, fitting, keyed)
+    links = materialize(map_groups(buckets, "key", verify, "a long, b long").distinct())
+    release(*tables)
+    return links
+
+
+def _crowded_keys(keyed: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """Each `key` that has to be divided, with the `varying` bits of its fingerprints."""
+    varying = F.bit_or("node").bitwiseXOR(F.bit_and("node"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("rows"), varying.alias("varying"))
+    is_crowded = (F.col("rows") > bucket_rows) & (F.bit_count("varying") > max_distance)
+    return sizes.where(is_crowded).drop("rows")
+
+
+def _divide(crowded: DataFrame, parts: int) -> DataFrame:
+    """Deal the `varying` bits out into `parts`, and key each `node` by every part in turn.
+
+    Fingerprints with fewer differences than parts agree in a whole part. A new key names only the
+    bits that it fixes, so crowds that came by different keys merge, and fewer bits vary each time.
+    """
+
+    def fix_parts(batch: pa.RecordBatch) -> Columns:
+        undealt = batch["varying"].to_numpy()
+        fixed = np.tile(~undealt, (parts, 1))
+        for turn in range(64):
+            lowest = undealt & -undealt
+            fixed[turn % parts] |= lowest
+            undealt = undealt ^ lowest
+        return fixed.ravel(), np.tile(batch["node"].to_numpy(), parts)
+
+    divided = map_batches(crowded.select("node", "varying"), fix_parts, "fixed long, node long")
+    key = F.xxhash64("fixed", F.col("node").bitwiseAND(F.col("fixed")))
+    return divided.select(key.alias("key"), "node").distinct()
 
 
 def _decide(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -100,8 +130,9 @@ def _decide(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     rows = materialize(map_batches(texts, fingerprints, schema))
     member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     nodes = materialize(rows.groupBy("node").agg(F.min(member).alias("member")))
-    groups = smallest_reachable(nodes, link_fingerprints(nodes, max_distance))
-    release(nodes)
+    links = link_fingerprints(nodes, max_distance)
+    groups = smallest_reachable(nodes, links)
+    release(nodes, links)
     return lookup(rows, groups, ["node"]).select(
         "doc_id",
         F.col("node").alias("fingerprint"),

@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from seatledger.llm import queries
+from seatledger.llm.batches import map_groups
 from seatledger.llm.golay import fuzzy_keys, nearby_indices
 from seatledger.llm.groups import smallest_reachable
 from seatledger.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
@@ -58,12 +59,32 @@ def test_crowded_keys_are_split_without_losing_a_link(distance):
     random = np.random.default_rng(distance)
     prints = np.unique(random.integers(0, 1 << 5 + 5 * distance, 300)).tolist()
     nodes = frame("node long, member long", zip(prints, prints))
-    links = link_fingerprints(nodes, distance, stripe_rows=4)
+    links = link_fingerprints(nodes, distance, bucket_rows=4)
     groups = smallest_linked(within(prints, distance), prints)
     assert 1 < len(set(groups)) < len(prints)
     assert_rows(smallest_reachable(nodes, links), zip(prints, groups))
 
 
+def test_a_cloud_of_edits_to_one_text_is_divided_into_bounded_buckets(monkeypatch):
+    random = np.random.default_rng(0)
+    bits = random.normal(size=64) + random.normal(0, 0.25, (1500, 64)) > 0
+    bits[:, 56] = random.random(1500) < 0.5
+    prints = np.unique(np.packbits(bits, axis=1).view(np.int64))
+    sizes = []
+
+    def measuring(rows, key, *rest):
+        sizes.append(rows.groupBy(key).count().agg(F.max("count")).first()[0])
+        return map_groups(rows, key, *rest)
+
+    monkeypatch.setattr("seatledger.llm.simhash.map_groups", measuring)
+    values = prints.tolist()
+    nodes = frame("node long, member long", zip(values, values))
+    links = link_fingerprints(nodes, 3, bucket_rows=64)
+    groups = smallest_linked(within(prints.view(np.uint64), 3), values)
+    assert min(values) < 0 < max(values) and max(sizes) <= 64
+    assert_rows(smallest_reachable(nodes, links), zip(values, groups))
+
+
 def test_a_dense_group_gives_a_forest_instead_of_all_links(spark):
     links = link_fingerprints(spark.range(1024).select(F.col("id").alias("node")), 3)
     assert 1023 <= links.count() <= 8 * 1023
