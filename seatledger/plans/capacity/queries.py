@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.plans.capacity import analysis, checks, report, transfers
-from seatledger.school_calendar import ACTIVE_YEAR, CENSUS_DAY
+from seatledger.plans.capacity import analysis, checks, hindsight, report, transfers
+from seatledger.school_calendar import ACTIVE_YEAR, CENSUS_DAY, FIRST_SCHOOL_DAY
 from seatledger.sources.inputs import Inputs
 
 
@@ -41,6 +41,14 @@ def capacity_distinct_students(
     return analysis.distinct_student_capacity(rows, data.roster, year, census_day)
 
 
+def capacity_as_of(
+    spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR, day: date = FIRST_SCHOOL_DAY
+) -> DataFrame:
+    """Capacity as it was known on a past day, and the grades that late rows made look open."""
+    data = Inputs(spark, data_dir)
+    return hindsight.capacity_as_of(data.roster, data.budget, year, day)
+
+
 def capacity_rollup(spark: SparkSession, data_dir: str, year: str = ACTIVE_YEAR) -> DataFrame:
     """Students, seats, open seats and excess students per school, network and system."""
     school_dim = Inputs(spark, data_dir).school_dim

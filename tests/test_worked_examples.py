@@ -128,6 +128,30 @@ def overflow_transfers():
     ]
 
 
+def capacity_as_of():
+    opening, next_day = date(2026, 8, 17), date(2026, 8, 18)
+    in_time, too_late = datetime(2026, 8, 17, 23, 59, 59), datetime(2026, 8, 18)
+    return {
+        "roster": [
+            *[enrolled(1, "A", 1, entry=next_day, recorded=in_time)] * 2,
+            enrolled(2, "A", 1, entry=opening, recorded=too_late),
+            enrolled(3, "A", 1, entry=next_day, recorded=too_late),
+            enrolled(4, "A", 1, entry=opening),
+            enrolled(5, "A", 1, BEFORE, entry=opening, recorded=in_time),
+            enrolled(6, None, 1, recorded=in_time),
+            enrolled(7, None, 1, entry=opening, recorded=too_late),
+            enrolled(8, "B", 1, recorded=too_late),
+            enrolled(9, "C", 1, recorded=in_time),
+        ],
+        "budget": [seats("A", 1, 2), seats("B", 2, 4)] + [seats(s, 1, 1) for s in ("A", "B", None)],
+    }, [
+        ("A", 1, 3, 2, 1, 1, 1, True),
+        (None, 1, 1, 1, 1, 0, 0, False),
+        ("B", 1, 1, 0, 0, 0, 1, False),
+        ("B", 2, 4, 0, 0, 0, 4, False),
+    ]
+
+
 def grade_demographics():
     return {
         "roster": [enrolled(student, "A", 1) for student in (1, 1, 2, 3, 4, None)],
