@@ -1,11 +1,14 @@
-"""Exact link counts in groups of vectors that are too dense for neighbour lists.
+"""The exact links of groups of vectors that are too dense for neighbour lists.
 
 Angles obey the triangle inequality, so the vectors within half the threshold's angle of one centre
 are all linked, and are counted without being compared. Only the fringe around that core is compared
-with its group, in tiles of bounded size that give back counts and never pairs.
+with its group. Likewise, a vector outside the group can link with it only from within the group's
+radius plus the threshold's angle, and all such guests are compared with it. Comparisons run in
+tiles of bounded size, which give back counts and connecting links, never all pairs.
 """
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +22,10 @@ from seatledger.operators.lookups import lookup
 from seatledger.scratch import materialize, release
 
 STRIPE_ROWS = 2048
-_ROUNDING_MARGIN = 1e-9
+# In radians, and well above the error of an arc cosine near 1.
+_ROUNDING_MARGIN = 1e-5
+
+_Stripe = dict[str, np.ndarray]
 
 
 def count_links(members: DataFrame, threshold: float, stripe_rows: int = STRIPE_ROWS) -> DataFrame:
@@ -27,55 +33,118 @@ def count_links(members: DataFrame, threshold: float, stripe_rows: int = STRIPE_
 
     `members` also has each node's `vector`, and a component is named after one of its nodes.
     """
-    core_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    centres = members.where("node = component").select("component", F.col("vector").alias("centre"))
-    placed = add_columns(
-        lookup(members, centres, ["component"]),
-        ["vector", "centre"],
-        lambda batch: [cosines_between(batch["vector"], batch["centre"]) >= core_cosine],
-        "in_core boolean",
-    )
-    placed, in_core = materialize(placed.drop("centre")), F.col("in_core")
-    sizes = placed.groupBy("component").agg(
-        F.ceil(F.count_if(~in_core) / stripe_rows).alias("fringe_stripes"),
-        F.ceil(F.count("*") / stripe_rows).alias("all_stripes"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-    )
-    sized = lookup(placed, sizes, ["component"])
-
-    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        tile = F.xxhash64("component", "fringe_stripes", "all_stripes").alias("tile")
-        return rows.select(tile, F.lit(asks).alias("asks"), "node", "copies", in_core, "vector")
-
-    fringe = dealt(sized.where(~in_core), "fringe_stripes", "all_stripes", asks=True)
-    everyone = dealt(sized.where("fringe_stripes > 0"), "all_stripes", "fringe_stripes", asks=False)
-    compared = map_groups(
-        fringe.union(everyone),
-        "tile",
-        lambda batch: _count_in_tiles(batch, threshold),
-        "node long, others long",
-    )
-    within_core = sized.where(in_core).select("node", F.col("core_copies") - F.col("copies"))
+
+    def count(fringe: _Stripe, anyone: _Stripe, cosines: np.ndarray) -> Columns:
+        linked = (cosines >= threshold) & (fringe["node"][:, None] != anyone["node"])
+        # A link between two fringe nodes is met from both ends, but the core never asks.
+        answered = (fringe["copies"] @ linked) * anyone["in_core"]
+        return np.r_[fringe["node"], anyone["node"]], np.r_[linked @ anyone["copies"], answered]
+
+    in_core = (F.col("angle") <= math.acos(threshold) / 2 - _ROUNDING_MARGIN).alias("in_core")
+    placed = materialize(_placed(members).select("node", "component", "copies", "vector", in_core))
+    fringe, core = placed.where("NOT in_core"), placed.where("in_core")
+    compared = _map_tiles(fringe, placed, "component", stripe_rows, count, "node long, others long")
+    totals = core.groupBy("component").agg(F.sum("copies").alias("total"))
+    within_core = lookup(core, totals, ["component"]).selectExpr("node", "total - copies")
     counts = compared.union(within_core).groupBy("node").agg(F.sum("others").alias("others"))
     counts = materialize(counts)
     release(placed)
     return counts
 
 
-def _count_in_tiles(batch: pa.RecordBatch, threshold: float) -> Columns:
-    tiles, asks, nodes, copies, in_core = (
-        batch[name].to_numpy(zero_copy_only=False)
-        for name in ("tile", "asks", "node", "copies", "in_core")
+def count_crossings(
+    nodes: DataFrame, threshold: float, stripe_rows: int = STRIPE_ROWS
+) -> DataFrame:
+    """Count every link between a `crowded` component and another component of its `group`.
+
+    `nodes` has these two columns besides those of `count_links`. The result may have several rows
+    per `node`, whose `others` add up. Some also name a linked `neighbour` and the `cosine`: enough
+    of them to connect every two components that touch.
+    """
+
+    def count(guests: _Stripe, hosts: _Stripe, cosines: np.ndarray) -> Columns:
+        linked = cosines >= threshold
+        asking, asked = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        nearest, unnamed = cosines.argmax(axis=1)[asking], [None] * len(asked)
+        return (
+            np.r_[guests["node"][asking], hosts["node"][asked]],
+            np.r_[(linked @ hosts["copies"])[asking], (guests["copies"] @ linked)[asked]],
+            np.array(hosts["node"][nearest].tolist() + unnamed, object),
+            np.array(cosines[asking, nearest].tolist() + unnamed, object),
+        )
+
+    members = materialize(_placed(nodes.where("crowded")))
+    invited = materialize(_within_reach(members, nodes, threshold, stripe_rows))
+    guests = lookup(invited, nodes.select("node", "copies", "vector"), ["node"], "inner")
+    hosts = members.select(*guests.columns)
+    schema = "node long, others long, neighbour long, cosine double"
+    crossings = materialize(_map_tiles(guests, hosts, "component", stripe_rows, count, schema))
+    release(members, invited)
+    return crossings
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    """Add each member's `angle` to the centre, the node that its component is named after."""
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        return [np.arccos(cosines_between(batch["vector"], batch["centre"]).clip(-1, 1))]
+
+    centres = members.where("node = component").select("component", F.col("vector").alias("centre"))
+    centred = lookup(members, centres, ["component"])
+    return add_columns(centred, ["vector", "centre"], measure, "angle double").drop("centre")
+
+
+def _within_reach(
+    members: DataFrame, nodes: DataFrame, threshold: float, stripe_rows: int
+) -> DataFrame:
+    """Each crowded `component` with every outside `node` that could link with it."""
+
+    def invite(centres: _Stripe, anyone: _Stripe, cosines: np.ndarray) -> Columns:
+        reach = centres["radius"] + math.acos(threshold) + _ROUNDING_MARGIN
+        near = cosines >= np.where(reach < math.pi, np.cos(reach), -np.inf)[:, None]
+        # Of two crowds only the first invites the other, so that each link is met once.
+        near &= ~anyone["crowded"] | (centres["component"][:, None] < anyone["component"])
+        hosts, guests = np.nonzero(near)
+        return centres["component"][hosts], anyone["node"][guests]
+
+    radii = members.groupBy("component").agg(F.max("angle").alias("radius"))
+    anyone = nodes.withColumn("radius", F.lit(0.0))
+    centres = lookup(members.where("node = component").drop("angle"), radii, ["component"])
+    return _map_tiles(centres, anyone, "group", stripe_rows, invite, "component long, node long")
+
+
+def _map_tiles(
+    asking: DataFrame,
+    asked: DataFrame,
+    key: str,
+    stripe_rows: int,
+    compare: Callable[[_Stripe, _Stripe, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Give `compare` each stripe of `asking` with each of `asked` of its `key`, and the cosines."""
+
+    def compare_tiles(batch: pa.RecordBatch) -> Columns:
+        names = [name for name in batch.schema.names if name != "vector"]
+        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in names}
+        units, asks, results = unit_vectors(batch["vector"]), columns["asks"], []
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(columns["tile"])) + 1, len(batch)]):
+            rows = np.arange(first, end)
+            left, right = rows[asks[rows]], rows[~asks[rows]]
+            if len(left) and len(right):
+                stripes = ({name: columns[name][side] for name in names} for side in (left, right))
+                results.append(compare(*stripes, units[left] @ units[right].T))
+        return list(map(np.concatenate, zip(*results))) or [[] for _ in schema.split(",")]
+
+    asks = F.col("asks")
+    rows = asking.withColumn("asks", F.lit(True))
+    rows = rows.unionByName(asked.withColumn("asks", F.lit(False)))
+    sizes = rows.groupBy(key).agg(
+        F.ceil(F.count_if(asks) / stripe_rows).alias("down"),
+        F.ceil(F.count_if(~asks) / stripe_rows).alias("across"),
     )
-    units, others = unit_vectors(batch["vector"]), np.zeros(len(batch), np.int64)
-    for first, end in pairwise([0, *np.flatnonzero(np.diff(tiles)) + 1, len(batch)]):
-        rows = np.arange(first, end)
-        fringe, anyone = rows[asks[rows]], rows[~asks[rows]]
-        linked = units[fringe] @ units[anyone].T >= threshold
-        linked &= nodes[fringe, None] != nodes[anyone]
-        others[fringe] = linked @ copies[anyone]
-        # A link between two fringe nodes is met from both ends, but the core never asks.
-        others[anyone] = (copies[fringe] @ linked) * in_core[anyone]
-    return nodes, others
+    rows = lookup(rows, sizes.where("down > 0 AND across > 0"), [key], "inner")
+    for axis, is_own in (("down", asks), ("across", ~asks)):
+        own, every = F.pmod(F.xxhash64("node"), F.col(axis)), F.sequence(F.lit(0), F.col(axis) - 1)
+        rows = rows.withColumn(axis, F.explode(F.when(is_own, F.array(own)).otherwise(every)))
+    tiled = rows.select(F.xxhash64(key, "down", "across").alias("tile"), asks, *asking.columns)
+    return map_groups(tiled, "tile", compare_tiles, schema)

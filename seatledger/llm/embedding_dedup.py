@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.llm.crowds import count_links
+from seatledger.llm.crowds import count_crossings, count_links
 from seatledger.llm.groups import smallest_reachable
 from seatledger.llm.neighbour_graph import Descent, find_links
-from seatledger.operators.lookups import lookup
-from seatledger.scratch import counted, measured
+from seatledger.operators.lookups import flag_matches, lookup
+from seatledger.scratch import counted, materialize, measured, release
 
 _CONTENT = ["first_hash", "second_hash"]
 
@@ -30,8 +30,8 @@ def find_similar_vectors(
     `vectors` has one row per input row: `vec_id`, `n_links`, `component_id` (the smallest id that
     links lead to) and `kept` (whether that is its own). Identical vectors are searched as one, and
     `links` (`vec_id`, `other_id`, `cosine`) names each by its smallest id. Every link is verified;
-    some may be missed, as `recall` measures. In a group too dense for the neighbour lists, `links`
-    has only enough to connect it, and `n_links` is counted exactly.
+    some may be missed, as `recall` measures. A group too dense for the neighbour lists has all its
+    links counted exactly, those to outside vectors too, and `links` has enough to connect them.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a
     null or non-finite number. Vectors of different lengths never link. Repeated rows link with
@@ -58,17 +58,12 @@ def find_similar_vectors(
         )
     )
     links, recall = find_links(nodes, size, threshold, effort)
+    groups, degrees, bridges = _complete(nodes, links, threshold, effort.longest_list)
 
-    member = F.struct(F.isnull("member").alias("unnamed"), F.col("member").alias("id"), "node")
-    edges = links.where("node < neighbour").select("node", "neighbour").toDF("a", "b")
-    groups = smallest_reachable(nodes.withColumn("member", member), edges).select(
-        "node", F.col("smallest.id").alias("smallest"), F.col("smallest.node").alias("component")
-    )
-    neighbours = nodes.select("node", "member", "copies").toDF("neighbour", "other_id", "others")
-    linked, grouped = lookup(links, neighbours, ["neighbour"]), lookup(nodes, groups, ["node"])
-    degrees = _degrees(linked, grouped, threshold, effort.longest_list)
-    per_node = lookup(grouped, degrees, ["node"]).select(
-        *_CONTENT, "smallest", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links")
+    per_node = lookup(lookup(nodes, groups, ["node"]), degrees, ["node"]).select(
+        *_CONTENT,
+        F.col("smallest.id").alias("smallest"),
+        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"),
     )
 
     component = F.coalesce("smallest", "vec_id")
@@ -78,20 +73,60 @@ def find_similar_vectors(
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
-    named = lookup(linked, nodes.select("node", F.col("member").alias("vec_id")), ["node"])
+    names, named = nodes.select("node", "member"), links.union(bridges)
+    for end, name in (("node", "vec_id"), ("neighbour", "other_id")):
+        named = lookup(named, names.toDF(end, name), [end])
     return SimilarVectors(vectors, named.select("vec_id", "other_id", "cosine"), recall)
 
 
-def _degrees(linked: DataFrame, nodes: DataFrame, threshold: float, longest_list: int) -> DataFrame:
-    """How many `others` each `node` links with: by the graph, or exactly in a crowded component."""
+def _complete(
+    nodes: DataFrame, links: DataFrame, threshold: float, longest_list: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Add to the graph's `links` all that have an end in a crowded component.
+
+    Gives three stored tables: the `smallest` member that each `node` reaches, how many `others` it
+    links with, and the bridges, which are the added links that join components.
+    """
+    member = F.struct(F.isnull("member").alias("unnamed"), F.col("member").alias("id"), "node")
+    edges = links.where("node < neighbour").select("node", "neighbour").toDF("a", "b")
+    groups = smallest_reachable(nodes.withColumn("member", member), edges)
+    linked = lookup(links, nodes.selectExpr("node AS neighbour", "copies"), ["neighbour"])
     listed, found = measured(
-        linked.groupBy("node").agg(F.sum("others").alias("listed"), F.count("*").alias("entries")),
+        linked.groupBy("node").agg(F.sum("copies").alias("others"), F.count("*").alias("entries")),
         longest=F.max("entries"),
     )
     if (found["longest"] or 0) < longest_list:
-        return listed.select("node", F.col("listed").alias("others"))
-    crowded = nodes.join(listed.where(F.col("entries") >= longest_list), "node", "left_semi")
-    members = lookup(nodes, crowded.select("component").distinct(), ["component"], "left_semi")
-    exact = count_links(members.select("node", "component", "copies", "vector"), threshold)
-    both = listed.join(exact, "node", "left")
-    return both.select("node", F.coalesce("others", "listed").alias("others"))
+        return groups, listed, materialize(links.limit(0))
+
+    components = groups.select("node", F.col("smallest.node").alias("component"))
+    full = components.join(listed.where(F.col("entries") >= longest_list), "node", "left_semi")
+    marks = flag_matches(components, full, ["component"], "crowded")
+    marked = materialize(lookup(nodes.select("node", "group", "copies", "vector"), marks, ["node"]))
+    inside = count_links(marked.where("crowded"), threshold)
+    crossings = count_crossings(marked, threshold)
+    uncrowded = listed.join(inside, "node", "left_anti").select("node", "others")
+    counts = uncrowded.union(inside).union(crossings.select("node", "others"))
+    degrees = materialize(counts.groupBy("node").agg(F.sum("others").alias("others")))
+    groups, bridges = _join_touching(groups, crossings.where("neighbour IS NOT NULL"))
+    release(listed, marked, inside, crossings)
+    return groups, degrees, bridges
+
+
+def _join_touching(groups: DataFrame, crossings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the `groups` that `crossings` connect. Also give one link, both ways, for each two."""
+    components = groups.select("node", "smallest.node")
+    for end, name in (("node", "a"), ("neighbour", "b")):
+        crossings = lookup(crossings, components.toDF(end, name), [end])
+    closest = F.max(F.struct("cosine", "node", "neighbour")).alias("link")
+    touching, pairs = counted(crossings.groupBy("a", "b").agg(closest).select("a", "b", "link.*"))
+    ends = F.expr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    bridges = materialize(touching.select(ends, "cosine"))
+    if not pairs:
+        release(touching)
+        return groups, bridges
+    roots = groups.where("node = smallest.node").toDF("node", "member")
+    joined = smallest_reachable(roots, touching)
+    merged = lookup(components.toDF("node", "root"), joined.toDF("root", "smallest"), ["root"])
+    merged = materialize(merged.drop("root"))
+    release(groups, touching, joined)
+    return merged, bridges

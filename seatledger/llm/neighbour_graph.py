@@ -7,7 +7,7 @@ with links is saturated and doubles. When a step finds no new link, recall is au
 force, and a graph that falls short gets further trees.
 
 A node that saturates even the longest list is crowded. It keeps its links but seeks no more, so the
-graph stays linear in size; `crowds.count_links` is the exact way to the rest of them.
+graph stays linear in size; `crowds` finds the rest exactly, within its component and beyond.
 """
 
 from collections.abc import Iterator

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from seatledger.llm import queries
-from seatledger.llm.crowds import count_links
+from seatledger.llm.crowds import count_crossings, count_links
 from seatledger.llm.embedding_dedup import find_similar_vectors
 from seatledger.llm.neighbour_graph import Descent
 from tests.building import assert_rows, frame, ordered
@@ -32,6 +32,20 @@ def planted(sizes, spread):
     return list(zip(range(len(cluster)), vectors.tolist(), (cluster % 2).tolist()))
 
 
+def touching(size, labels):
+    """Per label, two fully linked groups that one pair joins, and a loner linked to one member."""
+    random, rows = np.random.default_rng(0), []
+    for label in range(labels):
+        offsets = random.normal(size=(2 * size + 1, 30))
+        offsets[size], offsets[-1] = offsets[size - 1], offsets[1]
+        offsets *= 0.09 / np.linalg.norm(offsets, axis=1, keepdims=True)
+        angles = np.repeat([0, 0.198, -0.198], [size, size, 1])
+        turn = np.linalg.qr(random.normal(size=(32, 32)))[0]
+        vectors = (np.c_[np.cos(angles), np.sin(angles), offsets] @ turn).astype(np.float32)
+        rows += [(len(rows) + at, vector, label) for at, vector in enumerate(vectors.tolist())]
+    return rows
+
+
 def test_the_sample_matches_brute_force(spark):
     expected = brute_force(sample("embeddings", "vec_id", "embedding", "label"))
     found = queries.similar_embeddings(spark, data_folder("sf0.01"))
@@ -68,6 +82,32 @@ def test_core_and_fringe_are_counted_exactly_in_tiles():
     assert_rows(count_links(frame(schema, members), 0.98, stripe_rows=16), expected)
 
 
+def test_dense_groups_that_touch_in_one_pair_are_joined():
+    rows = touching(400, labels=4)
+    rows += [(5000 + copy, *rows[399 + copy % 2][1:]) for copy in range(3)]
+    found = find_similar_vectors(embeddings(rows), effort=Descent(leaf_rows=32, longest_list=16))
+    expected = brute_force(rows)
+    assert found.vectors.where("kept").count() == 4
+    assert_rows(found.vectors, expected)
+    linked = np.zeros((len(rows) - 3,) * 2, bool)
+    linked[tuple(zip(*found.links.select("vec_id", "other_id").collect()))] = True
+    assert (linked == linked.T).all()
+    assert smallest_linked(linked, range(len(linked))) == [row[2] for row in expected[:-3]]
+
+
+def test_links_out_of_crowds_are_counted_once_across_tiles():
+    rows = planted([120], spread=0.14)
+    nodes = [(number, 0, number % 4, number % 4 > 1, 1 + number % 3, v) for number, v, _ in rows]
+    ids, _, components, crowded, copies, vectors = map(np.array, zip(*nodes))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    crossing = (components[:, None] != components) & (crowded[:, None] | crowded)
+    others = ((units @ units.T >= 0.98) & crossing) @ copies
+    schema = "node long, group long, component long, crowded boolean, copies long"
+    found = count_crossings(frame(f"{schema}, vector array<double>", nodes), 0.98, stripe_rows=8)
+    expected = zip(ids[others > 0].tolist(), others[others > 0].tolist())
+    assert_rows(found.groupBy("node").sum("others"), list(expected))
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("attempts", [1, 6])
 def test_the_audit_measures_recall_and_asks_for_more_trees(attempts):
