@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from seatledger.llm.crowds import count_crossings, count_links
 from seatledger.llm.groups import smallest_reachable
-from seatledger.llm.neighbour_graph import Descent, find_links
+from seatledger.llm.neighbour_graph import Descent, audited_recall, exact_link_counts, search_links
 from seatledger.operators.lookups import flag_matches, lookup
+from seatledger.run_log import log
 from seatledger.scratch import counted, materialize, measured, release
 
 _CONTENT = ["first_hash", "second_hash"]
@@ -57,8 +58,19 @@ def find_similar_vectors(
             "node", F.monotonically_increasing_id()
         )
     )
-    links, recall = find_links(nodes, size, threshold, effort)
-    groups, degrees, bridges = _complete(nodes, links, threshold, effort.longest_list)
+    expected = exact_link_counts(nodes, threshold, effort.probes)
+    completed = ()
+    for links in search_links(nodes, size, threshold, effort):
+        release(*completed)
+        groups, degrees, bridges = completed = _complete(
+            nodes, links, threshold, effort.longest_list
+        )
+        recall = audited_recall(degrees, expected, effort.longest_list)
+        if recall >= effort.target_recall:
+            break
+    else:
+        log.warning("the neighbour search ended at a recall of only %.3f", recall)
+    release(expected)
 
     per_node = lookup(lookup(nodes, groups, ["node"]), degrees, ["node"]).select(
         *_CONTENT,

@@ -3,8 +3,8 @@ generic similarity measures", 2011), aimed at the pairs above a cosine threshold
 
 The graph is a table of (node, neighbour, cosine). Random projection trees propose first neighbours,
 and each step joins the graph with itself to try the neighbours of neighbours. A list that fills up
-with links is saturated and doubles. When a step finds no new link, recall is audited against brute
-force, and a graph that falls short gets further trees.
+with links is saturated and doubles. When a step finds no new link, the caller audits its final link
+counts against brute force, and asks for further trees if they fall short.
 
 A node that saturates even the longest list is crowded. It keeps its links but seeks no more, so the
 graph stays linear in size; `crowds` finds the rest exactly, within its component and beyond.
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from seatledger.llm.batches import Batches, Columns, map_batches, map_tasks
 from seatledger.llm.groups import unite
 from seatledger.operators.lookups import lookup
-from seatledger.run_log import log
 from seatledger.scratch import materialize, measured, release
 
 _PAIRS = "a long, b long, cosine double"
@@ -37,9 +36,9 @@ class Descent:
 
     A node starts with a list of `neighbours`, drawn from its leaves of at most `leaf_rows` in each
     of `trees`. In a step it reads the lists of `pivots` of them, and its own may grow to
-    `longest_list`. The audit compares `probes` nodes, chosen by hash, with all others. Until their
-    mean recall is `target_recall`, the search goes on with twice as many new trees, up to
-    `attempts` in all.
+    `longest_list`. The audit compares `probes` nodes, chosen by hash, with all others. Until the
+    crowded probes and the rest both have a mean recall of `target_recall`, the search goes on with
+    twice as many new trees, up to `attempts` in all.
     """
 
     neighbours: int = 8
@@ -52,15 +51,14 @@ class Descent:
     attempts: int = 5
 
 
-def find_links(
+def search_links(
     nodes: DataFrame, size: int, threshold: float, effort: Descent
-) -> tuple[DataFrame, float]:
-    """Links as (`node`, `neighbour`, `cosine`) in both directions, and their audited recall.
+) -> Iterator[DataFrame]:
+    """After each attempt, the links so far as (`node`, `neighbour`, `cosine`) in both directions.
 
     `nodes` is a stored table of `size` rows of `node`, `group` and a finite, non-zero `vector`.
-    Only vectors of the same group are compared.
+    Only vectors of the same group are compared. A result lasts until the next is asked for.
     """
-    expected = _exact_link_counts(nodes, threshold, effort.probes)
     graph, steps = None, count()
     for attempt in range(effort.attempts):
         pairs, known_links = _leaf_pairs(nodes, size, threshold, effort, attempt), None
@@ -69,14 +67,7 @@ def find_links(
             if links == known_links:
                 break
             pairs, known_links = _neighbours_of_neighbours(graph, nodes), links
-        found = graph.where("is_link").select("node", "neighbour", "cosine")
-        recall = _recall(found, expected, effort.longest_list)
-        if recall >= effort.target_recall:
-            break
-    else:
-        log.warning("the neighbour search ended at a recall of only %.3f", recall)
-    release(expected)
-    return found, recall
+        yield graph.where("is_link").select("node", "neighbour", "cosine")
 
 
 def unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -206,9 +197,9 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return map_batches(untried, measure, _PAIRS)
 
 
-def _exact_link_counts(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
-    """The true number of links of those probes that have any, from one pass over all nodes."""
-    nodes = nodes.select("node", "group", "vector")
+def exact_link_counts(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
+    """Per probe that has links: its true `partners`, and their summed `copies` as `expected`."""
+    nodes = nodes.select("node", "group", "copies", "vector")
     drawn = nodes.orderBy(F.xxhash64("vector"), "node").limit(probes).toArrow()
     columns = drawn["node"].to_numpy(), drawn["group"].to_numpy()
     shared = nodes.sparkSession.sparkContext.broadcast(
@@ -217,23 +208,30 @@ def _exact_link_counts(nodes: DataFrame, threshold: float, probes: int) -> DataF
 
     def count_links(batches: Batches) -> Iterator[Columns]:
         ids, groups, units = shared.value
-        links = np.zeros(len(ids), np.int64)
+        partners, links = np.zeros((2, len(ids)), np.int64)
         for batch in batches:
             for first in range(0, len(batch), _AUDITED_TOGETHER):
                 block = batch.slice(first, _AUDITED_TOGETHER)
                 others = unit_vectors(block["vector"])[:, : units.shape[1]]
                 close = units[:, : others.shape[1]] @ others.T >= threshold
                 close &= groups[:, None] == block["group"].to_numpy()
-                links += (close & (ids[:, None] != block["node"].to_numpy())).sum(axis=1)
-        yield ids[links > 0], links[links > 0]
+                close &= ids[:, None] != block["node"].to_numpy()
+                partners += close.sum(axis=1)
+                links += close @ block["copies"].to_numpy()
+        yield ids[links > 0], partners[links > 0], links[links > 0]
 
-    partial = map_tasks(nodes, count_links, "node long, expected long")
-    return materialize(partial.groupBy("node").agg(F.sum("expected").alias("expected")))
+    partial = map_tasks(nodes, count_links, "node long, partners long, expected long")
+    sums = [F.sum(name).alias(name) for name in ("partners", "expected")]
+    return materialize(partial.groupBy("node").agg(*sums))
 
 
-def _recall(links: DataFrame, expected: DataFrame, longest_list: int) -> float:
-    """The mean share that probes have of the links that their lists could hold."""
-    found = links.join(F.broadcast(expected), "node", "left_semi").groupBy("node").count()
-    most = F.lit(longest_list)
-    share = F.least(F.coalesce("count", F.lit(0)), most) / F.least("expected", most)
-    return expected.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+def audited_recall(degrees: DataFrame, expected: DataFrame, longest_list: int) -> float:
+    """The mean share of its true links that a probe has among its `others` in `degrees`.
+
+    Crowded probes and the rest are averaged apart, and the lower mean counts, so that neither can
+    hide what the other lacks.
+    """
+    found = degrees.join(F.broadcast(expected), "node", "left_semi")
+    kinds = expected.join(found, "node", "left").groupBy(F.col("partners") >= longest_list)
+    means = kinds.agg(F.avg(F.coalesce("others", F.lit(0)) / F.col("expected")).alias("recall"))
+    return min((kind.recall for kind in means.collect()), default=1.0)

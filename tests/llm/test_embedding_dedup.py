@@ -4,7 +4,7 @@ import pytest
 from seatledger.llm import queries
 from seatledger.llm.crowds import count_crossings, count_links
 from seatledger.llm.embedding_dedup import find_similar_vectors
-from seatledger.llm.neighbour_graph import Descent
+from seatledger.llm.neighbour_graph import Descent, audited_recall
 from tests.building import assert_rows, frame, ordered
 from tests.comparing import data_folder
 from tests.llm.corpus import documents, sample
@@ -119,6 +119,23 @@ def test_the_audit_measures_recall_and_asks_for_more_trees(attempts):
     assert (found.recall >= 0.99) == (attempts > 1)
 
 
+def test_a_crowd_does_not_hide_the_missed_links_of_other_probes():
+    rows = planted([300], spread=0.02)
+    rows += [(1000 + number, vector, 1) for number, vector, _ in planted([2] * 60, spread=0.11)]
+    effort = Descent(neighbours=1, longest_list=2, pivots=1, trees=1, leaf_rows=4, attempts=1)
+    found = find_similar_vectors(embeddings(rows), effort=effort)
+    links = found.vectors.where("vec_id >= 1000").groupBy().sum("n_links").first()[0]
+    assert found.recall == pytest.approx(links / sum(row[1] for row in brute_force(rows[300:])))
+    assert found.recall < effort.target_recall
+
+
+def test_the_audit_sees_links_missed_beyond_the_longest_list():
+    truth = [(0, 6000, 6000)] + [(node, 1, 1) for node in range(1, 200)]
+    expected = frame("node long, partners long, expected long", truth)
+    degrees = frame("node long, others long", [(node, min(n, 3000)) for node, _, n in truth])
+    assert audited_recall(degrees, expected, longest_list=128) == 0.5
+
+
 def test_odd_rows():
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(10 + number, vector, 1) for number, vector in enumerate(useless)]
