@@ -50,7 +50,7 @@ _SYMBOL_OF_BYTE = bytes(
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _SIGNS = re.escape("".join(LOOKALIKES))
-_LETTERS = re.compile(r"[^\W\d_]+")
+_READABLE = re.compile(rf"[^\W\d_]|[{_SIGNS}]")
 _CORE = re.compile(rf"[\w{_SIGNS}](?:.*[\w$@+|])?", re.DOTALL)
 _REPEAT = re.compile(r"(.)\1")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
@@ -99,11 +99,12 @@ class Restorer(Memoizing):
         return WordMemo(self.restore_words)
 
     def _restore_word(self, word: str) -> str:
-        if not _LETTERS.search(word):
+        if not _READABLE.search(word):
             return ""
         core = _CORE.search(word)[0]
         has_one_path = core.isalpha() and not _REPEAT.search(core)
-        return " " + (core if has_one_path else self.viterbi(core))
+        restored = core if has_one_path else self.viterbi(core)
+        return " " + restored if restored else ""
 
 
 def lattice(observed: str) -> Iterator[tuple[tuple[str, int, float], ...]]:

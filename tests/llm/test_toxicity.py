@@ -88,6 +88,19 @@ def test_disguised_words_are_restored_and_scored_like_plain_ones(model, disguise
     assert (scores[0] >= 0.5) == any(insult in meant for insult in INSULTS)
 
 
+def test_words_without_any_letter_are_restored_and_numbers_are_not():
+    # The texts and their disguises are made up for the test.
+    draw, insults, rows = random.Random(0), ["ass", "tool"], []
+    for number in range(400):
+        words = draw.choices(HARMLESS, k=4) + draw.choices(insults, k=number % 2)
+        rows.append((number, " ".join(words)))
+    learned = fit_toxicity(documents(rows), labels_of([(number, number % 2) for number, _ in rows]))
+    texts = pa.array(["you @$$", "you 455!", "such 7001", "such 7 0 0 1", "in 2026 !!! 1984 class"])
+    meant = ["you ass", "you ass", "such tool", "such tool", "in class"]
+    assert learned.restorer.restore(texts).to_pylist() == meant
+    assert (learned.score(texts) >= 0.5).tolist() == [True] * 4 + [False]
+
+
 @pytest.mark.parametrize("observed", ["1d!0t", "a l-0ss", "b000k", "$ 1.1"])
 def test_viterbi_finds_the_best_of_all_paths(model, observed):
     table = model.restorer.log_probabilities.reshape((SYMBOLS,) * ORDER)
