@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seatledger.operators.fanout import join_many
 from seatledger.operators.lookups import lookup
+from seatledger.operators.sizing import combine, tasks_for
 from seatledger.scratch import materialize
 
 # The day number that stands for "no end". It is later than any date.
@@ -46,9 +47,15 @@ def with_run_start(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked.withColumn("run_start", F.max("run_start").over(by_start))
 
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One interval per chain of overlapping or touching intervals of a key."""
-    longest = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"))
+def merge_intervals(
+    intervals: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """One interval per chain of overlapping or touching intervals of a key.
+
+    Without a number of `tasks`, the intervals are counted to choose one. Sorting is fastest if the
+    first of `keys` is the one with the most values.
+    """
+    longest = combine(intervals, keys, ["start"], tasks or tasks_for(intervals), end=F.max)
     return (
         with_run_start(longest, keys)
         .groupBy(*keys, F.col("run_start").alias("start"))
@@ -56,13 +63,15 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def overlaps(intervals: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
+def overlaps(
+    intervals: DataFrame, keys: Sequence[str], owner: str, tasks: int | None = None
+) -> DataFrame:
     """The stretches that two owners share within a key: `owner_a` < `owner_b`, `start`, `end`.
 
     Two intervals overlap exactly if one covers the other's first day. Joining on that day meets
     only the pairs that do overlap, rather than every pair of the key.
     """
-    merged = materialize(merge_intervals(intervals, [*keys, owner]))
+    merged = materialize(merge_intervals(intervals, [*keys, owner], tasks))
     start_days = merged.groupBy(*keys).agg(F.collect_set("start").alias("days"))
     covered = F.filter("days", lambda day: (day >= F.col("start")) & (day < F.col("end")))
     running = lookup(merged, start_days, keys, "inner").select(

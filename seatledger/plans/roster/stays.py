@@ -10,6 +10,7 @@ from seatledger.functions.measures import or_zero, seats_remaining, total
 from seatledger.operators import intervals
 from seatledger.operators.lookups import lookup
 from seatledger.operators.selection import known
+from seatledger.operators.sizing import tasks_for
 from seatledger.plans.capacity.report import CELL, of_year, seat_targets, with_year_or
 
 ENROLLMENT = ("student_number", "school_name", "year")
@@ -55,7 +56,7 @@ def concurrent_enrollments(roster: DataFrame) -> DataFrame:
     )
     candidates = lookup(spans, at_several_schools, student_year, "left_semi")
     return (
-        intervals.overlaps(candidates, student_year, "school_name")
+        intervals.overlaps(candidates, student_year, "school_name", tasks_for(roster))
         .withColumnsRenamed({"owner_a": "school_a", "owner_b": "school_b"})
         .groupBy(*student_year, "school_a", "school_b")
         .agg(
@@ -120,11 +121,13 @@ def overfull_periods(roster: DataFrame, budget: DataFrame, untagged_year: str) -
         .agg(F.greatest(F.sum("budgeted_enrollment"), F.lit(0)).alias("seats"))
     )
     by_day = Window.partitionBy(cell).orderBy("start")
+    tasks = tasks_for(roster)
     levels = (
-        intervals.merge_intervals(_spans(roster), [*cell, "student_number"])
+        intervals.merge_intervals(_spans(roster), ["student_number", *cell], tasks)
         .select(*cell, F.expr("stack(2, start, 1, end, -1) AS (start, change)"))
         .groupBy(*cell, "start")
         .agg(F.sum("change").alias("change"))
+        .repartition(tasks, *cell)
         .withColumn("students", F.sum("change").over(by_day))
         .withColumn("end", F.lead("start", default=intervals.NO_END).over(by_day))
     )
