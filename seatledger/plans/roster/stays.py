@@ -78,21 +78,24 @@ def daily_enrollment(
         raise InputError(f"the period ends on {last_day}, before it starts on {first_day}")
     first, last = F.unix_date(F.lit(first_day)), F.unix_date(F.lit(last_day))
     rows = known(of_year(roster, year), "student_number", "school_name", "entry_date")
-    stays = intervals.merge_intervals(_spans(rows), ["school_name", "student_number"])
+    stays = intervals.merge_intervals(_spans(rows), ["student_number", "school_name"])
     moves = stays.select(
         "school_name",
         F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("day", "change"),
     )
-    calendar = (
-        rows.select("school_name")
-        .distinct()
-        .select("*", F.explode(F.sequence(first, last)).alias("day"), F.lit(0).alias("change"))
+    schools = rows.select("school_name").distinct()
+    tasks = tasks_for(schools, copies=(last_day - first_day).days + 1)
+    calendar = schools.repartition(tasks, "school_name").select(
+        "*", F.explode(F.sequence(first, last)).alias("day"), F.lit(0).alias("change")
     )
     changes = (
         moves.where(F.col("day") <= last)
-        .union(calendar)
         .groupBy("school_name", F.greatest("day", first).alias("day"))
         .agg(F.sum("change").alias("change"))
+        .union(calendar)
+        .repartition(tasks, "school_name")
+        .groupBy("school_name", "day")
+        .agg(F.sum("change").alias("change"))
     )
     days = changes.select(
         "school_name",

@@ -1,14 +1,14 @@
 """A larger roster makes more tasks, not larger ones."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from seatledger.operators import sizing
 from seatledger.plans.roster import stays
-from seatledger.schemas import BUDGET
+from seatledger.schemas import BUDGET, ROSTER
 from tests.building import YEAR, assert_rows, frame
 from tests.test_plans import plan
 
@@ -41,6 +41,10 @@ def student_shuffles(rows):
     return {int(count) if origin == "REPARTITION_BY_NUM" else None for count, origin in found}
 
 
+def largest_partition(rows):
+    return max(rows.rdd.glom().map(len).collect())
+
+
 def test_combining_joins_up_a_key_that_lies_in_every_partition(spark):
     rows = spark.range(0, 900, 1, 7).selectExpr(
         "IF(id % 3 = 0, NULL, id % 50) AS key", "id % 4 AS day", "id AS high", "id AS total"
@@ -54,3 +58,14 @@ def test_overfull_periods_spread_one_large_grade(roster, students, tasks):
     found = stays.overfull_periods(roster, frame(BUDGET, [(3.0, 5, "AE", 10, YEAR)]), YEAR)
     assert student_shuffles(found) == {tasks}
     assert_rows(found, [(YEAR, "AE", 3, ENTRY, date(2026, 9, 10), 5, students, ENTRY)])
+
+
+def test_the_calendar_is_spread_by_its_days_and_not_by_its_few_schools(tasks):
+    days = [ENTRY + timedelta(number) for number in range(20)]
+    schools = [f"S{number}" for number in range(tasks * ROWS_PER_TASK // len(days))]
+    roster = frame(ROSTER, [(1, school, 3, YEAR, 1, ENTRY, EXIT) for school in schools])
+    found = stays.daily_enrollment(roster, frame(BUDGET, []), YEAR, days[0], days[-1])
+    expanded_from = re.search(r"Generate explode.*\n(.*)", plan(found, "simple"))[1]
+    assert f", {tasks}), REPARTITION_BY_NUM" in expanded_from
+    assert largest_partition(found) <= 3 * ROWS_PER_TASK
+    assert_rows(found, [(s, day, int(day < EXIT), None, None) for s in schools for day in days])
