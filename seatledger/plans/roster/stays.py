@@ -10,7 +10,7 @@ from seatledger.functions.measures import or_zero, seats_remaining, total
 from seatledger.operators import intervals
 from seatledger.operators.lookups import lookup
 from seatledger.operators.selection import known
-from seatledger.operators.sizing import tasks_for
+from seatledger.operators.sizing import combine, tasks_for
 from seatledger.plans.capacity.report import CELL, of_year, seat_targets, with_year_or
 
 ENROLLMENT = ("student_number", "school_name", "year")
@@ -22,16 +22,17 @@ def enrollment_stays(roster: DataFrame) -> DataFrame:
     A teacher is new to a stay if their previous class with the student began before the stay did.
     Counting those avoids both a set of teachers per stay and a second pass over the roster.
     """
-    end = F.max("end").alias("end")
-    with_same_teacher = Window.partitionBy(*ENROLLMENT, "teacher_id").orderBy("start")
-    classes = (
-        _spans(roster)
-        .groupBy(*ENROLLMENT, "teacher_id", "start")
-        .agg(end, F.count("*").alias("rows"))
-        .withColumn("previous_start", F.lag("start").over(with_same_teacher))
-        .groupBy(*ENROLLMENT, "start", "previous_start")
-        .agg(end, F.sum("rows").alias("rows"), F.count("teacher_id").alias("teachers"))
+    tasks, merges = tasks_for(roster), {"end": F.max, "roster_rows": F.sum}
+    with_teacher = [*ENROLLMENT, "teacher_id"]
+    by_start = Window.partitionBy(with_teacher).orderBy("start")
+    spans = _spans(roster).withColumn("roster_rows", F.lit(1))
+    taught = (
+        combine(spans, with_teacher, ["start"], tasks, **merges)
+        .withColumn("previous_start", F.lag("start").over(by_start))
+        .withColumn("teachers", F.col("teacher_id").isNotNull().cast("int"))
     )
+    starts = ["start", "previous_start"]
+    classes = combine(taught, ENROLLMENT, starts, tasks, **merges, teachers=F.sum)
     previous_start = F.col("previous_start")
     is_new = previous_start.isNull() | (previous_start < F.col("run_start"))
     return (
@@ -39,7 +40,7 @@ def enrollment_stays(roster: DataFrame) -> DataFrame:
         .groupBy(*ENROLLMENT, intervals.as_date(F.col("run_start")).alias("entry_date"))
         .agg(
             intervals.as_date(F.max("end")).alias("exit_date"),
-            F.sum("rows").alias("roster_rows"),
+            F.sum("roster_rows").alias("roster_rows"),
             total(F.when(is_new, F.col("teachers"))).alias("teachers"),
         )
     )

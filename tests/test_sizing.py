@@ -69,3 +69,10 @@ def test_the_calendar_is_spread_by_its_days_and_not_by_its_few_schools(tasks):
     assert f", {tasks}), REPARTITION_BY_NUM" in expanded_from
     assert largest_partition(found) <= 3 * ROWS_PER_TASK
     assert_rows(found, [(s, day, int(day < EXIT), None, None) for s in schools for day in days])
+
+
+def test_stays_spread_one_large_school(roster, students, tasks):
+    found = stays.enrollment_stays(roster)
+    assert student_shuffles(found) == {tasks}
+    assert largest_partition(found) <= ROWS_PER_TASK
+    assert_rows(found, [(number, "AE", YEAR, ENTRY, EXIT, 2, 2) for number in range(students)])
