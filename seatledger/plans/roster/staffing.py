@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seatledger.operators.lookups import lookup
 from seatledger.operators.selection import known
+from seatledger.operators.sizing import combine, tasks_for
 
 
 def teacher_load(roster: DataFrame) -> DataFrame:
@@ -13,8 +14,9 @@ def teacher_load(roster: DataFrame) -> DataFrame:
     `weighted_students` splits a shared student evenly between their teachers, so that a school's
     loads add up to its head count.
     """
-    student = ["year", "school_name", "student_number"]
-    pairs = known(roster, *student, "teacher_id").select(*student, "teacher_id").distinct()
+    student = ["student_number", "school_name", "year"]
+    rows = known(roster, *student, "teacher_id")
+    pairs = combine(rows, student, ["teacher_id"], tasks_for(roster))
     shared = pairs.groupBy(student).agg(F.count("*").alias("teachers")).where("teachers > 1")
     return (
         lookup(pairs, shared, student)

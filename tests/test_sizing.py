@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatledger.operators import sizing
-from seatledger.plans.roster import stays
+from seatledger.plans.roster import staffing, stays
 from seatledger.schemas import BUDGET, ROSTER
 from tests.building import YEAR, assert_rows, frame
 from tests.test_plans import plan
@@ -76,3 +76,9 @@ def test_stays_spread_one_large_school(roster, students, tasks):
     assert student_shuffles(found) == {tasks}
     assert largest_partition(found) <= ROWS_PER_TASK
     assert_rows(found, [(number, "AE", YEAR, ENTRY, EXIT, 2, 2) for number in range(students)])
+
+
+def test_teacher_loads_spread_one_large_school(roster, students, tasks):
+    found = staffing.teacher_load(roster)
+    assert student_shuffles(found) == {tasks}
+    assert_rows(found, [(YEAR, "AE", n, students, students, students / 2) for n in (0, 1)])
