@@ -33,8 +33,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage, recount `n_chars`, and drop rows that lose all their text."""
-    cut = cut_repeats(docs, recipes.REPEAT_BYTES)
+    """Cut out every repeated passage, recount `n_chars`, and drop rows that lose all their text.
+
+    A passage counts if it is long enough either in bytes or in words.
+    """
+    cut = cut_repeats(docs, recipes.REPEAT_BYTES, min_words=recipes.REPEAT_WORDS)
     if "n_chars" not in cut.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType))

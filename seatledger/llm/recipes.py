@@ -11,6 +11,7 @@ from seatledger.llm.vocabularies import read_ranks, tokenizer_file
 
 SEQUENCE_LENGTH = 2048
 REPEAT_BYTES = 400
+REPEAT_WORDS = 51
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 MIN_COSINE = 0.98

@@ -8,15 +8,20 @@
    more repetitive the corpus, the less is left.
 3. The other blocks fetch their bytes. There the suffix arrays of dictionary and parse combine into
    corpus order, in which repeats are neighbours. A block too large for a task is first divided.
+
+Repeats of a number of words are found by the same steps, with each word spelled as a code of fixed
+length.
 """
 
+import re
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
 from seatledger.llm.batches import (
     Columns,
@@ -42,6 +47,11 @@ BLOCK_ROWS = 20_000
 _KEY = "id_hash long, text_hash long"
 _SPAN = [*ROW_KEY, "begin", "end"]
 _SPANS = "array<struct<begin int, end int>>"
+_CODE_BYTES = 8
+_WORD = re.compile(rb"\S+")
+
+_Spans = list[dict[str, int]]
+_Spelling = Callable[[bytes], bytes]
 
 
 def remove_repeats(
@@ -60,37 +70,74 @@ def remove_repeats(
     return cut.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", "kept")
 
 
-def cut_repeats(docs: DataFrame, min_length: int = 400, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame,
+    min_length: int = 400,
+    block_rows: int = BLOCK_ROWS,
+    min_words: int | None = None,
+) -> DataFrame:
     """The rows of `docs` with all their columns, and `text` as `remove_repeats` leaves it.
 
+    With `min_words`, a run of that many words that also starts anywhere else goes too, however few
+    bytes it has. Any ASCII white space parts words, and it goes with them unless it borders on a
+    word outside such runs. Bytes and words are both judged on the input.
+
     A character that loses some of its bytes goes whole. A row goes if the cuts leave it no text;
     rows without a cut stay exactly as they are.
     """
     # The row travels with its text emptied, which still tells a null text from an empty one.
     row = F.struct("*").withField("text", F.substring("text", 1, 0))
     texts = docs.select(*row_key(), text_bytes(), row.alias("row"))
-    cut = _with_kept(_with_spans(texts, min_length, block_rows), whole_characters=True)
-    left = cut.where((F.size("spans") == 0) | (F.length("kept") > 0))
+    cut = _with_kept(_with_spans(texts, min_length, block_rows, min_words), whole_characters=True)
+    left = cut.where((F.size("spans") + F.size("word_spans") == 0) | (F.length("kept") > 0))
     filled = F.col("row").withField("text", F.concat("row.text", F.col("kept").cast("string")))
     return left.select(filled.alias("row")).select("row.*")
 
 
-def _with_spans(texts: DataFrame, min_length: int, block_rows: int) -> DataFrame:
+def _with_spans(
+    texts: DataFrame, min_length: int, block_rows: int, min_words: int | None = None
+) -> DataFrame:
+    """Add the repeated `spans` of each text, and the repeated `code_spans` of its word codes."""
     if min_length < HASHED_BYTES or block_rows < 1:
         raise ValueError(f"min_length must be at least {HASHED_BYTES}, and block_rows positive")
-    spans = _find_spans(texts.select(*ROW_KEY, "text"), min_length, block_rows)
-    return lookup(texts, spans, ROW_KEY).withColumn(
-        "spans", F.coalesce("spans", F.array().cast(_SPANS))
-    )
-
-
-def _find_spans(texts: DataFrame, min_length: int, block_rows: int) -> DataFrame:
-    depth = min_length - trigger_width(min_length)
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
+    keyed, none = texts.select(*ROW_KEY, "text"), F.array().cast(_SPANS)
+    found = lookup(texts, _find_spans(keyed, bytes, min_length, block_rows), ROW_KEY)
+    found = found.withColumn("spans", F.coalesce("spans", none))
+    if min_words is None:
+        return found.withColumn("code_spans", none)
+    coded = _find_spans(keyed, _word_codes, min_words * _CODE_BYTES, block_rows)
+    found = lookup(found, coded.withColumnRenamed("spans", "code_spans"), ROW_KEY)
+    return found.withColumn("code_spans", F.coalesce("code_spans", none))
+
+
+def _word_codes(text: bytes) -> bytes:
+    return b"".join(map(xxh3_64_digest, text.split()))
+
+
+def _word_spans(text: bytes, code_spans: _Spans) -> _Spans:
+    """The maximal runs of `text` that hold the words whose codes lie wholly in `code_spans`."""
+    if not code_spans:
+        return []
+    words = np.fromiter(map(re.Match.span, _WORD.finditer(text)), (np.int32, 2))
+    words[0, 0], words[-1, 1] = 0, len(text)
+    firsts = [-(-span["begin"] // _CODE_BYTES) for span in code_spans]
+    lasts = [span["end"] // _CODE_BYTES - 1 for span in code_spans]
+    edges = zip(words[firsts, 0].tolist(), words[lasts, 1].tolist())
+    return [{"begin": begin, "end": end} for begin, end in edges]
+
+
+def _find_spans(
+    texts: DataFrame, spelling: _Spelling, min_length: int, block_rows: int
+) -> DataFrame:
+    width = trigger_width(min_length)
+    depth = min_length - width
     is_open = F.col("stands_in") & (F.col("contexts") > 1)
     fits = F.col("contexts") <= block_rows
 
-    tallied, largest = _tally(_parse(texts, min_length))
-    unsorted = materialize(_spell_out(tallied.where(is_open), texts, trigger_width(min_length)))
+    tallied, largest = _tally(_parse(texts, spelling, min_length))
+    unsorted = materialize(_spell_out(tallied.where(is_open), texts, spelling, width))
     found, tables = [], [unsorted]
     while True:
         tables.append(tallied)
@@ -111,9 +158,9 @@ def _find_spans(texts: DataFrame, min_length: int, block_rows: int) -> DataFrame
     return spans
 
 
-def _parse(texts: DataFrame, min_length: int) -> DataFrame:
+def _parse(texts: DataFrame, spelling: _Spelling, min_length: int) -> DataFrame:
     def parse(batch: pa.RecordBatch) -> Columns:
-        parses = [_parse_text(text, min_length) for text in batch["text"].to_pylist()]
+        parses = [_parse_text(spelling(text), min_length) for text in batch["text"].to_pylist()]
         owners = np.repeat(np.arange(len(parses)), [found.shape[1] for found in parses])
         return *batch.select(ROW_KEY).take(owners).columns, *np.concatenate(parses, axis=1)
 
@@ -173,7 +220,9 @@ def _tally(occurrences: DataFrame) -> tuple[DataFrame, int]:
     return tallied, sizes["largest"] or 0
 
 
-def _spell_out(occurrences: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _spell_out(
+    occurrences: DataFrame, texts: DataFrame, spelling: _Spelling, width: int
+) -> DataFrame:
     """Add the bytes before and after each trigger, and a 128-bit digest of it as the `core`."""
     wanted = occurrences.groupBy(*ROW_KEY).agg(
         F.collect_set(F.struct("begin", "anchor", "end", "block", "contexts")).alias("wanted")
@@ -182,7 +231,7 @@ def _spell_out(occurrences: DataFrame, texts: DataFrame, width: int) -> DataFram
     def spell(batch: pa.RecordBatch) -> Columns:
         owners = batch["wanted"].value_parent_indices()
         begins, anchors, ends, blocks, contexts = batch["wanted"].flatten().flatten()
-        documents = batch["text"].to_pylist()
+        documents = list(map(spelling, batch["text"].to_pylist()))
         heads, cores, tails = [], [], []
         places = (column.to_numpy().tolist() for column in (owners, begins, anchors, ends))
         for owner, begin, anchor, end in zip(*places):
@@ -259,14 +308,19 @@ def _merge_listed_spans(batch: pa.RecordBatch) -> Columns:
 
 
 def _with_kept(texts: DataFrame, whole_characters: bool) -> DataFrame:
-    def cut(text: bytes, spans: list[dict[str, int]]) -> bytes:
-        edges = [0, *(edge for span in spans for edge in (span["begin"], span["end"])), len(text)]
-        kept = [text[begin:end] for begin, end in zip(edges[::2], edges[1::2])]
+    def cut(text: bytes, spans: _Spans, word_spans: _Spans) -> bytes:
+        spans = spans + word_spans
+        # With begins and ends sorted apart, the slice between overlapping spans is empty.
+        begins, ends = (sorted(span[edge] for span in spans) for edge in ("begin", "end"))
+        kept = [text[begin:end] for begin, end in zip([0, *ends], [*begins, len(text)])]
         if spans and whole_characters:
             kept = [piece.decode(errors="ignore").encode() for piece in kept]
         return b"".join(kept)
 
     def cut_all(batch: pa.RecordBatch) -> Columns:
-        return [list(map(cut, batch["text"].to_pylist(), batch["spans"].to_pylist()))]
+        documents = batch["text"].to_pylist()
+        word_spans = list(map(_word_spans, documents, batch["code_spans"].to_pylist()))
+        return list(map(cut, documents, batch["spans"].to_pylist(), word_spans)), word_spans
 
-    return add_columns(texts, ["text", "spans"], cut_all, "kept binary")
+    schema = f"kept binary, word_spans {_SPANS}"
+    return add_columns(texts, ["text", "spans", "code_spans"], cut_all, schema)

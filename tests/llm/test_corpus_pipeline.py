@@ -38,6 +38,15 @@ def test_each_stage_removes_its_own_kind_of_document(spark):
     assert_rows(tokens, [(n, len(library_ids(BYTE_LEVEL, text, 0))) for n, text in texts.items()])
 
 
+def test_a_passage_goes_for_its_words_or_for_its_bytes(spark):
+    fifty, over_fifty, long_word = prose(1, 50), prose(2, 51), prose(3, 90).replace(" ", "")
+    assert len(over_fifty) < 390 and len(long_word) >= 400
+    rows = [(n, f"{n} {fifty} {n} {over_fifty} {n}{long_word}{n}") for n in range(2)]
+    texts = [(n, f"{n} {fifty} {n}  {n}{n}") for n in range(2)]
+    cut = corpus_pipeline.passage_dedup(spark, corpus(rows), "")
+    assert_rows(cut.select("doc_id", "text", "n_chars"), [(n, t, len(t)) for n, t in texts])
+
+
 def test_odd_rows(spark, tmp_path):
     corpus(odd_rows()[:-1]).write.parquet(str(tmp_path / "documents.parquet"))
     firsts = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
