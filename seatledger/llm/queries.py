@@ -3,7 +3,7 @@
 Bulky results, such as token ids, are reduced to counts and checksums that two runs can compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.llm.byte_bpe import ByteBpe, encode_documents
@@ -17,6 +17,7 @@ from seatledger.llm.recipes import (
     MIN_COSINE,
     MULTILINGUAL_RANKS,
     REPEAT_BYTES,
+    REPEAT_WORDS,
     SEQUENCE_LENGTH,
     SHINGLE_WORDS,
     held_out_of_languages,
@@ -55,14 +56,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a checksum of the rest."""
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.begin)
-    return remove_repeats(_documents(spark, data_dir), REPEAT_BYTES).select(
+    """How much of each document lies in repeated passages, and a checksum of the rest.
+
+    Removal goes by `REPEAT_BYTES` alone. `n_word_repeat_bytes` tells how much lies in repeats of
+    `REPEAT_WORDS` words or more, including those that have too few bytes to be removed.
+    """
+    docs = _documents(spark, data_dir)
+    return remove_repeats(docs, REPEAT_BYTES, report_words=REPEAT_WORDS).select(
         "doc_id",
         "n_bytes",
-        removed.cast("long").alias("n_removed"),
+        _covered_bytes("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered_bytes("word_spans").alias("n_word_repeat_bytes"),
     )
 
 
@@ -116,5 +122,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _covered_bytes(spans: str) -> Column:
+    covered = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.begin)
+    return covered.cast("long")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("documents")

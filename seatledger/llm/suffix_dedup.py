@@ -55,7 +55,10 @@ _Spelling = Callable[[bytes], bytes]
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    min_length: int = 400,
+    block_rows: int = BLOCK_ROWS,
+    report_words: int | None = None,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_bytes`, removed `spans` and the `kept` bytes.
 
@@ -64,10 +67,16 @@ def remove_repeats(
     lose all their text. `spans` are the maximal removed runs as half-open byte offsets. Null text
     is empty, a null id is an id like any other, and no rows give no rows. Texts of any length are
     read whole. `block_rows` bounds what one task sorts at once, and never changes the result.
+
+    With `report_words`, a further column `word_spans` holds the byte offsets of the repeated runs
+    of that many words, as `cut_repeats` defines them. They change neither `spans` nor `kept`.
     """
     texts = docs.select(*row_key(), document_id(), text_bytes())
-    cut = _with_kept(_with_spans(texts, min_length, block_rows), whole_characters=False)
-    return cut.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", "kept")
+    found = _with_spans(texts, min_length, block_rows, report_words)
+    cut = _with_kept(found, whole_characters=False, cut_words=False).select(
+        "doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", "kept", "word_spans"
+    )
+    return cut.drop("word_spans") if report_words is None else cut
 
 
 def cut_repeats(
@@ -88,14 +97,15 @@ def cut_repeats(
     # The row travels with its text emptied, which still tells a null text from an empty one.
     row = F.struct("*").withField("text", F.substring("text", 1, 0))
     texts = docs.select(*row_key(), text_bytes(), row.alias("row"))
-    cut = _with_kept(_with_spans(texts, min_length, block_rows, min_words), whole_characters=True)
+    found = _with_spans(texts, min_length, block_rows, min_words)
+    cut = _with_kept(found, whole_characters=True, cut_words=True)
     left = cut.where((F.size("spans") + F.size("word_spans") == 0) | (F.length("kept") > 0))
     filled = F.col("row").withField("text", F.concat("row.text", F.col("kept").cast("string")))
     return left.select(filled.alias("row")).select("row.*")
 
 
 def _with_spans(
-    texts: DataFrame, min_length: int, block_rows: int, min_words: int | None = None
+    texts: DataFrame, min_length: int, block_rows: int, min_words: int | None
 ) -> DataFrame:
     """Add the repeated `spans` of each text, and the repeated `code_spans` of its word codes."""
     if min_length < HASHED_BYTES or block_rows < 1:
@@ -307,9 +317,9 @@ def _merge_listed_spans(batch: pa.RecordBatch) -> Columns:
     return *batch.select(ROW_KEY).columns, list_array(spans, offsets_of(counts))
 
 
-def _with_kept(texts: DataFrame, whole_characters: bool) -> DataFrame:
+def _with_kept(texts: DataFrame, whole_characters: bool, cut_words: bool) -> DataFrame:
     def cut(text: bytes, spans: _Spans, word_spans: _Spans) -> bytes:
-        spans = spans + word_spans
+        spans = spans + word_spans if cut_words else spans
         # With begins and ends sorted apart, the slice between overlapping spans is empty.
         begins, ends = (sorted(span[edge] for span in spans) for edge in ("begin", "end"))
         kept = [text[begin:end] for begin, end in zip([0, *ends], [*begins, len(text)])]
